@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions.avro import Field, parse_spec
+from sluice.functions.numbers import shortest_text
 from sluice.functions.text import lower_unicode, trim_spaces, upper_unicode
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -36,16 +37,26 @@ def project_positional(df: DataFrame, positions: Sequence[int], names: Sequence[
 def _as_text(col: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BinaryType):
         return F.lower(F.hex(F.col(col)))
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.col(col)
     return F.col(col).cast("string")
 
 
 def stringify_fields(df: DataFrame) -> DataFrame:
     """Render every column as a string, in order.
 
-    Numbers use Spark's casts (Java's rendering: ``1.0E7``, ``NaN``,
-    ``-0.0``), booleans ``true`` / ``false``, and binary values lower-case hex.
+    Integers are decimal, floating-point values the shortest text that reads
+    back to the same value in Java's layout (``1.0E7``, ``NaN``, ``-0.0``; see
+    ``sluice.functions.numbers``), booleans ``true`` / ``false``, and binary
+    values lower-case hex.
     """
-    return df.select(*[_as_text(f.name, f.dataType).alias(f.name) for f in df.schema.fields])
+    floats = {
+        f.name: isinstance(f.dataType, T.FloatType)
+        for f in df.schema.fields
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType))
+    }
+    out = df.select(*[_as_text(f.name, f.dataType).alias(f.name) for f in df.schema.fields])
+    return shortest_text(out, floats) if floats else out
 
 
 def apply_schema(df: DataFrame, fields: Sequence[Field] | str) -> DataFrame:
