@@ -103,3 +103,25 @@ def encode_long(v: int) -> bytes:
 def encode_string(s: str | bytes) -> bytes:
     data = s.encode("utf-8") if isinstance(s, str) else s
     return encode_long(len(data)) + data
+
+
+def encode_int(v: int) -> bytes:
+    return encode_long(v)
+
+
+def encode_value(kind: str, v) -> bytes:
+    if kind in ("int", "long"):
+        return encode_long(v)
+    if kind in ("string", "bytes"):
+        return encode_string(v)
+    if kind == "float":
+        return struct.pack("<f", v)
+    if kind == "double":
+        return struct.pack("<d", v)
+    if kind == "boolean":
+        return b"\x01" if v else b"\x00"
+    raise ValueError(kind)
+
+
+def encode_record(kinds: list[str], values: list) -> bytes:
+    return b"".join(encode_value(k, v) for k, v in zip(kinds, values))
