@@ -72,3 +72,56 @@ def framed_payload_detect(spark: SparkSession, folder: str) -> DataFrame:
 def invalid_utf8_report(spark: SparkSession, folder: str) -> DataFrame:
     """String fields with invalid UTF-8 in otherwise readable payloads."""
     return payloads.invalid_utf8_fields(inputs.messages(spark, folder), _accepted(spark, folder))
+
+
+# Reference SQL (DuckDB dialect, over tables registered under their names),
+# used by the tests to check the jobs above on small data.
+
+PARTITION_OFFSET_SUMMARY_SQL = """
+SELECT topic, "partition", count(*) AS n_rows, count(DISTINCT "offset") AS n_offsets,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS n_missing
+FROM messages
+GROUP BY topic, "partition"
+"""
+
+DUPLICATE_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM messages
+GROUP BY topic, "partition", "offset"
+HAVING count(*) > 1
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
+s AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM o)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS n_missing
+FROM s
+WHERE "offset" - prev > 1
+"""
+
+LATE_MESSAGES_SQL = """
+WITH r AS (
+  SELECT DISTINCT topic, "partition", "offset", epoch_us("timestamp") AS ts
+  FROM messages WHERE "timestampType" = 0
+),
+m AS (
+  SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM r
+)
+SELECT topic, "partition", "offset", (prev_max - ts) / 1000000.0 AS lateness_seconds
+FROM m
+WHERE prev_max - ts > 60000000
+"""
+
+HOT_KEYS_SQL = """
+WITH k AS (
+  SELECT topic, key, count(*) AS n_rows, count(DISTINCT "partition") AS partitions
+  FROM messages WHERE key IS NOT NULL GROUP BY topic, key
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY n_rows DESC, key ASC) AS rnk FROM k)
+SELECT topic, CAST(rnk AS INTEGER) AS rank, decode(key) AS msg_key, n_rows, CAST(partitions AS INTEGER) AS partitions
+FROM r
+WHERE rnk <= 20
+"""

@@ -80,3 +80,11 @@ def telemetry_typed_from_text(spark: SparkSession, folder: str) -> DataFrame:
     text = stringify_fields(decoded_topic(spark, folder, TELEMETRY, TELEMETRY_SPEC, keep=()))
     positional = text.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate(text.columns) if i < len(typed)])
     return apply_schema(positional, typed)
+
+
+# Reference SQL (DuckDB dialect) for the message read, used by the tests.
+TOPIC_MESSAGE_READ_SQL = """
+SELECT decode(key) AS msg_key, value, "partition", "offset"
+FROM messages
+WHERE topic = 'user-tags'
+"""

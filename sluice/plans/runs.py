@@ -2,10 +2,10 @@
 
 A replay writes a run's committed micro-batches through the same
 ``TableIngest`` writer a live stream uses.  Batches are grouped into waves:
-wave 1 holds the first listing of every batch, wave 2 the second listing of
-those listed twice (a replayed batch), and so on.  Each wave is one Spark
-job, so a run of thousands of 10-second batches replays in a few jobs while
-the sink still sees every replay in order.
+wave 1 holds every batch once, wave 2 the batches committed twice (a
+replayed batch), and so on.  Each wave is one Spark job, so a run of
+thousands of 10-second batches replays in a few jobs while the sink still
+sees every replay in order.
 """
 
 from __future__ import annotations
@@ -29,11 +29,24 @@ STOPPED_RUN = "sy1762048800000"     # stopped at 04:30, last batch never committ
 REPLAYED_RUN = "sy1762056000000"    # last batch committed twice
 
 
-def listed_batches(commits: DataFrame, run_id: str) -> DataFrame:
-    """Commit rows of a run numbered by listing: 1 for the first run of a batch, 2 for its replay..."""
+def listed_batches(commits: DataFrame, run_id: str, whole_batches: bool) -> DataFrame:
+    """Ranges of a run with the wave (1, 2, ...) in which each is written.
+
+    With ``whole_batches`` a batch replays as a whole: every distinct range of
+    the batch is in waves 1 to n, n being the most times any of its ranges is
+    listed.  Otherwise each commit row is its own write: the k-th listing of a
+    range is in wave k, as a sink that appends every replay sees it.
+    """
     c = commits.where(F.col("run_id") == run_id).select(*cm.RANGE_COLS, "committed_at")
-    order = Window.partitionBy("run_id", "batch_id", "topic", "partition").orderBy("committed_at")
-    return c.withColumn("listing", F.row_number().over(order))
+    order = Window.partitionBy(*cm.RANGE_COLS).orderBy("committed_at")
+    listed = c.withColumn("listing", F.row_number().over(order))
+    if not whole_batches:
+        return listed
+    per_batch = listed.groupBy("run_id", "batch_id").agg(F.max("listing").alias("n_waves"))
+    ranges = listed.where(F.col("listing") == 1).drop("listing")
+    return ranges.join(per_batch, ["run_id", "batch_id"]).withColumn(
+        "listing", F.explode(F.sequence(F.lit(1), F.col("n_waves")))
+    ).drop("n_waves")
 
 
 def batch_messages(messages: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -65,7 +78,9 @@ def replay_run(
         preview_rows=preview_rows,
     )
     ingest.create_tables(replace=True)
-    listings = listed_batches(inputs.commits(spark, folder), run_id).persist()
+    listings = listed_batches(
+        inputs.commits(spark, folder), run_id, whole_batches=sink_mode != "append"
+    ).persist()
     try:
         waves = [r["listing"] for r in listings.select("listing").distinct().orderBy("listing").collect()]
         msgs = inputs.topic(spark, folder, topic)
@@ -92,9 +107,13 @@ def micro_batch_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows the per-batch preview showed for each batch of a run (at most ten)."""
     ingest = replay_run(spark, folder, APPEND_RUN, fmt="parquet")
-    shown = getattr(ingest, "last_preview", {}) or {}
-    rows = [(int(b), len(v)) for b, v in shown.items()]
-    return spark.createDataFrame(rows, "batch_id bigint, n_rows bigint")
+    shown = spark.createDataFrame(
+        [(int(b), len(v)) for b, v in ingest.previews.items()], "batch_id bigint, n_rows bigint"
+    )
+    written = spark.read.parquet(ingest.sink_log_path).select("batch_id")
+    return written.join(shown, "batch_id", "left").select(
+        "batch_id", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
+    )
 
 
 def replayed_batch_idempotent_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,3 +249,52 @@ def rate_limited_backfill(spark: SparkSession, folder: str, max_offsets: int = 1
     return spark.read.parquet(ingest.sink_log_path).select(
         "batch_id", F.col("n_read").alias("n_messages"), "n_written"
     )
+
+
+# Reference SQL (DuckDB dialect, over tables registered under their names),
+# used by the tests to check the jobs above on small data.
+
+_RESUME_POINTS_SQL = """
+stopped AS (SELECT run_id, topic FROM stream_runs WHERE stopped_at IS NOT NULL),
+parts AS (SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset
+          FROM messages GROUP BY topic, "partition"),
+ends AS (SELECT run_id, topic, "partition", max(end_offset) AS committed_end
+         FROM offset_commits GROUP BY run_id, topic, "partition"),
+points AS (
+  SELECT s.run_id, s.topic, p."partition", e.committed_end, p.max_offset,
+         coalesce(e.committed_end, p.min_offset) AS resume_offset
+  FROM stopped s JOIN parts p ON p.topic = s.topic
+  LEFT JOIN ends e ON e.run_id = s.run_id AND e.topic = s.topic AND e."partition" = p."partition"
+)"""
+
+RESUME_UNCOMMITTED_SQL = f"""
+WITH {_RESUME_POINTS_SQL}
+SELECT DISTINCT pt.run_id, m.topic, m."partition", m."offset"
+FROM messages m JOIN points pt ON m.topic = pt.topic AND m."partition" = pt."partition"
+WHERE m."offset" >= pt.resume_offset
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH {_RESUME_POINTS_SQL}
+SELECT pt.run_id, pt."partition", pt.committed_end, pt.max_offset + 1 AS latest_end,
+       (SELECT count(DISTINCT m."offset") FROM messages m
+        WHERE m.topic = pt.topic AND m."partition" = pt."partition"
+          AND (pt.committed_end IS NULL OR m."offset" >= pt.committed_end)) AS lag
+FROM points pt
+"""
+
+COMMIT_LOG_PROBLEMS_SQL = """
+WITH b AS (
+  SELECT run_id, topic, "partition", batch_id, count(*) AS n_listed,
+         count(DISTINCT (start_offset, end_offset)) AS n_ranges,
+         min(start_offset) AS s, max(end_offset) AS e,
+         max(CASE WHEN end_offset <= start_offset THEN 1 ELSE 0 END) AS any_empty
+  FROM offset_commits GROUP BY run_id, topic, "partition", batch_id
+),
+q AS (SELECT *, lag(e) OVER (PARTITION BY run_id, topic, "partition" ORDER BY batch_id) AS prev_end FROM b)
+SELECT run_id, topic, "partition", batch_id, 'gap' AS problem FROM q WHERE s > prev_end
+UNION ALL SELECT run_id, topic, "partition", batch_id, 'overlap' FROM q WHERE s < prev_end
+UNION ALL SELECT run_id, topic, "partition", batch_id, 'replayed' FROM q WHERE n_listed > 1 AND n_ranges = 1
+UNION ALL SELECT run_id, topic, "partition", batch_id, 'mismatch' FROM q WHERE n_ranges > 1
+UNION ALL SELECT run_id, topic, "partition", batch_id, 'empty' FROM q WHERE any_empty = 1
+"""

@@ -112,6 +112,7 @@ class TableIngest:
     run_id: str | None = None
     _logged: set[int] = field(default_factory=set, init=False, repr=False)
     metrics: list[dict] = field(default_factory=list, init=False, repr=False)
+    previews: dict[int, list[Row]] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self) -> None:
         if isinstance(self.fields, str):
@@ -286,7 +287,7 @@ class TableIngest:
             by_batch.setdefault(b, []).append(Row(**d))
         for b in sorted(by_batch):
             self.preview(b, by_batch[b])
-        self.last_preview = by_batch
+            self.previews[b] = by_batch[b]
 
     def _record(self, decoded: DataFrame, batch_ids: list[int], metrics: list[dict]) -> None:
         """Append the run's commit ranges and the sink log entries of these batches."""
