@@ -3,9 +3,11 @@
 Each job launches a run (``sy<launch millis>``), creates the run's table
 before the first batch, streams the staged message files of a data folder
 with the message schema declared, decodes and transforms every micro-batch
-and appends it to the table, one micro-batch per processing-time trigger
-(10 s).  Bounded runs stop once every available file is processed.  The
-returned DataFrame is the table as the run left it.
+and appends it to the table.  A live run takes one micro-batch per
+processing-time trigger (10 s) until stopped; the jobs here are bounded runs,
+which use Spark's ``availableNow`` trigger to process everything present and
+then stop by themselves.  The returned DataFrame is the table as the run
+left it.
 
 With a Kafka deployment the file stream is swapped for
 ``sluice.sources.stream_topic``; nothing downstream changes.
@@ -25,7 +27,7 @@ from sluice.plans import inputs
 from sluice.plans.decoding import CATALOG, CATALOG_SPEC, TAG_SPEC, TAGS, TELEMETRY
 from sluice.sinks.tables import create_table, merge_by_key, quote
 from sluice.sources.messages import MESSAGE_SCHEMA, stream_message_files
-from sluice.streaming.ingest import BadMessageError, TableIngest, decode_messages, run_until_drained
+from sluice.streaming.ingest import BadMessageError, TableIngest, decode_messages
 from sluice.streaming.runs import fresh_incarnation, new_run_id, run_checkpoint, run_table
 
 log = logging.getLogger("sluice.jobs")
@@ -76,8 +78,13 @@ def launch(
     replace: bool = False,
     checked_files: bool = False,
     trigger_seconds: int = TRIGGER_SECONDS,
+    bounded: bool = True,
 ) -> TableIngest:
-    """Run one bounded ingest of ``topic`` into a run table and return its writer."""
+    """Run one ingest of ``topic`` into a run table and return its writer.
+
+    A bounded run processes what is present and stops; otherwise the stream
+    runs one micro-batch per ``trigger_seconds`` until stopped.
+    """
     run_id = run_id or new_run_id()
     table = table or run_table(run_id)
     checkpoint = run_checkpoint(spark, table, fresh_incarnation() if replace else None)
@@ -87,8 +94,9 @@ def launch(
         on_bad=on_bad, run_id=run_id,
     )
     ingest.create_tables(replace=replace)
-    query = ingest.start(_topic_stream(spark, folder, topic), trigger_seconds=trigger_seconds)
-    run_until_drained(query)
+    query = ingest.start(_topic_stream(spark, folder, topic), trigger_seconds=trigger_seconds, available_now=bounded)
+    if bounded:
+        ingest.run_to_end(query)
     return ingest
 
 
@@ -158,10 +166,10 @@ def ingest_fail_on_bad_message(spark: SparkSession, folder: str) -> DataFrame:
         stages=[lowercase_column], on_bad="fail", run_id=run_id,
     )
     ingest.create_tables()
-    query = ingest.start(_topic_stream(spark, folder, TAGS))
+    query = ingest.start(_topic_stream(spark, folder, TAGS), available_now=True)
     failed, message = False, None
     try:
-        run_until_drained(query)
+        ingest.run_to_end(query)
     except Exception as exc:  # the query surfaces the batch's BadMessageError
         failed, message = True, str(exc)
         if BadMessageError.__name__ not in message and "unreadable message" not in message:

@@ -184,25 +184,38 @@ class TableIngest:
 
     def write_batches(self, messages: DataFrame) -> list[dict]:
         """Write messages carrying a ``batch_id`` column; returns per-batch metrics."""
-        decoded = decode_messages(messages, self.fields, self.topic).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_messages(messages, self.fields, self.topic)
+        if self.on_bad not in ("quarantine", "flag"):
+            decoded = decoded.drop(PAYLOAD)
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        # Offset range and counts per batch and Kafka partition: the run's
+        # commit log, and summed per batch, the batch metrics.
+        ranges = (
+            decoded.groupBy("batch_id", "topic", "partition")
+            .agg(
+                F.min("offset").alias("start_offset"),
+                (F.max("offset") + 1).alias("end_offset"),
+                F.count(F.lit(1)).alias("n_read"),
+                F.count_if(F.col("decode_error").isNull()).alias("n_good"),
+            )
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         try:
             stats = (
-                decoded.groupBy("batch_id")
-                .agg(
-                    F.count(F.lit(1)).alias("n_read"),
-                    F.count_if(F.col("decode_error").isNull()).alias("n_good"),
-                    F.count_if(F.col("decode_error").isNotNull()).alias("n_bad"),
-                )
+                ranges.groupBy("batch_id")
+                .agg(F.sum("n_read").alias("n_read"), F.sum("n_good").alias("n_good"))
                 .collect()
             )
-            per_batch = {int(r["batch_id"]): r.asDict() for r in stats}
+            per_batch = {
+                int(r["batch_id"]): {"n_read": r["n_read"], "n_good": r["n_good"], "n_bad": r["n_read"] - r["n_good"]}
+                for r in stats
+            }
             n_bad = sum(r["n_bad"] for r in per_batch.values())
             if self.on_bad == "fail" and n_bad:
                 first = (
                     decoded.where(F.col("decode_error").isNotNull())
-                    .select("batch_id", "topic", "partition", "offset", "decode_error")
-                    .orderBy("batch_id", "partition", "offset")
-                    .first()
+                    .agg(F.min(F.struct("batch_id", "partition", "offset", "topic", "decode_error")).alias("m"))
+                    .first()["m"]
                 )
                 raise BadMessageError(
                     f"unreadable message in batch {first['batch_id']}: topic {first['topic']!r} "
@@ -215,8 +228,12 @@ class TableIngest:
                 log.info("batches %s already in the sink log of %s; not written again", skipped, self.table)
             if not todo:
                 return []
-            current = decoded if len(todo) == len(per_batch) else decoded.where(F.col("batch_id").isin(todo))
-            self._write(current)
+            if len(todo) == len(per_batch):
+                current, current_ranges = decoded, ranges
+            else:
+                current = decoded.where(F.col("batch_id").isin(todo))
+                current_ranges = ranges.where(F.col("batch_id").isin(todo))
+            self._write(current, single_batch=len(todo) == 1)
             metrics = [
                 {
                     "run_id": self.run_id,
@@ -232,16 +249,17 @@ class TableIngest:
                     "batch %s of %s: %s read, %s written, %s bad",
                     m["batch_id"], self.table, m["n_read"], m["n_written"], m["n_bad"],
                 )
-            self._record(current, todo, metrics)
+            self._record(current_ranges, todo, metrics)
             self.metrics.extend(metrics)
             return metrics
         finally:
+            ranges.unpersist()
             decoded.unpersist()
 
-    def _write(self, decoded: DataFrame) -> None:
+    def _write(self, decoded: DataFrame, single_batch: bool = False) -> None:
         good = decoded.where(F.col("decode_error").isNull())
         if self.preview and self.preview_rows:
-            self._preview(good)
+            self._preview(good, single_batch)
         out = self._good_rows_with_batch(good)
         if self.on_bad == "flag":
             row_fields = [f for f in out.schema.fields if f.name != "batch_id"]
@@ -275,11 +293,16 @@ class TableIngest:
         cols = [c for c in out.columns if c != "batch_id"]
         return out.select(*cols, "batch_id")
 
-    def _preview(self, good: DataFrame) -> None:
-        rows = self._good_rows_with_batch(good).withColumn("__pick", F.monotonically_increasing_id())
-        picked = top_k_per_group(
-            rows, ["batch_id"], [F.col("__pick")], self.preview_rows, spread_col="__pick"
-        ).drop("__pick", "rank").collect()
+    def _preview(self, good: DataFrame, single_batch: bool) -> None:
+        """Show up to ``preview_rows`` rows of every batch; which rows is unspecified."""
+        rows = self._good_rows_with_batch(good)
+        if single_batch:
+            picked = rows.limit(self.preview_rows).collect()
+        else:
+            pick = rows.withColumn("__pick", F.monotonically_increasing_id())
+            picked = top_k_per_group(
+                pick, ["batch_id"], [F.col("__pick")], self.preview_rows, spread_col="__pick"
+            ).drop("__pick", "rank").collect()
         by_batch: dict[int, list[Row]] = {}
         for r in picked:
             d = r.asDict()
@@ -289,14 +312,13 @@ class TableIngest:
             self.preview(b, by_batch[b])
             self.previews[b] = by_batch[b]
 
-    def _record(self, decoded: DataFrame, batch_ids: list[int], metrics: list[dict]) -> None:
+    def _record(self, ranges: DataFrame, batch_ids: list[int], metrics: list[dict]) -> None:
         """Append the run's commit ranges and the sink log entries of these batches."""
-        ranges = decoded.groupBy("batch_id", "topic", "partition").agg(
-            F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset")
-        ).withColumn("run_id", F.lit(self.run_id).cast("string")).withColumn(
-            "committed_at", F.current_timestamp()
-        )
-        ranges.write.mode("append").parquet(self.commit_log_path)
+        ranges.select(
+            "batch_id", "topic", "partition", "start_offset", "end_offset",
+            F.lit(self.run_id).cast("string").alias("run_id"),
+            F.current_timestamp().alias("committed_at"),
+        ).write.mode("append").parquet(self.commit_log_path)
         log_rows = self.spark.createDataFrame(
             [(m["batch_id"], m["n_read"], m["n_written"], m["n_bad"]) for m in metrics],
             "batch_id bigint, n_read bigint, n_written bigint, n_bad bigint",
@@ -306,6 +328,24 @@ class TableIngest:
 
     # -- streaming ----------------------------------------------------------
 
+    def refresh(self) -> None:
+        """Drop cached listings of the run's tables in this session.
+
+        Micro-batches are written from the streaming query's own session, so
+        a session that read a table before the run may still hold its old
+        file listing.
+        """
+        self.spark.catalog.refreshTable(self.table)
+        if self.quarantine_table:
+            self.spark.catalog.refreshTable(self.quarantine_table)
+
+    def run_to_end(self, query: StreamingQuery) -> None:
+        """Drain a bounded query of this ingest and refresh its tables."""
+        try:
+            run_until_drained(query)
+        finally:
+            self.refresh()
+
     def foreach_batch(self, batch_df: DataFrame, batch_id: int) -> None:
         self.write_batches(batch_df.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
@@ -332,12 +372,13 @@ class TableIngest:
 def run_until_drained(query: StreamingQuery, stop: bool = True) -> None:
     """Block until every input available now is processed, then stop the query.
 
+    An ``availableNow`` query stops by itself; any other is stopped here.
     Raises the query's own error if a batch failed.
     """
     try:
         query.processAllAvailable()
     finally:
-        if stop:
+        if stop and query.isActive:
             query.stop()
     exc = query.exception()
     if exc is not None:
