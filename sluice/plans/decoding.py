@@ -38,8 +38,8 @@ def decoded_topic(spark: SparkSession, folder: str, topic: str, spec: str, keep=
     return out.where(F.col("decode_error").isNull()).select(*keep, *names)
 
 
-def topic_message_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages of user-tags with the key as text and the payload untouched."""
+def tag_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of user-tags with the key as text and the payload untouched (batch read)."""
     return topic_messages(inputs.messages(spark, folder), TAGS)
 
 
@@ -82,7 +82,8 @@ def telemetry_typed_from_text(spark: SparkSession, folder: str) -> DataFrame:
     return apply_schema(positional, typed)
 
 
-# Reference SQL (DuckDB dialect) for the message read, used by the tests.
+# Reference SQL (DuckDB dialect) for the message read, batch or streamed,
+# used by the tests.
 TOPIC_MESSAGE_READ_SQL = """
 SELECT decode(key) AS msg_key, value, "partition", "offset"
 FROM messages

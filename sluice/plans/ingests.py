@@ -26,8 +26,8 @@ from sluice.operators.transforms import lowercase_column, trim_upper
 from sluice.plans import inputs
 from sluice.plans.decoding import CATALOG, CATALOG_SPEC, TAG_SPEC, TAGS, TELEMETRY
 from sluice.sinks.tables import create_table, merge_by_key, quote
-from sluice.sources.messages import MESSAGE_SCHEMA, stream_message_files
-from sluice.streaming.ingest import BadMessageError, TableIngest, decode_messages
+from sluice.sources.messages import MESSAGE_SCHEMA, key_text, stream_message_files
+from sluice.streaming.ingest import BadMessageError, TableIngest, decode_messages, run_until_drained
 from sluice.streaming.runs import fresh_incarnation, new_run_id, run_checkpoint, run_table
 
 log = logging.getLogger("sluice.jobs")
@@ -104,6 +104,29 @@ def _read(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.table(table)
 
 
+def topic_message_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream user-tags from its earliest offset into a run table of raw messages.
+
+    Keys become text (invalid UTF-8 as U+FFFD), payload bytes stay untouched.
+    The table is written by Spark's file sink, whose own log makes every
+    micro-batch land exactly once.
+    """
+    run_id = new_run_id()
+    table = f"{run_table(run_id)}_messages"
+    stream = _topic_stream(spark, folder, TAGS).select(
+        key_text("key").alias("msg_key"), "value", "partition", "offset"
+    )
+    create_table(spark, table, stream.schema)
+    query = (
+        stream.writeStream.option("checkpointLocation", f"{run_checkpoint(spark, table)}/stream")
+        .trigger(availableNow=True)
+        .toTable(table)
+    )
+    run_until_drained(query)
+    spark.catalog.refreshTable(table)
+    return _read(spark, table)
+
+
 def tag_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The reference job: user-tags decoded, name lower-cased, appended to a new Parquet run table."""
     ingest = launch(spark, folder, TAGS, TAG_SPEC, stages=[lowercase_column])

@@ -5,12 +5,13 @@ import math
 import duckdb
 import pytest
 
-from sluice.plans import audits, decoding, runs
+from sluice.plans import audits, decoding, ingests, runs
 
 TABLES = ["messages", "offset_commits", "stream_runs", "topic_schemas"]
 
 CASES = [
-    (decoding.topic_message_read, decoding.TOPIC_MESSAGE_READ_SQL),
+    (decoding.tag_messages, decoding.TOPIC_MESSAGE_READ_SQL),
+    (ingests.topic_message_read, decoding.TOPIC_MESSAGE_READ_SQL),
     (audits.partition_offset_summary, audits.PARTITION_OFFSET_SUMMARY_SQL),
     (audits.duplicate_message_report, audits.DUPLICATE_MESSAGES_SQL),
     (audits.offset_gap_report, audits.OFFSET_GAPS_SQL),
