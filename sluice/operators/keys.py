@@ -49,3 +49,25 @@ def distinct_key_estimate(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("key", rsd).cast("double").alias("est_distinct_keys"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+def case_only_key_variants(messages: DataFrame) -> DataFrame:
+    """Keys of a topic that differ only in letter case, with their rows.
+
+    Such keys hash to different Kafka partitions, so records a producer means
+    for one entity are split and lose their per-key order.  One row per
+    (topic, key), for keys whose lower-cased text is shared by another key.
+    """
+    per_key = (
+        messages.where(F.col("key").isNotNull())
+        .groupBy("topic", "key")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .withColumn("folded", F.lower(key_text("key")))
+    )
+    shared = per_key.groupBy("topic", "folded").agg(F.count(F.lit(1)).alias("variants")).where(
+        F.col("variants") > 1
+    )
+    return per_key.join(shared, ["topic", "folded"]).select(
+        "topic", F.col("folded").alias("folded_key"), key_text("key").alias("msg_key"), "n_rows",
+        F.col("variants").cast("int").alias("variants"),
+    )

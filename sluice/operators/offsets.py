@@ -103,3 +103,24 @@ def late_messages(
         .where(F.col("lateness_us") > int(max_delay_seconds * 1_000_000))
         .select(*PARTITION, "offset", (F.col("lateness_us") / 1_000_000.0).alias("lateness_seconds"))
     )
+
+
+def traffic_profile(messages: DataFrame, minutes: int = 1) -> DataFrame:
+    """Messages and payload bytes per topic and record-time window.
+
+    Sizes micro-batches and rate limits: a 10-second trigger must absorb the
+    busiest window.  Windows follow the record timestamp.
+    """
+    window = F.window("timestamp", f"{minutes} minutes")
+    return (
+        messages.groupBy("topic", window.alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("n_messages"),
+            F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("n_bytes"),
+            F.count_distinct("partition").alias("partitions"),
+        )
+        .select(
+            "topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+            "n_messages", "n_bytes", F.col("partitions").cast("int").alias("partitions"),
+        )
+    )

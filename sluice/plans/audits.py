@@ -125,3 +125,33 @@ SELECT topic, CAST(rnk AS INTEGER) AS rank, decode(key) AS msg_key, n_rows, CAST
 FROM r
 WHERE rnk <= 20
 """
+
+
+def key_case_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that differ only in case, which split one entity across partitions."""
+    return keys.case_only_key_variants(inputs.messages(spark, folder))
+
+
+def topic_traffic_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, bytes and partitions per topic and minute of record time."""
+    return offsets.traffic_profile(inputs.messages(spark, folder))
+
+
+KEY_CASE_VARIANTS_SQL = """
+WITH k AS (
+  SELECT topic, key, count(*) AS n_rows, lower(decode(key)) AS folded
+  FROM messages WHERE key IS NOT NULL GROUP BY topic, key
+),
+s AS (SELECT topic, folded, count(*) AS variants FROM k GROUP BY topic, folded HAVING count(*) > 1)
+SELECT k.topic, k.folded AS folded_key, decode(k.key) AS msg_key, k.n_rows, CAST(s.variants AS INTEGER) AS variants
+FROM k JOIN s ON k.topic = s.topic AND k.folded = s.folded
+"""
+
+TOPIC_TRAFFIC_PROFILE_SQL = """
+SELECT topic, time_bucket(INTERVAL 1 MINUTE, "timestamp") AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, "timestamp") + INTERVAL 1 MINUTE AS window_end,
+       count(*) AS n_messages, coalesce(sum(octet_length(value)), 0) AS n_bytes,
+       CAST(count(DISTINCT "partition") AS INTEGER) AS partitions
+FROM messages
+GROUP BY ALL
+"""

@@ -1,5 +1,6 @@
 """Offset, key and commit-log reports against reference SQL run by DuckDB."""
 
+import datetime as dt
 import math
 
 import duckdb
@@ -20,6 +21,8 @@ CASES = [
     (runs.resume_uncommitted_messages, runs.RESUME_UNCOMMITTED_SQL),
     (runs.consumer_lag_at_stop, runs.CONSUMER_LAG_SQL),
     (runs.commit_log_validation, runs.COMMIT_LOG_PROBLEMS_SQL),
+    (audits.key_case_variants, audits.KEY_CASE_VARIANTS_SQL),
+    (audits.topic_traffic_profile, audits.TOPIC_TRAFFIC_PROFILE_SQL),
 ]
 
 
@@ -28,6 +31,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
 
 
