@@ -83,16 +83,17 @@ def late_messages(
         .agg(F.max(F.unix_micros("timestamp")).alias("ts"))
         .withColumn("bucket", F.floor(F.col("offset") / bucket_size))
     )
-    before = Window.partitionBy(*PARTITION, "bucket").orderBy("offset").rowsBetween(
-        Window.unboundedPreceding, -1
+    in_bucket = Window.partitionBy(*PARTITION, "bucket")
+    before = in_bucket.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    local = recs.withColumn("local_max", F.max("ts").over(before)).withColumn(
+        "bucket_max", F.max("ts").over(in_bucket)
     )
-    local = recs.withColumn("local_max", F.max("ts").over(before))
     earlier_buckets = Window.partitionBy(*PARTITION).orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
     carry = (
-        recs.groupBy(*PARTITION, "bucket")
-        .agg(F.max("ts").alias("bucket_max"))
+        local.groupBy(*PARTITION, "bucket")
+        .agg(F.max("bucket_max").alias("bucket_max"))
         .withColumn("carry_max", F.max("bucket_max").over(earlier_buckets))
         .drop("bucket_max")
     )
