@@ -50,8 +50,37 @@ def shortest_text(df: DataFrame, columns: dict[str, bool]) -> DataFrame:
     def tmp(name: str, part: str) -> str:
         return f"__num_{part}_{name}"
 
-    # Step 1: shortest half-up candidate, the same with one digit more, and
-    # the platform's own text.
+    # Step 0, doubles only: the platform's text is kept when one digit less
+    # no longer reads back (the usual case); only the other rows search.
+    step0 = []
+    for name, single in columns.items():
+        step0.append(F.col(name).cast("string").alias(tmp(name, "j")))
+    out = df.select("*", *step0)
+    step0b = []
+    for name, single in columns.items():
+        x = F.col(name)
+        jd, je = _plain_parts(F.col(tmp(name, "j")))
+        step0b += [jd.alias(tmp(name, "jd")), je.alias(tmp(name, "je"))]
+    out = out.select(*order, *[tmp(n, "j") for n in names], *step0b)
+    step0c = []
+    for name, single in columns.items():
+        x = F.col(name)
+        if single:
+            step0c.append(F.lit(False).alias(tmp(name, "fast")))
+            continue
+        n = F.length(F.col(tmp(name, "jd")))
+        shorter = None
+        for k in range(2, 19):
+            text = F.format_string(f"%.{k - 2}e", x)
+            shorter = (F if shorter is None else shorter).when(n == k, text)
+        fits_shorter = shorter.try_cast("double") == x
+        infinite = (x == float("inf")) | (x == float("-inf"))
+        fast = F.isnan(x) | infinite | (x == 0) | (n <= 1) | ~F.coalesce(fits_shorter, F.lit(False))
+        step0c.append(fast.alias(tmp(name, "fast")))
+    out = out.select(*order, *[tmp(n, p) for n in names for p in ("j", "jd", "je")], *step0c)
+
+    # Step 1: for the other rows, the shortest half-up candidate and the same
+    # with one digit more.
     step1 = []
     for name, single in columns.items():
         x = F.col(name)
@@ -65,21 +94,21 @@ def shortest_text(df: DataFrame, columns: dict[str, bool]) -> DataFrame:
             *[F.when(ok, F.format_string(f"%.{i + 1}e", wide)) for i, ok in enumerate(fits[:-1])],
             cands[-1],
         )
-        step1 += [chosen.alias(tmp(name, "c")), longer.alias(tmp(name, "l")), x.cast("string").alias(tmp(name, "j"))]
-    out = df.select("*", *step1)
+        slow = ~F.col(tmp(name, "fast"))
+        step1 += [F.when(slow, chosen).alias(tmp(name, "c")), F.when(slow, longer).alias(tmp(name, "l"))]
+    out = out.select(*order, *[tmp(n, p) for n in names for p in ("j", "jd", "je", "fast")], *step1)
 
     # Step 2: digits and exponents of the three texts.
     step2 = []
     for name in names:
         c_digits, c_exp = _sci_parts(F.col(tmp(name, "c")))
         l_digits, l_exp = _sci_parts(F.col(tmp(name, "l")))
-        j_digits, j_exp = _plain_parts(F.col(tmp(name, "j")))
         step2 += [
             c_digits.alias(tmp(name, "cd")), c_exp.alias(tmp(name, "ce")),
             l_digits.alias(tmp(name, "ld")), l_exp.alias(tmp(name, "le")),
-            j_digits.alias(tmp(name, "jd")), j_exp.alias(tmp(name, "je")),
         ]
-    out = out.select(*order, *[tmp(n, "l") for n in names], *step2)
+    keep = [tmp(n, p) for n in names for p in ("l", "jd", "je", "fast")]
+    out = out.select(*order, *keep, *step2)
 
     # Step 3: pick the digits.  When the longer text ends in 5 and is exactly
     # x, x lies halfway between two shortest decimals and the even one is
@@ -109,7 +138,9 @@ def shortest_text(df: DataFrame, columns: dict[str, bool]) -> DataFrame:
         # For floats the candidate is rounded from the widened double's 17
         # digits, which is precise enough; the platform's float text is not
         # always correctly rounded, so it is used for doubles only.
-        keep_java = F.lit(False) if single else F.length(jd) <= F.length(s_digits)
+        keep_java = F.col(tmp(name, "fast")) | (
+            F.lit(False) if single else F.length(jd) <= F.length(s_digits)
+        )
         step3 += [
             F.when(keep_java, jd).otherwise(s_digits).alias(tmp(name, "d")),
             F.when(keep_java, je).otherwise(ce).alias(tmp(name, "e")),
