@@ -36,6 +36,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.stages import stage_boundary
+
 # Reasons a payload cannot be read.
 NULL_PAYLOAD = "null_payload"
 MALFORMED = "malformed"
@@ -209,19 +211,6 @@ def _zigzag_int(raw: Column) -> Column:
     return F.when(low.bitwiseAND(F.lit(1)) == 1, -half - 1).otherwise(half).cast("int")
 
 
-def _stage_boundary(col: Column) -> Column:
-    """``col`` unchanged, through an expression that whole-stage codegen leaves out.
-
-    Whole-stage code generation puts every chained projection into one
-    method.  For a record of several fields that method grows past the size
-    the JIT compiler accepts (8000 bytecodes by default) and runs
-    interpreted.  A projection holding a higher-order function is evaluated
-    outside the generated stage, so passing each field's start position
-    through one splits the decode into a compact stage per field.
-    """
-    return F.transform(F.array(col), lambda v: v)[0]
-
-
 def _zigzag_long(raw: Column) -> Column:
     half = F.shiftrightunsigned(raw, 1)
     return F.when(raw.bitwiseAND(F.lit(1)) == 1, F.bitwise_not(half)).otherwise(half)
@@ -289,7 +278,7 @@ def decode_avro(
         long_words = fld.kind == "long"
         # Read the word(s) at the current position.
         if split_stages and i > 0:
-            out = out.select(*carry(), _stage_boundary(pos).alias(_P), err)
+            out = out.select(*carry(), stage_boundary(pos).alias(_P), err)
         words_sel = [F.when(ok, _word(hexed, pos)).alias(_W0)]
         if long_words:
             words_sel.append(F.when(ok, _word(hexed, pos + 8)).alias(_W1))

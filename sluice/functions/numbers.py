@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.stages import stage_boundary
+
 
 def _sci_parts(text: Column) -> tuple[Column, Column]:
     """Significant digits and decimal exponent of a ``%e``-formatted number."""
@@ -76,7 +78,7 @@ def shortest_text(df: DataFrame, columns: dict[str, bool]) -> DataFrame:
         fits_shorter = shorter.try_cast("double") == x
         infinite = (x == float("inf")) | (x == float("-inf"))
         fast = F.isnan(x) | infinite | (x == 0) | (n <= 1) | ~F.coalesce(fits_shorter, F.lit(False))
-        step0c.append(fast.alias(tmp(name, "fast")))
+        step0c.append(stage_boundary(fast).alias(tmp(name, "fast")))
     out = out.select(*order, *[tmp(n, p) for n in names for p in ("j", "jd", "je")], *step0c)
 
     # Step 1: for the other rows, the shortest half-up candidate and the same
@@ -94,7 +96,7 @@ def shortest_text(df: DataFrame, columns: dict[str, bool]) -> DataFrame:
             *[F.when(ok, F.format_string(f"%.{i + 1}e", wide)) for i, ok in enumerate(fits[:-1])],
             cands[-1],
         )
-        slow = ~F.col(tmp(name, "fast"))
+        slow = ~stage_boundary(F.col(tmp(name, "fast")))
         step1 += [F.when(slow, chosen).alias(tmp(name, "c")), F.when(slow, longer).alias(tmp(name, "l"))]
     out = out.select(*order, *[tmp(n, p) for n in names for p in ("j", "jd", "je", "fast")], *step1)
 
@@ -138,7 +140,7 @@ def shortest_text(df: DataFrame, columns: dict[str, bool]) -> DataFrame:
         # For floats the candidate is rounded from the widened double's 17
         # digits, which is precise enough; the platform's float text is not
         # always correctly rounded, so it is used for doubles only.
-        keep_java = F.col(tmp(name, "fast")) | (
+        keep_java = stage_boundary(F.col(tmp(name, "fast"))) | (
             F.lit(False) if single else F.length(jd) <= F.length(s_digits)
         )
         step3 += [
