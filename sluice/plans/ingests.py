@@ -25,7 +25,7 @@ from sluice.operators.payloads import read_specs, rejected_specs, split_specs
 from sluice.operators.transforms import lowercase_column, trim_upper
 from sluice.plans import inputs
 from sluice.plans.decoding import CATALOG, CATALOG_SPEC, TAG_SPEC, TAGS, TELEMETRY
-from sluice.sinks.tables import create_table, merge_by_key, quote
+from sluice.sinks.tables import create_table, merge_by_key, quote, with_offset_block
 from sluice.sources.messages import MESSAGE_SCHEMA, key_text, stream_message_files
 from sluice.streaming.ingest import BadMessageError, TableIngest, decode_messages, run_until_drained
 from sluice.streaming.runs import fresh_incarnation, new_run_id, run_checkpoint, run_table
@@ -251,18 +251,23 @@ def create_or_replace_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exactly_once_merge_by_offset(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert decoded user-tags rows by (topic, partition, offset); merging again changes nothing."""
+    """Upsert decoded user-tags rows by (topic, partition, offset); merging again changes nothing.
+
+    The table is partitioned by topic, Kafka partition and offset block, so
+    each merge reads only the keys of the blocks its rows fall in.
+    """
     table = run_table(new_run_id())
-    schema = "topic string, partition int, offset bigint, name string, type string"
-    create_table(spark, table, ddl_schema(spark, schema))
+    schema = "topic string, partition int, offset bigint, name string, type string, offset_block bigint"
+    create_table(spark, table, ddl_schema(spark, schema), partition_by=["topic", "partition", "offset_block"])
     rows = decode_messages(inputs.topic(spark, folder, TAGS), TAG_SPEC)
     good = rows.where(F.col("decode_error").isNull()).select("topic", "partition", "offset", "name", "type")
-    good = lowercase_column(good, "name")
+    good = with_offset_block(lowercase_column(good, "name"))
     keys = ["topic", "partition", "offset"]
-    first = merge_by_key(good, table, keys)
-    again = merge_by_key(good, table, keys)
+    prune = ["topic", "partition", "offset_block"]
+    first = merge_by_key(good, table, keys, prune)
+    again = merge_by_key(good, table, keys, prune)
     log.info("merge into %s: %d new rows, then %d on the repeat", table, first, again)
-    return _read(spark, table)
+    return _read(spark, table).select("topic", "partition", "offset", "name", "type")
 
 
 def spec_driven_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:

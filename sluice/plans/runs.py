@@ -19,7 +19,6 @@ from sluice.operators.ranges import join_ranges
 from sluice.operators.transforms import lowercase_column
 from sluice.plans import inputs
 from sluice.plans.decoding import TAG_SPEC, TAGS
-from sluice.sinks.tables import has_hive
 from sluice.streaming.ingest import TableIngest
 from sluice.streaming.runs import fresh_incarnation, new_run_id, run_checkpoint, run_table
 
@@ -122,21 +121,19 @@ def replayed_batch_idempotent_sink(spark: SparkSession, folder: str) -> DataFram
     return spark.read.table(ingest.table)
 
 
-def _plain_format(spark: SparkSession) -> str:
-    return "rcfile" if has_hive(spark) else "parquet"
-
-
 def replayed_batch_plain_hive(spark: SparkSession, folder: str) -> DataFrame:
-    """The same replay into a plain unpartitioned table: the replayed batch appears again."""
-    ingest = replay_run(spark, folder, REPLAYED_RUN, sink_mode="append", fmt=_plain_format(spark))
+    """The same replay into a plain unpartitioned table: the replayed batch appears again.
+
+    The table is Parquet so every value reads back as written; an RCFile table
+    (``fmt="rcfile"``, with Hive support) behaves the same on replay.
+    """
+    ingest = replay_run(spark, folder, REPLAYED_RUN, sink_mode="append", fmt="parquet")
     return spark.read.table(ingest.table)
 
 
 def batch_partitioned_hive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Each batch of the replayed run overwrites its own ``batch_id`` partition: one copy each."""
-    ingest = replay_run(
-        spark, folder, REPLAYED_RUN, sink_mode="overwrite_partition", fmt=_plain_format(spark)
-    )
+    ingest = replay_run(spark, folder, REPLAYED_RUN, sink_mode="overwrite_partition", fmt="parquet")
     return spark.read.table(ingest.table).select("name", "type", F.col("batch_id").cast("long"))
 
 

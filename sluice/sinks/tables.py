@@ -102,32 +102,66 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def merge_new_keys(incoming: DataFrame, table: str, keys: list[str]) -> DataFrame:
+# Offsets per partition directory of a merge table keyed by offset.
+OFFSET_BLOCK = 1 << 24
+# Most partition directories a merge names explicitly; beyond it the whole
+# table's keys are read.
+MAX_PRUNED_PARTITIONS = 10_000
+
+
+def with_offset_block(df: DataFrame, offset_col: str = "offset", block: int = OFFSET_BLOCK) -> DataFrame:
+    """Add ``offset_block``, the partition column of offset-keyed merge tables."""
+    return df.withColumn("offset_block", F.floor(F.col(offset_col) / block).cast("long"))
+
+
+def merge_new_keys(
+    incoming: DataFrame, table: str, keys: list[str], prune_cols: list[str] | None = None
+) -> DataFrame:
     """Rows of ``incoming`` whose key is new to ``table``, one per key.
 
     Merging such rows makes re-running the same input, or a batch twice, a
     no-op.  Copies of a key are identical by contract, so any copy may stand
     for the key; the choice is made with a map-side combine.
+
+    ``prune_cols`` are partition columns of ``table`` that ``incoming`` also
+    carries.  The distinct values ``incoming`` touches (a small set per
+    micro-batch) are read on the driver and become a partition filter, so a
+    merge reads only the touched partitions of the table, not all its keys.
     """
     spark = incoming.sparkSession
-    existing = spark.read.table(table).select(*keys)
-    cols = incoming.columns
+    existing = spark.read.table(table)
     one_per_key = incoming.dropDuplicates(keys)
-    return one_per_key.join(existing, keys, "left_anti").select(*cols)
+    if prune_cols:
+        touched = incoming.select(*prune_cols).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()
+        if len(touched) <= MAX_PRUNED_PARTITIONS:
+            if not touched:
+                return one_per_key.limit(0)
+            types = {f.name: f.dataType for f in existing.schema.fields}
+
+            def literal(row) -> F.Column:
+                return F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(prune_cols, row)])
+
+            existing = existing.where(F.struct(*prune_cols).isin([literal(r) for r in touched]))
+    cols = incoming.columns
+    return one_per_key.join(existing.select(*keys), keys, "left_anti").select(*cols)
 
 
-def merge_by_key(incoming: DataFrame, table: str, keys: list[str]) -> int:
+def merge_by_key(
+    incoming: DataFrame, table: str, keys: list[str], prune_cols: list[str] | None = None
+) -> int:
     """Insert the rows of ``incoming`` whose key is not yet in ``table``; returns how many.
 
-    The new rows are cached, counted and then appended.  Should cached blocks
-    be lost, they are recomputed against the table as it was, because the
-    append only becomes visible when its write job commits.
+    The new rows are cached, counted and then appended in the table's column
+    order.  Should cached blocks be lost, they are recomputed against the
+    table as it was, because the append only becomes visible when its write
+    job commits.
     """
-    new_rows = merge_new_keys(incoming, table, keys).persist()
+    new_rows = merge_new_keys(incoming, table, keys, prune_cols).persist()
     try:
         n = new_rows.count()
         if n:
-            append_rows(new_rows, table)
+            order = incoming.sparkSession.read.table(table).columns
+            append_rows(new_rows.select(*order), table)
         return n
     finally:
         new_rows.unpersist()
