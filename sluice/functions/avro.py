@@ -114,15 +114,6 @@ def spec_schema(fields: list[Field]) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.spark_type, True) for f in fields])
 
 
-def spec_check(spec: str) -> str | None:
-    """The reason a spec is rejected, or None when it is usable."""
-    try:
-        parse_spec(spec)
-    except SpecError as exc:
-        return str(exc)
-    return None
-
-
 # ---------------------------------------------------------------------------
 # Byte-level helpers.  Positions are 0-based byte offsets (int columns).  A
 # "word" is the 8 bytes starting at a position, read big-endian into a long

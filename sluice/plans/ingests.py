@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.avro import spec_schema
 from sluice.operators.payloads import read_specs, rejected_specs, split_specs
 from sluice.operators.transforms import lowercase_column, trim_upper
 from sluice.plans import inputs
@@ -287,7 +288,7 @@ def spec_driven_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
     for topic, fields in accepted.items():
         dec = decode_messages(msgs, fields, topic).where(F.col("decode_error").isNull())
         typed_table = f"{run_table(run_id)}_{topic.replace('-', '_')}"
-        create_table(spark, typed_table, T.StructType([T.StructField(f.name, f.spark_type) for f in fields]))
+        create_table(spark, typed_table, spec_schema(fields))
         dec.select(*[f.name for f in fields]).write.insertInto(typed_table)
         texts = []
         for pos, f in enumerate(fields):
