@@ -182,12 +182,19 @@ class TableIngest:
 
     # -- writing ------------------------------------------------------------
 
-    def write_batches(self, messages: DataFrame) -> list[dict]:
-        """Write messages carrying a ``batch_id`` column; returns per-batch metrics."""
+    def write_batches(self, messages: DataFrame, cache: bool = True) -> list[dict]:
+        """Write messages carrying a ``batch_id`` column; returns per-batch metrics.
+
+        With ``cache`` (right for a micro-batch) the decoded rows are kept for
+        the outputs that follow.  A bulk write, such as a replay wave that may
+        hold a whole run, passes ``cache=False``: each output then reads and
+        decodes again, a map-only cost, instead of spilling the wave to disk.
+        """
         decoded = decode_messages(messages, self.fields, self.topic)
         if self.on_bad not in ("quarantine", "flag"):
             decoded = decoded.drop(PAYLOAD)
-        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        if cache:
+            decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
         # Offset range and counts per batch and Kafka partition: the run's
         # commit log, and summed per batch, the batch metrics.
         ranges = (
@@ -254,7 +261,8 @@ class TableIngest:
             return metrics
         finally:
             ranges.unpersist()
-            decoded.unpersist()
+            if cache:
+                decoded.unpersist()
 
     def _write(self, decoded: DataFrame, single_batch: bool = False) -> None:
         good = decoded.where(F.col("decode_error").isNull())
