@@ -80,11 +80,14 @@ def launch(
     checked_files: bool = False,
     trigger_seconds: int = TRIGGER_SECONDS,
     bounded: bool = True,
+    drain: bool = False,
 ) -> TableIngest:
     """Run one ingest of ``topic`` into a run table and return its writer.
 
-    A bounded run processes what is present and stops; otherwise the stream
-    runs one micro-batch per ``trigger_seconds`` until stopped.
+    A bounded run processes what is present with the ``availableNow``
+    trigger and stops.  Otherwise the stream takes one micro-batch per
+    ``trigger_seconds``: with ``drain`` it is stopped once everything present
+    is processed, else it keeps running (``ingest.query``) until stopped.
     """
     run_id = run_id or new_run_id()
     table = table or run_table(run_id)
@@ -95,9 +98,13 @@ def launch(
         on_bad=on_bad, run_id=run_id,
     )
     ingest.create_tables(replace=replace)
-    query = ingest.start(_topic_stream(spark, folder, topic), trigger_seconds=trigger_seconds, available_now=bounded)
+    stream = _topic_stream(spark, folder, topic)
     if bounded:
-        ingest.run_to_end(query)
+        ingest.run_to_end(ingest.start(stream, available_now=True))
+    elif drain:
+        ingest.run_to_end(ingest.start(stream, trigger_seconds=trigger_seconds))
+    else:
+        ingest.query = ingest.start(stream, trigger_seconds=trigger_seconds)
     return ingest
 
 
@@ -129,8 +136,12 @@ def topic_message_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The reference job: user-tags decoded, name lower-cased, appended to a new Parquet run table."""
-    ingest = launch(spark, folder, TAGS, TAG_SPEC, stages=[lowercase_column])
+    """user-tags decoded, name lower-cased, appended to a new Parquet run table.
+
+    Runs as the live job does, one micro-batch per 10-second processing-time
+    trigger, and is stopped once every staged message is processed.
+    """
+    ingest = launch(spark, folder, TAGS, TAG_SPEC, stages=[lowercase_column], bounded=False, drain=True)
     return _read(spark, ingest.table)
 
 

@@ -113,6 +113,7 @@ class TableIngest:
     _logged: set[int] = field(default_factory=set, init=False, repr=False)
     metrics: list[dict] = field(default_factory=list, init=False, repr=False)
     previews: dict[int, list[Row]] = field(default_factory=dict, init=False, repr=False)
+    query: StreamingQuery | None = field(default=None, init=False, repr=False)
 
     def __post_init__(self) -> None:
         if isinstance(self.fields, str):
