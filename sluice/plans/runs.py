@@ -85,7 +85,7 @@ def replay_run(
         msgs = inputs.topic(spark, folder, topic)
         for wave in waves:
             ranges = listings.where(F.col("listing") == wave)
-            ingest.write_batches(batch_messages(msgs, ranges), cache=False)
+            ingest.write_batches(batch_messages(msgs, ranges), keep="checkpoint")
     finally:
         listings.unpersist()
     return ingest
@@ -159,7 +159,7 @@ def restart_same_run(spark: SparkSession, folder: str) -> DataFrame:
             F.col("offset") >= F.col("resume_offset")
         ).drop("resume_offset")
         next_batch = max(ingest._logged or {-1}) + 1
-        ingest.write_batches(todo.withColumn("batch_id", F.lit(next_batch).cast("long")), cache=False)
+        ingest.write_batches(todo.withColumn("batch_id", F.lit(next_batch).cast("long")), keep="checkpoint")
     return spark.read.table(ingest.table)
 
 
@@ -242,7 +242,7 @@ def rate_limited_backfill(spark: SparkSession, folder: str, max_offsets: int = 1
     )
     ingest.create_tables()
     batched = cm.rate_limited_batches(inputs.topic(spark, folder, TAGS), max_offsets)
-    ingest.write_batches(batched, cache=False)
+    ingest.write_batches(batched, keep="checkpoint")
     return spark.read.parquet(ingest.sink_log_path).select(
         "batch_id", F.col("n_read").alias("n_messages"), "n_written"
     )

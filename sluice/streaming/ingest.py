@@ -46,6 +46,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.functions.avro import Field, decode_avro, parse_spec
 from sluice.operators.keys import top_k_per_group
 from sluice.sinks.tables import append_rows, create_table, overwrite_partitions
+from sluice.streaming.runs import checkpoint_root
 
 log = logging.getLogger("sluice.ingest")
 
@@ -183,18 +184,25 @@ class TableIngest:
 
     # -- writing ------------------------------------------------------------
 
-    def write_batches(self, messages: DataFrame, cache: bool = True) -> list[dict]:
+    def write_batches(self, messages: DataFrame, keep: str = "cache") -> list[dict]:
         """Write messages carrying a ``batch_id`` column; returns per-batch metrics.
 
-        With ``cache`` (right for a micro-batch) the decoded rows are kept for
-        the outputs that follow.  A bulk write, such as a replay wave that may
-        hold a whole run, passes ``cache=False``: each output then reads and
-        decodes again, a map-only cost, instead of spilling the wave to disk.
+        The decoded rows feed several outputs (counts and commit ranges,
+        preview, the append, quarantine), so they are decoded once and kept:
+        ``keep="cache"`` holds them in executor memory, right for a
+        micro-batch; ``keep="checkpoint"`` writes them once to the shared
+        checkpoint folder, which suits bulk writes such as a replay wave that
+        may hold a whole run, and survives the loss of executors.
         """
+        if keep not in ("cache", "checkpoint"):
+            raise ValueError("keep must be 'cache' or 'checkpoint'")
         decoded = decode_messages(messages, self.fields, self.topic)
         if self.on_bad not in ("quarantine", "flag"):
             decoded = decoded.drop(PAYLOAD)
-        if cache:
+        if keep == "checkpoint":
+            checkpoint_root(self.spark)
+            decoded = decoded.checkpoint(eager=True)
+        else:
             decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
         # Offset range and counts per batch and Kafka partition: the run's
         # commit log, and summed per batch, the batch metrics.
@@ -262,8 +270,7 @@ class TableIngest:
             return metrics
         finally:
             ranges.unpersist()
-            if cache:
-                decoded.unpersist()
+            decoded.unpersist()
 
     def _write(self, decoded: DataFrame, single_batch: bool = False) -> None:
         good = decoded.where(F.col("decode_error").isNull())
