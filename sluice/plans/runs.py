@@ -158,7 +158,7 @@ def restart_same_run(spark: SparkSession, folder: str) -> DataFrame:
         todo = msgs.join(points.select("topic", "partition", "resume_offset"), ["topic", "partition"]).where(
             F.col("offset") >= F.col("resume_offset")
         ).drop("resume_offset")
-        next_batch = max(ingest._logged or {-1}) + 1
+        next_batch = ingest.next_batch_id()
         ingest.write_batches(todo.withColumn("batch_id", F.lit(next_batch).cast("long")), keep="checkpoint")
     return spark.read.table(ingest.table)
 

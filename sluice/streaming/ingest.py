@@ -111,7 +111,7 @@ class TableIngest:
     preview_rows: int = 10
     preview: Callable[[int, list[Row]], None] | None = log_preview
     run_id: str | None = None
-    _logged: set[int] = field(default_factory=set, init=False, repr=False)
+    _logged: set[int] | None = field(default=None, init=False, repr=False)
     metrics: list[dict] = field(default_factory=list, init=False, repr=False)
     previews: dict[int, list[Row]] = field(default_factory=dict, init=False, repr=False)
     query: StreamingQuery | None = field(default=None, init=False, repr=False)
@@ -173,7 +173,7 @@ class TableIngest:
         self._load_sink_log()
 
     def _load_sink_log(self) -> None:
-        self._logged = set()
+        """Read the batch ids already written, from the sink log under the checkpoint."""
         try:
             rows = self.spark.read.parquet(self.sink_log_path).select("batch_id").distinct().collect()
         except Exception as exc:  # no log yet
@@ -182,6 +182,12 @@ class TableIngest:
             rows = []
         self._logged = {int(r["batch_id"]) for r in rows}
 
+    def next_batch_id(self) -> int:
+        """One past the highest batch id in the sink log (0 for a new table)."""
+        if self._logged is None:
+            self._load_sink_log()
+        return max(self._logged, default=-1) + 1
+
     # -- writing ------------------------------------------------------------
 
     def write_batches(self, messages: DataFrame, keep: str = "cache") -> list[dict]:
@@ -196,6 +202,8 @@ class TableIngest:
         """
         if keep not in ("cache", "checkpoint"):
             raise ValueError("keep must be 'cache' or 'checkpoint'")
+        if self._logged is None:
+            self._load_sink_log()
         decoded = decode_messages(messages, self.fields, self.topic)
         if self.on_bad not in ("quarantine", "flag"):
             decoded = decoded.drop(PAYLOAD)
