@@ -8,6 +8,7 @@ and die together.  Replacing a table takes a new checkpoint.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 
@@ -17,9 +18,22 @@ RUN_PREFIX = "sy"
 DEFAULT_DB = "test"
 
 
+_last_launch = 0
+_launch_lock = threading.Lock()
+
+
 def new_run_id(launch_ms: int | None = None) -> str:
-    """``sy<epoch millis>`` for a launch now (or at ``launch_ms``)."""
-    return f"{RUN_PREFIX}{int(time.time() * 1000) if launch_ms is None else int(launch_ms)}"
+    """``sy<epoch millis>`` for a launch now (or at ``launch_ms``).
+
+    Launches from one process get strictly increasing ids, so two runs
+    started within the same millisecond still get tables of their own.
+    """
+    global _last_launch
+    if launch_ms is not None:
+        return f"{RUN_PREFIX}{int(launch_ms)}"
+    with _launch_lock:
+        _last_launch = max(int(time.time() * 1000), _last_launch + 1)
+        return f"{RUN_PREFIX}{_last_launch}"
 
 
 def run_table(run_id: str, db: str = DEFAULT_DB) -> str:
