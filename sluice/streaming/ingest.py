@@ -200,13 +200,25 @@ class TableIngest:
         checkpoint folder, which suits bulk writes such as a replay wave that
         may hold a whole run, and survives the loss of executors.
         """
+        return self.write_decoded(self.decode(messages), keep)
+
+    def decode(self, messages: DataFrame) -> DataFrame:
+        """Decoded rows of this ingest's topic, as ``write_decoded`` takes them.
+
+        Works on a batch or a stream; a streaming ingest decodes inside the
+        query, so the plan is built once instead of for every micro-batch.
+        """
+        decoded = decode_messages(messages, self.fields, self.topic)
+        if self.on_bad not in ("quarantine", "flag"):
+            decoded = decoded.drop(PAYLOAD)
+        return decoded
+
+    def write_decoded(self, decoded: DataFrame, keep: str = "cache") -> list[dict]:
+        """Write decoded rows carrying a ``batch_id`` column; see ``write_batches``."""
         if keep not in ("cache", "checkpoint"):
             raise ValueError("keep must be 'cache' or 'checkpoint'")
         if self._logged is None:
             self._load_sink_log()
-        decoded = decode_messages(messages, self.fields, self.topic)
-        if self.on_bad not in ("quarantine", "flag"):
-            decoded = decoded.drop(PAYLOAD)
         if keep == "checkpoint":
             checkpoint_root(self.spark)
             decoded = decoded.checkpoint(eager=True)
@@ -371,7 +383,8 @@ class TableIngest:
             self.refresh()
 
     def foreach_batch(self, batch_df: DataFrame, batch_id: int) -> None:
-        self.write_batches(batch_df.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        """Write one micro-batch of decoded rows (the stream decodes them)."""
+        self.write_decoded(batch_df.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     def start(
         self,
@@ -381,7 +394,7 @@ class TableIngest:
         query_name: str | None = None,
     ) -> StreamingQuery:
         """Start the streaming ingest; the table must already exist (``create_tables``)."""
-        writer = messages_stream.writeStream.foreachBatch(self.foreach_batch).option(
+        writer = self.decode(messages_stream).writeStream.foreachBatch(self.foreach_batch).option(
             "checkpointLocation", f"{self.checkpoint.rstrip('/')}/stream"
         )
         if query_name:
