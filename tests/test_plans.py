@@ -40,3 +40,14 @@ def test_range_join_uses_offset_buckets(spark):
     got = {(r.offset, r.batch_id) for r in joined.collect()}
     assert got == {(i, 1) for i in range(10)} | {(i, 2) for i in range(10, 30)}
     assert "__bucket" in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_plan_grows_linearly_with_fields(spark):
+    df = spark.createDataFrame([(1, b"\x00")], "id int, value binary")
+
+    def plan_size(n):
+        spec = ",".join(f"f{i}:{k}" for i, k in enumerate((["string", "long", "double"] * n)[:n]))
+        return len(_plan(decode_avro(df, spec, keep=["id"])))
+
+    small, large = plan_size(4), plan_size(12)
+    assert large < 4 * small
