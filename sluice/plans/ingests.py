@@ -285,8 +285,9 @@ def exactly_once_merge_by_offset(spark: SparkSession, folder: str) -> DataFrame:
 def spec_driven_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every topic decoded by its registered spec into one long row per field.
 
-    Rejected specs are written, with their reason, to a table of their own;
-    each accepted topic also gets a typed table.
+    Rejected specs are written, with their reason, to a table of their own.
+    Each accepted topic is decoded once into a typed table (partition and
+    offset, then the spec's fields), and the long rows are read from there.
     """
     specs = read_specs(inputs.schemas(spark, folder))
     accepted, _ = split_specs(specs)
@@ -295,18 +296,20 @@ def spec_driven_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
     create_table(spark, rejected_table, ddl_schema(spark, "topic string, spec string, reason string"))
     rejected_specs(spark, specs).write.insertInto(rejected_table)
     msgs = inputs.messages(spark, folder)
+    coords = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())])
     parts = []
     for topic, fields in accepted.items():
-        dec = decode_messages(msgs, fields, topic).where(F.col("decode_error").isNull())
         typed_table = f"{run_table(run_id)}_{topic.replace('-', '_')}"
-        create_table(spark, typed_table, spec_schema(fields))
-        dec.select(*[f.name for f in fields]).write.insertInto(typed_table)
+        create_table(spark, typed_table, T.StructType(coords.fields + spec_schema(fields).fields))
+        dec = decode_messages(msgs, fields, topic).where(F.col("decode_error").isNull())
+        dec.select("partition", "offset", *[quote(f.name) for f in fields]).write.insertInto(typed_table)
+        typed = spark.read.table(typed_table)
         texts = []
         for pos, f in enumerate(fields):
             c = F.col(quote(f.name))
             text = F.lower(F.hex(c)) if f.kind == "bytes" else c.cast("string")
             texts.append(F.struct(F.lit(pos).alias("field_pos"), F.lit(f.name).alias("field_name"), text.alias("value_text")))
-        parts.append(dec.select("topic", "partition", "offset", F.inline(F.array(*texts))))
+        parts.append(typed.select(F.lit(topic).alias("topic"), "partition", "offset", F.inline(F.array(*texts))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
