@@ -71,3 +71,21 @@ def case_only_key_variants(messages: DataFrame) -> DataFrame:
         "topic", F.col("folded").alias("folded_key"), key_text("key").alias("msg_key"), "n_rows",
         F.col("variants").cast("int").alias("variants"),
     )
+
+
+def producer_retry_profile(messages: DataFrame) -> DataFrame:
+    """Per topic and producer (from the ``producer`` header): messages and retries.
+
+    A retried record carries one ``retry`` header per attempt; producers with
+    many retries are the first suspects for staged copies and late records.
+    Headers are read with array functions, without exploding the messages.
+    """
+    headers = F.coalesce(F.col("headers"), F.array().cast(messages.schema["headers"].dataType))
+    producer = F.try_element_at(F.filter(headers, lambda h: h["key"] == "producer"), F.lit(1))["value"]
+    retries = F.size(F.filter(headers, lambda h: h["key"] == "retry"))
+    per_message = messages.select("topic", key_text(producer).alias("producer"), retries.alias("retries"))
+    return per_message.groupBy("topic", "producer").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if(F.col("retries") > 0).alias("n_retried"),
+        F.sum("retries").cast("long").alias("retry_headers"),
+    )

@@ -155,3 +155,22 @@ SELECT topic, time_bucket(INTERVAL 1 MINUTE, "timestamp") AS window_start,
 FROM messages
 GROUP BY ALL
 """
+
+
+def producer_retry_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, retried messages and retry headers per topic and producer."""
+    return keys.producer_retry_profile(inputs.messages(spark, folder))
+
+
+PRODUCER_RETRY_PROFILE_SQL = """
+WITH m AS (
+  SELECT topic,
+         decode(list_filter(headers, lambda h: h.key = 'producer')[1].value) AS producer,
+         coalesce(len(list_filter(headers, lambda h: h.key = 'retry')), 0) AS retries
+  FROM messages
+)
+SELECT topic, producer, count(*) AS n_messages, count(*) FILTER (WHERE retries > 0) AS n_retried,
+       CAST(sum(retries) AS BIGINT) AS retry_headers
+FROM m
+GROUP BY topic, producer
+"""

@@ -23,6 +23,7 @@ CASES = [
     (runs.commit_log_validation, runs.COMMIT_LOG_PROBLEMS_SQL),
     (audits.key_case_variants, audits.KEY_CASE_VARIANTS_SQL),
     (audits.topic_traffic_profile, audits.TOPIC_TRAFFIC_PROFILE_SQL),
+    (audits.producer_retry_profile, audits.PRODUCER_RETRY_PROFILE_SQL),
 ]
 
 
