@@ -147,7 +147,7 @@ def tag_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_topic_ingest_rcfile(spark: SparkSession, folder: str) -> DataFrame:
     """As ``tag_topic_ingest``, into a Hive RCFile table with the text columnar SerDe."""
-    ingest = launch(spark, folder, TAGS, TAG_SPEC, stages=[lowercase_column], fmt="rcfile", replace=True)
+    ingest = launch(spark, folder, TAGS, TAG_SPEC, stages=[lowercase_column], fmt="rcfile")
     return _read(spark, ingest.table)
 
 

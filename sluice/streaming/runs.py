@@ -69,3 +69,14 @@ def run_checkpoint(spark: SparkSession, table: str, incarnation: str | None = No
 
 def fresh_incarnation() -> str:
     return f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+
+
+def unused_table_name(spark: SparkSession, table: str) -> str:
+    """``table`` if no such table exists yet, else the name with a fresh suffix.
+
+    A replay or relaunch never drops a table an earlier launch wrote; it
+    writes beside it.
+    """
+    if not spark.catalog.tableExists(table):
+        return table
+    return f"{table}_{fresh_incarnation().replace('-', '_')}"

@@ -15,6 +15,7 @@ from sluice.sources.messages import read_messages
 TWO = "name:string,type:string"
 TELEMETRY = "reading_id:long,sensor:string,value:double,scale:float,count:int,ok:boolean,raw:bytes"
 
+# Made-up payloads for the tests, good and deliberately broken:
 # (payload hex or None, name, type, reason)
 VECTORS = [
     ("0A416C6963650241", "Alice", "A", None),
