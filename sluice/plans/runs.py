@@ -89,7 +89,7 @@ def replay_run(
         msgs = inputs.topic(spark, folder, topic)
         for wave in waves:
             ranges = listings.where(F.col("listing") == wave)
-            ingest.write_batches(batch_messages(msgs, ranges), keep="checkpoint")
+            ingest.write_batches(batch_messages(msgs, ranges), keep="table")
     finally:
         listings.unpersist()
     return ingest
@@ -163,7 +163,7 @@ def restart_same_run(spark: SparkSession, folder: str) -> DataFrame:
             F.col("offset") >= F.col("resume_offset")
         ).drop("resume_offset")
         next_batch = ingest.next_batch_id()
-        ingest.write_batches(todo.withColumn("batch_id", F.lit(next_batch).cast("long")), keep="checkpoint")
+        ingest.write_batches(todo.withColumn("batch_id", F.lit(next_batch).cast("long")), keep="table")
     return spark.read.table(ingest.table)
 
 
@@ -246,7 +246,7 @@ def rate_limited_backfill(spark: SparkSession, folder: str, max_offsets: int = 1
     )
     ingest.create_tables()
     batched = cm.rate_limited_batches(inputs.topic(spark, folder, TAGS), max_offsets)
-    ingest.write_batches(batched, keep="checkpoint")
+    ingest.write_batches(batched, keep="table")
     return spark.read.parquet(ingest.sink_log_path).select(
         "batch_id", F.col("n_read").alias("n_messages"), "n_written"
     )

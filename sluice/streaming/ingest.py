@@ -34,6 +34,7 @@ partition) are small Parquet datasets under the run's checkpoint folder.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -46,7 +47,6 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.functions.avro import Field, decode_avro, parse_spec
 from sluice.operators.keys import top_k_per_group
 from sluice.sinks.tables import append_rows, create_table, overwrite_partitions
-from sluice.streaming.runs import checkpoint_root
 
 log = logging.getLogger("sluice.ingest")
 
@@ -196,9 +196,11 @@ class TableIngest:
         The decoded rows feed several outputs (counts and commit ranges,
         preview, the append, quarantine), so they are decoded once and kept:
         ``keep="cache"`` holds them in executor memory, right for a
-        micro-batch; ``keep="checkpoint"`` writes them once to the shared
-        checkpoint folder, which suits bulk writes such as a replay wave that
-        may hold a whole run, and survives the loss of executors.
+        micro-batch; ``keep="table"`` writes them once as Parquet under the
+        run's checkpoint folder and reads them back, which suits bulk writes
+        such as a replay wave that may hold a whole run: one decode, outputs
+        read only the columns they need, and nothing is lost with an
+        executor.
         """
         return self.write_decoded(self.decode(messages), keep)
 
@@ -215,13 +217,14 @@ class TableIngest:
 
     def write_decoded(self, decoded: DataFrame, keep: str = "cache") -> list[dict]:
         """Write decoded rows carrying a ``batch_id`` column; see ``write_batches``."""
-        if keep not in ("cache", "checkpoint"):
-            raise ValueError("keep must be 'cache' or 'checkpoint'")
+        if keep not in ("cache", "table"):
+            raise ValueError("keep must be 'cache' or 'table'")
         if self._logged is None:
             self._load_sink_log()
-        if keep == "checkpoint":
-            checkpoint_root(self.spark)
-            decoded = decoded.checkpoint(eager=True)
+        if keep == "table":
+            path = f"{self.checkpoint.rstrip('/')}/decoded/{uuid.uuid4().hex}"
+            decoded.write.parquet(path)
+            decoded = self.spark.read.parquet(path)
         else:
             decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
         # Offset range and counts per batch and Kafka partition: the run's
