@@ -120,7 +120,7 @@ def merge_new_keys(
     """Rows of ``incoming`` whose key is new to ``table``, one per key.
 
     Merging such rows makes re-running the same input, or a batch twice, a
-    no-op.  Copies of a key are identical by contract, so any copy may stand
+    no-op.  Copies of a key are identical (same topic, partition and offset), so any copy may stand
     for the key; the choice is made with a map-side combine.
 
     ``prune_cols`` are partition columns of ``table`` that ``incoming`` also
