@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.membership import maybe_in, surely_not_in
 from sluice.llm.storage import checkpointed
 
 #: Shorter lines are removed only when they are equal to an earlier one: a single word is too
@@ -41,16 +42,16 @@ def text_lines(docs: DataFrame) -> DataFrame:
 def line_hashes(lines: DataFrame) -> DataFrame:
     """Per line: its place in reading order (``at``), 128 bits for its text (x, y) and its halves.
 
-    A half is the first or last h words; its hash also holds h. A matching line may be one word
-    longer or shorter, so a line of n words takes the halves that lines of n and n - 1 words have.
+    A half is the first h words, or the last ones where ``words`` is -h; ``hash`` stands for the
+    words and their number. A matching line may be one word longer or shorter, so a line of n
+    words takes the halves that lines of n and n - 1 words have.
     """
     n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     sized = lines.withColumn("_n", n.cast("int"))
     small, large = F.expr("int((_n - 1) / 2)"), F.expr("int(_n / 2)")
-    first = lambda h: F.struct(h.alias("words"), F.xxhash64(h, _part("line", h)).alias("hash"))
-    last = lambda h: F.struct((-h).alias("words"), F.xxhash64(-h, _part("line", -h)).alias("hash"))
-    ends = F.array(first(small), last(small))
-    ends = F.when(small == large, ends).otherwise(F.concat(ends, F.array(first(large), last(large))))
+    half = lambda h: F.struct(h.alias("words"), F.xxhash64(h, _part("line", h)).alias("hash"))
+    ends = F.array(half(small), half(-small))
+    ends = F.when(small == large, ends).otherwise(F.concat(ends, F.array(half(large), half(-large))))
     return sized.select(
         "doc_id", "line_no", place().alias("at"), F.xxhash64("line").alias("x"), F.xxhash64(F.lit("line"), "line").alias("y"),
         F.when(F.col("_n") >= MIN_EDIT_WORDS, ends).alias("halves"),
@@ -92,44 +93,51 @@ def gap_variants(words: Column) -> Column:
     return bound(words, variants)
 
 
-def edited_lines(docs: DataFrame, hashes: DataFrame, firsts: DataFrame) -> DataFrame:
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` also occurs with another line (x)."""
+    shared = rows.groupBy(key).agg(F.min("x").alias("low"), F.max("x").alias("high")).where("low != high").select(key)
+    shared = checkpointed(shared)
+    return maybe_in(rows, shared, key).join(shared, key, "left_semi")
+
+
+def edited_lines(docs: DataFrame, hashes: DataFrame) -> DataFrame:
     """(x, y) of distinct lines that match an earlier distinct line but for one word."""
     keyed = hashes.select("x", "y", F.explode("halves").alias("h")).select("x", "y", "h.words", "h.hash")
-    shared = keyed.groupBy("words", "hash").agg(F.min("x").alias("low"), F.max("x").alias("high")).where("low != high")
-    suspects = keyed.join(shared.select("words", "hash"), ["words", "hash"]).distinct().join(firsts, ["x", "y"])
-    suspects = checkpointed(suspects.select("x", "y", "at", "words", "hash"))
+    suspects = checkpointed(_shared(keyed, "hash").distinct())
 
-    places = suspects.select("x", "y", "at").distinct()
-    lines = text_lines(docs).select(place().alias("at"), "line").join(places, "at")
-    text = checkpointed(lines.select("x", "y", F.split("line", " ").alias("line")).dropDuplicates(["x", "y"]))
+    firsts = maybe_in(hashes.select("x", "y", "at"), suspects, "x", "y").groupBy("x", "y").agg(F.min("at").alias("at"))
+    firsts = checkpointed(firsts.join(suspects, ["x", "y"], "left_semi"))
+    lines = maybe_in(text_lines(docs).select(place().alias("at"), "line"), firsts, "at").join(firsts, "at")
+    text = checkpointed(lines.select("at", "x", "y", F.split("line", " ").alias("line")).dropDuplicates(["x", "y"]))
 
     half, n = F.abs("words"), F.size("line")
     other = F.when(F.col("words") > 0, F.slice("line", half + 1, n - half)).otherwise(F.slice("line", F.lit(1), n - half))
-    variants = suspects.join(text, ["x", "y"]).select("x", "y", "at", "words", "hash", F.explode(gap_variants(other)).alias("v"))
-    variants = variants.select("x", "y", "at", F.xxhash64("words", "hash", "v.variant").alias("variant"), (F.col("v.gap") + F.greatest("words", F.lit(0))).alias("gap"), F.col("v.gone").alias("gone"))
-    variants = checkpointed(variants)
-    earliest = variants.groupBy("variant").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last")
-    groups = variants.join(earliest.select("variant", "first"), "variant")
-    later = groups.where("at > first").select("variant", "x", "y", "gap", "gone")
-    leads = groups.where("at = first").select("variant", F.struct("x", "y").alias("lead"), F.col("gone").alias("lead_gone")).dropDuplicates(["variant"])
-    pairs = later.join(leads, "variant").drop("variant").distinct()
-
-    both = pairs.join(text, ["x", "y"]).join(text.select(F.struct("x", "y").alias("lead"), F.col("line").alias("lead_line")), "lead")
+    variants = suspects.join(text, ["x", "y"]).select("x", "at", "words", "hash", F.explode(gap_variants(other)).alias("v"))
+    gap = F.col("v.gap") + F.greatest("words", F.lit(0))
+    variants = variants.select("x", "at", F.xxhash64("hash", "v.variant").alias("variant"), gap.alias("gap"), F.col("v.gone").alias("gone"))
+    groups = checkpointed(_shared(variants, "variant"))
+
+    first = groups.groupBy("variant").agg(F.min("at").alias("first"))
+    lead = groups.select("variant", F.col("at").alias("first"), F.col("gone").alias("first_gone")).join(first, ["variant", "first"]).dropDuplicates(["variant"])
+    pairs = groups.join(lead, "variant").where("at > first").select("at", "gap", "gone", "first", "first_gone").distinct()
+    both = pairs.join(text, "at").join(text.select(F.col("at").alias("first"), F.col("line").alias("first_line")), "first")
     rest = lambda line, gone: F.struct(F.slice(line, F.lit(1), F.col("gap")), F.slice(line, F.col("gap") + F.col(gone) + 1, F.size(line)))
-    return both.where(rest("line", "gone") == rest("lead_line", "lead_gone")).select("x", "y").distinct()
+    return both.where(rest("line", "gone") == rest("first_line", "first_gone")).select("x", "y").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, gone): the numbers of each document's lines that repeat an earlier line.
 
     Earlier means a smaller doc_id, or the same document and a smaller line number. The earlier
-    line counts even if it repeats another one itself.
+    line counts even if it repeats another one itself. Rows without doc_id have no place in this
+    order and keep their lines.
     """
-    hashes = checkpointed(line_hashes(text_lines(docs)))
-    firsts = hashes.groupBy("x", "y").agg(F.min("at").alias("at"), F.max("at").alias("last"))
-    edited = edited_lines(docs, hashes, firsts.drop("last")).select("x", "y", F.lit(None).cast("decimal(38,0)").alias("first"))
-    repeats = firsts.where("at != last").select("x", "y", F.col("at").alias("first")).unionByName(edited)
-    found = hashes.select("doc_id", "line_no", "at", "x", "y").join(repeats, ["x", "y"]).where("first is null or at > first")
+    hashes = checkpointed(line_hashes(text_lines(docs.where("doc_id is not null"))))
+    edited = edited_lines(docs, hashes).select("x", "y", F.lit(None).cast("decimal(38,0)").alias("first"))
+    several = hashes.groupBy("x", "y").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last")
+    repeats = checkpointed(several.select("x", "y", "first").unionByName(edited))
+    places = maybe_in(hashes.select("doc_id", "line_no", "at", "x", "y"), repeats, "x", "y")
+    found = places.join(repeats, ["x", "y"]).where("first is null or at > first")
     return found.groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
 
 
@@ -141,16 +149,18 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     An own column named ``n_removed`` is replaced.
     """
     docs = docs.drop("n_removed")
-    gone = repeated_lines(docs.select("doc_id", "text")).select(F.col("doc_id").alias("_of"), "gone")
-    joined = docs.join(gone, F.col("doc_id") == F.col("_of"), "left")
+    gone = checkpointed(repeated_lines(docs.select("doc_id", "text")))
+    untouched = surely_not_in(docs, gone, "doc_id")
 
     def kept(lines: Column) -> Column:
-        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
         return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
 
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(bound(F.split("text", "\n"), kept))
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(bound(F.split("text", "\n"), kept))
     columns = [text.alias(c) if c == "text" else F.col(c) for c in docs.columns]
-    return joined.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
+    changed = maybe_in(docs, gone, "doc_id").join(gone.select(F.col("doc_id").alias("_of"), F.col("gone").alias("_gone")), F.col("doc_id") == F.col("_of"), "left")
+    changed = changed.select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))
+    return untouched.withColumn("n_removed", F.lit(0)).unionByName(changed)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,7 +57,7 @@ def test_matches_comparing_all_lines(spark):
     rows = [(i * 2, "\n".join(chance.choices(lines, k=chance.randrange(1, 6)))) for i in range(90)]
     rows += [(1, None), (3, ""), (5, "\n\n"), (7, "same same same same same same same same same\n" * 3)]
     docs = spark.createDataFrame([(i, t, "x", 9) for i, t in rows], "doc_id long, text string, line string, gone int")
-    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs.drop("gone")).collect()}
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
     assert found == plain_dedup(rows)
 
 
