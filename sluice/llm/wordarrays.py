@@ -7,7 +7,6 @@ polynomial over the whole buffer, so hashing costs the same for short and long w
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +26,6 @@ WHITE_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-class Words(NamedTuple):
-    """Words of a slice: row of the text, byte range in the slice, 64-bit hash."""
-
-    row: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
-    hash: np.ndarray
-
-
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts one after another, and each text's offsets; null is empty."""
     column = column.cast(pa.large_string()).fill_null("")
@@ -74,8 +64,8 @@ def _powers(base: int, n: int, _kept: dict = {}) -> np.ndarray:
     return have[:n]
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Words:
-    """Every word of a slice; a text's end also ends its last word."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, start, end) of every word of a slice; a text's end also ends its last word."""
     inside = ~separators[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -85,13 +75,17 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -
     opens[bounds] = inside[bounds]
     closes[bounds - 1] = inside[bounds - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    return np.searchsorted(offsets, start, "right") - 1, start, end
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte ranges; equal bytes have equal hashes wherever they stand."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_RADIX, len(data)), out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start])
-    return Words(np.searchsorted(offsets, start, "right") - 1, start, end, hashes)
+    return mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start])
 
 
-def word_hash(word: str) -> int:
-    """The hash that :func:`split_words` gives to a word standing alone."""
-    data = np.frombuffer(word.encode(), np.uint8)
-    return int(split_words(data, np.array([0, len(data)]), np.zeros(256, bool)).hash[0])
+def text_hash(text: str) -> int:
+    """The hash that :func:`span_hashes` gives to the bytes of ``text``."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    return int(span_hashes(data, np.array([0]), np.array([len(data)]))[0])
