@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.components import components
+from sluice.llm.membership import maybe_in, surely_not_in
 from sluice.llm.storage import checkpointed
 
 SHINGLE_WORDS = 4
@@ -183,6 +184,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bit
     return marks.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def first_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` without the documents that have a near duplicate group with a smaller doc_id."""
+    gone = checkpointed(near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id"))
+    return surely_not_in(docs, gone, "doc_id").unionByName(maybe_in(docs, gone, "doc_id").join(gone, "doc_id", "left_anti").select(*docs.columns))
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint (16 hexadecimal digits) and near-duplicate group of every document."""
     groups = near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))

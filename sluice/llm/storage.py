@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The same rows, written once under ``spark.checkpoint.dir`` and read from there.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate files that the driver and all executors reach.
 
-    The session's setting is used as it is; a session without one keeps the files under its
-    warehouse folder, which all executors reach as well.
+    The session's ``spark.checkpoint.dir`` is used as it is; a session without one keeps the
+    files under its warehouse folder.
     """
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, written once to the shared folder and read from there."""
     spark: SparkSession = df.sparkSession
     context = spark.sparkContext
     if context._jsc.sc().getCheckpointDir().isEmpty():
-        folder = context.getConf().get("spark.checkpoint.dir")
-        context.setCheckpointDir(folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+        context.setCheckpointDir(shared_folder(spark))
     return df.checkpoint(eager=True)

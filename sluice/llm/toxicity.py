@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from sluice.llm import svm
 from sluice.llm.sampling import id_remainder, sample_by_class
+from sluice.llm.storage import checkpointed
 from sluice.llm.wordarrays import LOWER, NOT_ALPHANUMERIC, WHITE_SPACE, slices, span_hashes, word_spans
 
 TRIPLE = 3
@@ -156,12 +157,26 @@ def _windows(text: Sentences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return word, text.start[word] + step, np.minimum(text.length[word] - step, WINDOW)
 
 
-def sentence_matches(data: np.ndarray, offsets: np.ndarray, landmarks: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """(row, matches) of each sentence that resembles a landmark; matches has a column for each."""
+def no_clean_words() -> np.ndarray:
+    """An empty table of hashes of words that resemble no landmark, for :func:`sentence_matches`."""
+    return np.zeros(1 << 20, np.uint64)
+
+
+def sentence_matches(data: np.ndarray, offsets: np.ndarray, landmarks: tuple[bytes, ...], clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, matches) of each sentence that resembles a landmark; matches has a column for each.
+
+    ``clean`` remembers words without a match over the slices of a task, so each is compared once
+    or a few times.
+    """
     text = sentences(data, offsets)
     word, start, length = _windows(text)
-    _, first, place = np.unique(span_hashes(text.data, start, start + length), return_index=True, return_inverse=True)
-    found, mark, value = matches(text.data, start[first], length[first], landmarks)
+    hashes, first, place = np.unique(span_hashes(text.data, start, start + length), return_index=True, return_inverse=True)
+    slot = hashes & np.uint64(len(clean) - 1)
+    new = np.flatnonzero(clean[slot] != hashes)
+    found, mark, value = matches(text.data, start[first[new]], length[first[new]], landmarks)
+    without = np.delete(new, np.unique(found))
+    clean[slot[without]] = hashes[without]
+    found = new[found]
     if not len(found):
         return np.zeros(0, np.int64), np.zeros((0, len(landmarks)), np.float32)
     table = np.zeros((len(first) + 1, len(landmarks)), np.float32)
@@ -215,14 +230,16 @@ def fit(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Model:
     """
     rows = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where("text is not null")
     sample = sample_by_class(rows, "doc_id", "toxic", per_class).dropDuplicates(["text", "toxic"]).select("text", "toxic")
+    sample = checkpointed(sample)
     landmarks = _typical_stems(sample, LANDMARKS)
 
     def witness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The sentence of each text that resembles the landmarks most."""
+        clean = no_clean_words()
         for batch in batches:
             best = np.zeros((batch.num_rows, len(landmarks)), np.float32)
             for first, _, data, offsets in slices(batch["text"]):
-                row, found = sentence_matches(data, offsets, landmarks)
+                row, found = sentence_matches(data, offsets, landmarks, clean)
                 order = np.argsort(found.sum(axis=1), kind="stable")
                 best[first + row[order]] = found[order]
             yield pa.RecordBatch.from_arrays([pa.array(best.tolist(), pa.list_(pa.float32())), batch["toxic"]], ["matches", "toxic"])
@@ -255,10 +272,11 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     schema = T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        clean = no_clean_words()
         for batch in batches:
             margins = np.full(batch.num_rows, model.weights[-1])
             for first, _, data, offsets in slices(batch["text"]) if model.landmarks else ():
-                row, found = sentence_matches(data, offsets, model.landmarks)
+                row, found = sentence_matches(data, offsets, model.landmarks, clean)
                 np.maximum.at(margins, first + row, found @ model.weights[:-1] + model.weights[-1])
             result = svm.probability(margins, model.slope, model.offset)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(result)], [*batch.schema.names, "score"])
@@ -275,7 +293,8 @@ def trained_model(spark: SparkSession, folder: str) -> Model:
     """A model of the labelled documents of a data folder, but for the held-out third."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    return fit(docs.join(labels.where(~held_out()), "doc_id"))
+    sample = sample_by_class(labels.where(~held_out()), "doc_id", "toxic", SAMPLE_PER_CLASS)
+    return fit(docs.join(F.broadcast(sample), "doc_id"))  # a bounded number of ids
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
