@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.membership import maybe_in, surely_not_in
 from sluice.llm.storage import checkpointed
 
 #: Words are runs of characters other than these.
@@ -159,9 +160,23 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     return judged(measured(docs), fences(measured(docs.select("text", "lang", "source"))))
 
 
+def verdicts(docs: DataFrame) -> DataFrame:
+    """(doc_id, lang, source, m, kept) of all ``docs``, each text measured once."""
+    measures = checkpointed(measured(docs).select("doc_id", "lang", "source", "m"))
+    return judged(measures, fences(measures))
+
+
+def kept_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without those that the rules reject; needs doc_id, text, lang and source.
+
+    Of rows that repeat a doc_id, all go if one is rejected. Rows without doc_id stay.
+    """
+    rejected = checkpointed(verdicts(docs).where("not kept").select("doc_id"))
+    doubtful = maybe_in(docs, rejected, "doc_id").join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return surely_not_in(docs, rejected, "doc_id").unionByName(doubtful)
+
+
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document of a data folder."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    measures = checkpointed(measured(docs).select("doc_id", "lang", "source", "m"))
-    verdicts = judged(measures, fences(measures))
-    return verdicts.select("doc_id", *[F.col("m")[c].alias(c) for c in COUNTS], F.col("m.base_failed").alias("base_failed"), "kept")
+    return verdicts(docs).select("doc_id", *[F.col("m")[c].alias(c) for c in COUNTS], F.col("m.base_failed").alias("base_failed"), "kept")

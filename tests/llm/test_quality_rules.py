@@ -49,6 +49,7 @@ def test_fences_follow_the_group(spark):
     kept = {r.doc_id: r.kept for r in quality_rules.apply_rules(docs).collect()}
     assert len(kept) == 603
     assert {i for i, k in kept.items() if not k} == {5000, 5001}
+    assert {r.doc_id for r in quality_rules.kept_documents(docs).collect()} == {i for i, k in kept.items() if k}
 
 
 def test_empty_table(spark):
