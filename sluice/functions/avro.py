@@ -306,7 +306,7 @@ def decode_avro(
                 problem = (
                     F.when(varint_err.isNotNull(), varint_err)
                     .when(data_len < 0, F.lit(MALFORMED))
-                    .when(start_pos + data_len > size, F.lit(END_OF_INPUT))
+                    .when(data_len > size - start_pos, F.lit(END_OF_INPUT))  # a sum could overflow
                 )
                 out = out.select(
                     *carry(),

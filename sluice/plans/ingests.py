@@ -62,7 +62,9 @@ def ddl_schema(spark: SparkSession, ddl: str) -> T.StructType:
 
 
 def _topic_stream(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    stream = stream_message_files(spark, folder, file_glob=inputs.MESSAGES_FILE)
+    # a pattern, so that one file and a folder of part files are both read as a stream
+    path = f"{folder.rstrip('/')}/{inputs.MESSAGES_FILE[:-1]}[{inputs.MESSAGES_FILE[-1]}]"
+    stream = stream_message_files(spark, path)
     return stream.where(F.col("topic") == topic)
 
 

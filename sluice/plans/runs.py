@@ -20,7 +20,7 @@ from sluice.operators.transforms import lowercase_column
 from sluice.plans import inputs
 from sluice.plans.decoding import TAG_SPEC, TAGS
 from sluice.streaming.ingest import TableIngest
-from sluice.streaming.runs import fresh_incarnation, new_run_id, run_checkpoint, run_table, unused_table_name
+from sluice.streaming.runs import fresh_incarnation, fresh_table_name, new_run_id, run_checkpoint, run_table
 
 # Runs the jobs below replay, as recorded in stream_runs.
 APPEND_RUN = "sy1762041600000"      # ran to the end of the traffic
@@ -67,14 +67,14 @@ def replay_run(
 ) -> TableIngest:
     """Write every committed batch of ``run_id`` to a table of the run, wave by wave.
 
-    The table is the run's own (``<db>.<run_id>``) unless an earlier launch
-    already wrote that one; then a new table beside it is used.
+    The table is a new one each time, named after the run (``<db>.<run_id>_<suffix>``), so
+    replays can be repeated while tables of earlier ones remain.
     """
     info = inputs.run_info(spark, folder, run_id)
     topic = info["topic"]
     spec = TAG_SPEC if topic == TAGS else inputs.spec_of(spark, folder, topic)
     fmt = fmt or info["sink_format"]
-    table = table or unused_table_name(spark, run_table(run_id, info["db_name"]))
+    table = table or fresh_table_name(run_table(run_id, info["db_name"]))
     ingest = TableIngest(
         spark, spec, table, run_checkpoint(spark, table, fresh_incarnation()), topic=topic,
         stages=list(stages), fmt=fmt, on_bad="drop", sink_mode=sink_mode, run_id=run_id,

@@ -71,12 +71,10 @@ def fresh_incarnation() -> str:
     return f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
 
 
-def unused_table_name(spark: SparkSession, table: str) -> str:
-    """``table`` if no such table exists yet, else the name with a fresh suffix.
+def fresh_table_name(table: str) -> str:
+    """``table`` with a suffix that no earlier launch used.
 
-    A replay or relaunch never drops a table an earlier launch wrote; it
-    writes beside it.
+    A replay never writes to a table of an earlier launch. The catalog alone cannot tell which
+    names are free: the folders of tables outlive a catalog that is kept in memory.
     """
-    if not spark.catalog.tableExists(table):
-        return table
     return f"{table}_{fresh_incarnation().replace('-', '_')}"
