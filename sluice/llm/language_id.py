@@ -100,7 +100,8 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
                 packed = [row.astype(np.float16).tobytes() for row in found]
                 yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), batch["lang"].slice(first, len(found))], ["profile", "lang"])
 
-    rows = sample.mapInArrow(run, "profile binary, lang string").collect()
+    # rows arrive in any order, on which the descent depends; equal samples give equal models
+    rows = sorted(sample.mapInArrow(run, "profile binary, lang string").collect(), key=lambda r: (r.lang, bytes(r.profile)))
     languages = sorted({r.lang for r in rows})
     x = np.array([np.frombuffer(r.profile, np.float16) for r in rows], np.float32).reshape(-1, WIDTH)
     lang = np.array([r.lang for r in rows])

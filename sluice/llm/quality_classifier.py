@@ -88,6 +88,9 @@ def fit(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Model:
         none = np.zeros(WIDTH, np.float32)
         return Model(none, none, 0.0, 0.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))))
     grams = [np.asarray(g, np.int64) for g in found.grams]
+    # rows arrive in any order, on which the descent depends; equal samples give equal models
+    order = sorted(range(len(grams)), key=lambda i: (grams[i].tobytes(), good[i]))
+    grams, good = [grams[i] for i in order], good[order]
     ratio = np.zeros(WIDTH)
     for sign, side in ((1, good), (-1, ~good)):
         counts = 1.0 + sum(np.bincount(grams[i], minlength=WIDTH) for i in np.flatnonzero(side))

@@ -248,6 +248,8 @@ def fit(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Model:
     if not len(found) or found.toxic.nunique() < 2:
         share = rows.agg(F.avg("toxic")).first()[0] or 0.0
         return Model((), np.zeros(1), 0.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))))
+    # rows arrive in any order, on which the descent depends; equal samples give equal models
+    found = found.assign(matches=found.matches.map(tuple)).sort_values(["matches", "toxic"])
     length = np.array([len(w) for w in landmarks])
     padded = np.zeros((len(landmarks), length.max()), np.uint8)
     for k, w in enumerate(landmarks):
