@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.ranges import join_ranges
-from sluice.operators.sizing import broadcast_if_small
 
 RANGE_COLS = ["run_id", "batch_id", "topic", "partition", "start_offset", "end_offset"]
 
@@ -53,8 +52,7 @@ def resume_points(messages: DataFrame, commits: DataFrame, runs: DataFrame) -> D
         F.max("end_offset").alias("committed_end")
     )
     return (
-        broadcast_if_small(stopped)
-        .join(partition_bounds(messages), "topic")
+        stopped.join(partition_bounds(messages), "topic")
         .join(ends, ["run_id", "topic", "partition"], "left")
         .withColumn("resume_offset", F.coalesce("committed_end", "min_offset"))
     )
@@ -76,7 +74,7 @@ def kafka_starting_offsets(points: DataFrame, run_id: str) -> str:
 def uncommitted_messages(messages: DataFrame, points: DataFrame) -> DataFrame:
     """Distinct coordinates each stopped run still has to process after a restart."""
     coords = messages.select("topic", "partition", "offset").distinct()
-    p = broadcast_if_small(points.select("run_id", "topic", "partition", "resume_offset"))
+    p = points.select("run_id", "topic", "partition", "resume_offset")
     return coords.join(p, ["topic", "partition"]).where(
         F.col("offset") >= F.col("resume_offset")
     ).select("run_id", "topic", "partition", "offset")
@@ -85,9 +83,7 @@ def uncommitted_messages(messages: DataFrame, points: DataFrame) -> DataFrame:
 def consumer_lag(messages: DataFrame, points: DataFrame) -> DataFrame:
     """Per stopped run and partition: committed end, staged end and offsets not yet committed."""
     coords = messages.select("topic", "partition", "offset").distinct()
-    p = broadcast_if_small(
-        points.select("run_id", "topic", "partition", "committed_end", "max_offset")
-    )
+    p = points.select("run_id", "topic", "partition", "committed_end", "max_offset")
     behind = (
         coords.join(p, ["topic", "partition"])
         .where(F.col("committed_end").isNull() | (F.col("offset") >= F.col("committed_end")))
@@ -162,9 +158,7 @@ def rate_limited_batches(rows: DataFrame, max_offsets: int) -> DataFrame:
     of each partition, ``s`` being the partition's smallest offset; missing
     offsets count toward the limit.
     """
-    starts = broadcast_if_small(
-        rows.groupBy("topic", "partition").agg(F.min("offset").alias("__start"))
-    )
+    starts = rows.groupBy("topic", "partition").agg(F.min("offset").alias("__start"))
     return rows.join(starts, ["topic", "partition"]).withColumn(
         "batch_id", F.floor((F.col("offset") - F.col("__start")) / max_offsets).cast("long")
     ).drop("__start")

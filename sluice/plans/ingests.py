@@ -16,6 +16,8 @@ With a Kafka deployment the file stream is swapped for
 from __future__ import annotations
 
 import logging
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ from sluice.streaming.runs import fresh_incarnation, new_run_id, run_checkpoint,
 log = logging.getLogger("sluice.jobs")
 
 TRIGGER_SECONDS = 10
+SOURCE_FILE = "__file"
 
 
 class SchemaMismatch(RuntimeError):
@@ -50,22 +53,29 @@ def check_file_schemas(spark: SparkSession, files: list[str], expected: T.Struct
 
 
 class FileCheckedIngest(TableIngest):
-    """A ``TableIngest`` that first checks the schema of each micro-batch's files."""
+    """A ``TableIngest`` that first checks the schema of each micro-batch's files.
+
+    The stream carries messages of every topic with the name of their file; they are decoded
+    once their files have passed.
+    """
+
+    def decode(self, messages: DataFrame) -> DataFrame:
+        return messages.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
     def foreach_batch(self, batch_df: DataFrame, batch_id: int) -> None:
-        check_file_schemas(self.spark, batch_df.inputFiles())
-        super().foreach_batch(batch_df, batch_id)
+        files = batch_df.select(SOURCE_FILE).distinct().collect()
+        check_file_schemas(self.spark, sorted(unquote(r[0]) for r in files))
+        super().foreach_batch(super().decode(batch_df), batch_id)
 
 
 def ddl_schema(spark: SparkSession, ddl: str) -> T.StructType:
     return spark.createDataFrame([], ddl).schema
 
 
-def _topic_stream(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
     # a pattern, so that one file and a folder of part files are both read as a stream
     path = f"{folder.rstrip('/')}/{inputs.MESSAGES_FILE[:-1]}[{inputs.MESSAGES_FILE[-1]}]"
-    stream = stream_message_files(spark, path)
-    return stream.where(F.col("topic") == topic)
+    return stream_message_files(spark, path)
 
 
 def launch(
@@ -100,7 +110,7 @@ def launch(
         on_bad=on_bad, run_id=run_id,
     )
     ingest.create_tables(replace=replace)
-    stream = _topic_stream(spark, folder, topic)
+    stream = _message_stream(spark, folder)
     if bounded:
         ingest.run_to_end(ingest.start(stream, available_now=True))
     elif drain:
@@ -123,7 +133,7 @@ def topic_message_read(spark: SparkSession, folder: str) -> DataFrame:
     """
     run_id = new_run_id()
     table = f"{run_table(run_id)}_messages"
-    stream = _topic_stream(spark, folder, TAGS).select(
+    stream = _message_stream(spark, folder).where(F.col("topic") == TAGS).select(
         key_text("key").alias("msg_key"), "value", "partition", "offset"
     )
     create_table(spark, table, stream.schema)
@@ -203,7 +213,7 @@ def ingest_fail_on_bad_message(spark: SparkSession, folder: str) -> DataFrame:
         stages=[lowercase_column], on_bad="fail", run_id=run_id,
     )
     ingest.create_tables()
-    query = ingest.start(_topic_stream(spark, folder, TAGS), available_now=True)
+    query = ingest.start(_message_stream(spark, folder), available_now=True)
     failed, message = False, None
     try:
         ingest.run_to_end(query)
@@ -256,9 +266,7 @@ def create_or_replace_table(spark: SparkSession, folder: str) -> DataFrame:
     launch(spark, folder, TAGS, TAG_SPEC, run_id=run_id, table=table)
 
     def first_two(df: DataFrame) -> DataFrame:
-        cols = df.columns
-        keep = cols[:2] + (["batch_id"] if "batch_id" in cols else [])
-        return df.select(*keep)
+        return df.select(*df.columns[:2])
 
     launch(spark, folder, CATALOG, CATALOG_SPEC, stages=[first_two], run_id=run_id, table=table, replace=True)
     return _read(spark, table)
@@ -300,8 +308,8 @@ def spec_driven_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
     msgs = inputs.messages(spark, folder)
     coords = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())])
     parts = []
-    for topic, fields in accepted.items():
-        typed_table = f"{run_table(run_id)}_{topic.replace('-', '_')}"
+    for number, (topic, fields) in enumerate(accepted.items()):
+        typed_table = f"{run_table(run_id)}_{number}_{re.sub(r'[^A-Za-z0-9_]', '_', topic)}"
         create_table(spark, typed_table, T.StructType(coords.fields + spec_schema(fields).fields))
         dec = decode_messages(msgs, fields, topic).where(F.col("decode_error").isNull())
         dec.select("partition", "offset", *[quote(f.name) for f in fields]).write.insertInto(typed_table)

@@ -104,9 +104,6 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
 
 # Offsets per partition directory of a merge table keyed by offset.
 OFFSET_BLOCK = 1 << 24
-# Most partition directories a merge names explicitly; beyond it the whole
-# table's keys are read.
-MAX_PRUNED_PARTITIONS = 10_000
 
 
 def with_offset_block(df: DataFrame, offset_col: str = "offset", block: int = OFFSET_BLOCK) -> DataFrame:
@@ -124,24 +121,14 @@ def merge_new_keys(
     for the key; the choice is made with a map-side combine.
 
     ``prune_cols`` are partition columns of ``table`` that ``incoming`` also
-    carries.  The distinct values ``incoming`` touches (a small set per
-    micro-batch) are read on the driver and become a partition filter, so a
-    merge reads only the touched partitions of the table, not all its keys.
+    carries.  Only table rows in the partitions that ``incoming`` touches are
+    compared; a semi join picks them, which lets Spark prune the others.
     """
-    spark = incoming.sparkSession
-    existing = spark.read.table(table)
+    existing = incoming.sparkSession.read.table(table)
     one_per_key = incoming.dropDuplicates(keys)
     if prune_cols:
-        touched = incoming.select(*prune_cols).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()
-        if len(touched) <= MAX_PRUNED_PARTITIONS:
-            if not touched:
-                return one_per_key.limit(0)
-            types = {f.name: f.dataType for f in existing.schema.fields}
-
-            def literal(row) -> F.Column:
-                return F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(prune_cols, row)])
-
-            existing = existing.where(F.struct(*prune_cols).isin([literal(r) for r in touched]))
+        touched = incoming.select(*prune_cols).distinct()
+        existing = existing.join(touched, prune_cols, "left_semi")
     cols = incoming.columns
     return one_per_key.join(existing.select(*keys), keys, "left_anti").select(*cols)
 

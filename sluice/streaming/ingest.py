@@ -88,10 +88,10 @@ def decode_messages(
     return decode_avro(src, fields, value_col=PAYLOAD, keep=keep + [PAYLOAD])
 
 
-def log_preview(batch_id: int, rows: list[Row]) -> None:
-    log.info("batch %s preview (%d rows)", batch_id, len(rows))
+def print_preview(batch_id: int, rows: list[Row]) -> None:
+    print(f"batch {batch_id} preview ({len(rows)} rows)")
     for r in rows:
-        log.info("  %s", tuple(r))
+        print(f"  {tuple(r)}")
 
 
 @dataclass
@@ -109,7 +109,7 @@ class TableIngest:
     quarantine_table: str | None = None
     sink_mode: str = "idempotent"
     preview_rows: int = 10
-    preview: Callable[[int, list[Row]], None] | None = log_preview
+    preview: Callable[[int, list[Row]], None] | None = print_preview
     run_id: str | None = None
     _logged: set[int] | None = field(default=None, init=False, repr=False)
     metrics: list[dict] = field(default_factory=list, init=False, repr=False)
@@ -272,7 +272,7 @@ class TableIngest:
             else:
                 current = decoded.where(F.col("batch_id").isin(todo))
                 current_ranges = ranges.where(F.col("batch_id").isin(todo))
-            self._write(current, single_batch=len(todo) == 1)
+            self._write(current, todo[0] if len(todo) == 1 else None)
             metrics = [
                 {
                     "run_id": self.run_id,
@@ -284,7 +284,8 @@ class TableIngest:
                 for b in todo
             ]
             for m in metrics:
-                log.info(
+                log.log(
+                    logging.WARNING if m["n_bad"] else logging.INFO,
                     "batch %s of %s: %s read, %s written, %s bad",
                     m["batch_id"], self.table, m["n_read"], m["n_written"], m["n_bad"],
                 )
@@ -295,11 +296,11 @@ class TableIngest:
             ranges.unpersist()
             decoded.unpersist()
 
-    def _write(self, decoded: DataFrame, single_batch: bool = False) -> None:
+    def _write(self, decoded: DataFrame, batch_id: int | None = None) -> None:
         good = decoded.where(F.col("decode_error").isNull())
         if self.preview and self.preview_rows:
-            self._preview(good, single_batch)
-        out = self._good_rows_with_batch(good)
+            self._preview(good, batch_id)
+        out = self._good_rows_with_batch(good, batch_id)
         if self.on_bad == "flag":
             row_fields = [f for f in out.schema.fields if f.name != "batch_id"]
             flagged_good = out.select(
@@ -322,8 +323,14 @@ class TableIngest:
             )
             append_rows(bad, self.quarantine_table)
 
-    def _good_rows_with_batch(self, good: DataFrame) -> DataFrame:
-        """Stage output with ``batch_id`` last; stages must pass that column through."""
+    def _good_rows_with_batch(self, good: DataFrame, batch_id: int | None) -> DataFrame:
+        """Stage output with ``batch_id`` last.
+
+        Stages see the fields alone when all rows are of the batch ``batch_id``; with None, rows
+        of several batches, they must pass the column ``batch_id`` through.
+        """
+        if batch_id is not None:
+            return self._good_rows(good).withColumn("batch_id", F.lit(batch_id).cast("long"))
         out = good.select(*[f.name for f in self.fields], "batch_id")
         for stage in self.stages:
             out = stage(out)
@@ -332,10 +339,10 @@ class TableIngest:
         cols = [c for c in out.columns if c != "batch_id"]
         return out.select(*cols, "batch_id")
 
-    def _preview(self, good: DataFrame, single_batch: bool) -> None:
+    def _preview(self, good: DataFrame, batch_id: int | None) -> None:
         """Show up to ``preview_rows`` rows of every batch; which rows is unspecified."""
-        rows = self._good_rows_with_batch(good)
-        if single_batch:
+        rows = self._good_rows_with_batch(good, batch_id)
+        if batch_id is not None:
             picked = rows.limit(self.preview_rows).collect()
         else:
             pick = rows.withColumn("__pick", F.monotonically_increasing_id())

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from sluice.functions.avro import decode_avro
 from sluice.operators import commits as cm
 from sluice.operators import keys, offsets
-from sluice.operators.sizing import broadcast_if_small
 from sluice.sinks.tables import HiveSupportRequired, create_table, has_hive
 from sluice.sources.messages import MESSAGE_SCHEMA
 
@@ -87,13 +86,6 @@ def test_resume_points_to_kafka_offsets(spark):
     assert left == {(0, 17), (0, 18), (0, 19)} | {(1, o) for o in range(5, 9)}
 
 
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(5)
-    big = spark.range(50)
-    assert "broadcast" in broadcast_if_small(small, 10)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in broadcast_if_small(big, 10)._jdf.queryExecution().logical().toString().lower()
-
-
 def test_rcfile_needs_hive(spark):
     if has_hive(spark):
         pytest.skip("session has Hive support")

@@ -7,7 +7,7 @@ import avro_reference as ref
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.operators.transforms import lowercase_column
+from sluice.operators.transforms import lowercase_column, project_positional
 from sluice.sources.messages import MESSAGE_SCHEMA, stream_message_files
 from sluice.streaming.ingest import BadMessageError, TableIngest
 from sluice.streaming.runs import new_run_id, run_checkpoint, run_table
@@ -41,7 +41,7 @@ def _ingest(spark, folder, table=None, checkpoint=None, on_bad="drop", cls=Table
     if create:
         ingest.create_tables(if_not_exists=True)
     stream = stream_message_files(spark, folder, file_glob="*.parquet", max_files_per_trigger=1)
-    ingest.run_to_end(ingest.start(stream.where(F.col("topic") == "user-tags"), available_now=True))
+    ingest.run_to_end(ingest.start(stream, available_now=True))
     return ingest
 
 
@@ -123,18 +123,39 @@ def test_preview_shows_at_most_ten_rows_per_batch(spark):
     assert all(r.name.startswith("n") for r in shown[0])
 
 
-def test_file_with_other_columns_fails_the_run(spark):
-    folder = tempfile.mkdtemp(prefix="msgs-")
+# Spark itself stops at a column of another type, before the names are compared
+@pytest.mark.parametrize(("change", "error"), [
+    (lambda df: df.withColumn("partition", F.col("partition").cast("long")), "PARQUET_COLUMN_DATA_TYPE_MISMATCH"),
+    (lambda df: df.withColumnRenamed("value", "payload").drop("headers"), SchemaMismatch.__name__),
+    (lambda df: df.drop("topic"), SchemaMismatch.__name__),
+], ids=["retyped", "renamed", "missing"])
+def test_file_with_other_columns_fails_the_run(spark, change, error):
+    folder = tempfile.mkdtemp(prefix="msgs ")
     _stage(spark, folder, _messages(spark, [("A", "B")]), "f1")
-    odd = _messages(spark, [("C", "D")], start=200).withColumn("partition", F.col("partition").cast("long"))
-    odd.coalesce(1).write.parquet(os.path.join(folder, "staging", "f2"))
-    part = [f for f in os.listdir(os.path.join(folder, "staging", "f2")) if f.endswith(".parquet")][0]
-    os.rename(os.path.join(folder, "staging", "f2", part), os.path.join(folder, "f2.parquet"))
-    run_id = new_run_id()
-    table = run_table(run_id)
+    _stage(spark, folder, change(_messages(spark, [("C", "D")], start=200)), "f2")
+    table = run_table(new_run_id())
     with pytest.raises(Exception) as err:
         _ingest(spark, folder, table=table, cls=FileCheckedIngest)
-    text = str(err.value)
-    assert SchemaMismatch.__name__ in text or "differ from the declared" in text or "partition" in text
+    assert error in str(err.value)
     spark.catalog.refreshTable(table)
     assert ("c", "D") not in {(r.name, r.type) for r in spark.read.table(table).collect()}
+
+
+def test_default_run_prints_rows_and_warns_of_bad_messages(spark, capsys, caplog):
+    folder = tempfile.mkdtemp(prefix="msgs-")
+    # b"\x08a" is made up: it announces four bytes and holds one
+    _stage(spark, folder, _messages(spark, [("Alice", "A"), b"\x08a"]), "f1")
+    ingest = _ingest(spark, folder)
+    assert "('alice', 'A')" in capsys.readouterr().out
+    assert any(r.levelname == "WARNING" and "1 bad" in r.getMessage() for r in caplog.records)
+    assert _table(spark, ingest) == [("alice", "A")]
+
+
+def test_stage_may_choose_columns(spark):
+    folder = tempfile.mkdtemp(prefix="msgs-")
+    _stage(spark, folder, _messages(spark, [("Alice", "A")]), "f1")
+    table = run_table(new_run_id())
+    ingest = TableIngest(spark, SPEC, table, run_checkpoint(spark, table), stages=[lambda df: project_positional(df, [0], ["name"])])
+    ingest.create_tables()
+    ingest.run_to_end(ingest.start(stream_message_files(spark, folder), available_now=True))
+    assert [tuple(r) for r in spark.read.table(table).collect()] == [("Alice",)]
