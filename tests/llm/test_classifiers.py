@@ -92,3 +92,11 @@ def test_one_class_and_empty_tables(spark, module, label):
     docs = spark.createDataFrame([(1, "some text", 0), (2, "more", 0)], f"doc_id long, text string, {label} int")
     assert [r.score < 0.01 for r in module.score(docs, module.fit(docs)).collect()] == [True, True]
     assert module.score(docs.limit(0), module.fit(docs.limit(0))).collect() == []
+
+
+def test_row_order_does_not_change_a_model(spark):
+    chance = random.Random(9)
+    rows = [(i, prose(chance, ("de", "fr")[i % 2], 30), i % 2) for i in range(200)]
+    names = "doc_id long, text string, quality int"
+    one, other = (quality_classifier.fit(spark.createDataFrame(r, names).coalesce(1)) for r in (rows, rows[::-1]))
+    assert all(np.array_equal(a, b) for a, b in zip(one, other, strict=True))
