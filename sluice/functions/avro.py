@@ -121,8 +121,8 @@ def spec_schema(fields: list[Field]) -> T.StructType:
 # bytes are then taken out of it with shifts, which keeps every field to one
 # string operation and a little integer arithmetic.
 
-def _word(hexed: Column, pos: Column) -> Column:
-    digits = F.rpad(F.substring(hexed, pos * 2 + 1, 16), 16, "0")
+def _word(value: Column, pos: Column) -> Column:
+    digits = F.rpad(F.hex(F.substring(value, pos + 1, 8)), 16, "0")
     return F.conv(digits, 16, -10).cast("long")
 
 
@@ -210,7 +210,7 @@ def _zigzag_long(raw: Column) -> Column:
 # ---------------------------------------------------------------------------
 # The decoder.
 
-_H, _N, _P, _E, _L = "__avro_hex", "__avro_size", "__avro_pos", "__avro_err", "__avro_len"
+_N, _P, _E, _L = "__avro_size", "__avro_pos", "__avro_err", "__avro_len"
 _W0, _W1, _RAW = "__avro_w0", "__avro_w1", "__avro_raw"
 
 
@@ -245,12 +245,11 @@ def decode_avro(
     if clash:
         raise ValueError(f"decoded field names {sorted(clash)} clash with kept columns; drop or rename them")
     value = F.col(value_col)
-    hexed, size, pos, err, vlen = F.col(_H), F.col(_N), F.col(_P), F.col(_E), F.col(_L)
+    size, pos, err, vlen = F.col(_N), F.col(_P), F.col(_E), F.col(_L)
 
     out = df.select(
         *[F.col(c) for c in keep],
         value.alias("__avro_value"),
-        F.hex(value).alias(_H),
         F.octet_length(value).alias(_N),
         F.lit(start).alias(_P),
         F.when(value.isNull(), F.lit(NULL_PAYLOAD)).alias(_E),
@@ -260,7 +259,7 @@ def decode_avro(
     raws: list[str] = []
 
     def carry() -> list[Column]:
-        return [F.col(c) for c in keep + ["__avro_value", _H, _N] + decoded + raws]
+        return [F.col(c) for c in keep + ["__avro_value", _N] + decoded + raws]
 
     ok = err.isNull()
     w0, w1, raw_col = F.col(_W0), F.col(_W1), F.col(_RAW)
@@ -270,9 +269,9 @@ def decode_avro(
         # Read the word(s) at the current position.
         if split_stages and i > 0:
             out = out.select(*carry(), stage_boundary(pos).alias(_P), err)
-        words_sel = [F.when(ok, _word(hexed, pos)).alias(_W0)]
+        words_sel = [F.when(ok, _word(value, pos)).alias(_W0)]
         if long_words:
-            words_sel.append(F.when(ok, _word(hexed, pos + 8)).alias(_W1))
+            words_sel.append(F.when(ok, _word(value, pos + 8)).alias(_W1))
         out = out.select(*carry(), pos, err, *words_sel)
         words = [w0, w1] if long_words else [w0]
         avail = size - pos
