@@ -151,14 +151,14 @@ def batch_counts(counts: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
-def rate_limited_batches(rows: DataFrame, max_offsets: int) -> DataFrame:
+def rate_limited_batches(rows: DataFrame, bounds: DataFrame, max_offsets: int) -> DataFrame:
     """Batch number of each row when every partition advances ``max_offsets`` per batch.
 
     Batch ``k`` covers offsets ``[s + k * max_offsets, s + (k + 1) * max_offsets)``
-    of each partition, ``s`` being the partition's smallest offset; missing
-    offsets count toward the limit.
+    of each partition, ``s`` being the partition's smallest offset in ``bounds``
+    (see ``partition_bounds``); missing offsets count toward the limit.
     """
-    starts = rows.groupBy("topic", "partition").agg(F.min("offset").alias("__start"))
+    starts = bounds.select("topic", "partition", F.col("min_offset").alias("__start"))
     return rows.join(starts, ["topic", "partition"]).withColumn(
         "batch_id", F.floor((F.col("offset") - F.col("__start")) / max_offsets).cast("long")
     ).drop("__start")

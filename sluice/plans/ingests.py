@@ -37,6 +37,8 @@ log = logging.getLogger("sluice.jobs")
 
 TRIGGER_SECONDS = 10
 SOURCE_FILE = "__file"
+# Files of about this size form a micro-batch, so that a backlog is not cached as a whole.
+BATCH_BYTES = 16 << 30
 
 
 class SchemaMismatch(RuntimeError):
@@ -75,12 +77,12 @@ def ddl_schema(spark: SparkSession, ddl: str) -> T.StructType:
 def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
     # a pattern, so that one file and a folder of part files are both read as a stream
     path = f"{folder.rstrip('/')}/{inputs.MESSAGES_FILE[:-1]}[{inputs.MESSAGES_FILE[-1]}]"
-    return stream_message_files(spark, path)
+    return stream_message_files(spark, path, max_bytes_per_trigger=BATCH_BYTES)
 
 
 def launch(
     spark: SparkSession,
-    folder: str,
+    source: str | DataFrame,
     topic: str,
     spec: str,
     stages=(),
@@ -96,10 +98,11 @@ def launch(
 ) -> TableIngest:
     """Run one ingest of ``topic`` into a run table and return its writer.
 
+    ``source`` is a data folder or a stream of messages.
     A bounded run processes what is present with the ``availableNow``
     trigger and stops.  Otherwise the stream takes one micro-batch per
     ``trigger_seconds``: with ``drain`` it is stopped once everything present
-    is processed, else it keeps running (``ingest.query``) until stopped.
+    is processed, else it keeps running until ``ingest.stop()``.
     """
     run_id = run_id or new_run_id()
     table = table or run_table(run_id)
@@ -110,7 +113,7 @@ def launch(
         on_bad=on_bad, run_id=run_id,
     )
     ingest.create_tables(replace=replace)
-    stream = _message_stream(spark, folder)
+    stream = _message_stream(spark, source) if isinstance(source, str) else source
     if bounded:
         ingest.run_to_end(ingest.start(stream, available_now=True))
     elif drain:

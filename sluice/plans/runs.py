@@ -5,7 +5,7 @@ A replay writes a run's committed micro-batches through the same
 wave 1 holds every batch once, wave 2 the batches committed twice (a
 replayed batch), and so on.  Each wave is one Spark job, so a run of
 thousands of 10-second batches replays in a few jobs while the sink still
-sees every replay in order.
+sees every replay in order.  A job takes a bounded number of batches.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ APPEND_RUN = "sy1762041600000"      # ran to the end of the traffic
 STOPPED_RUN = "sy1762048800000"     # stopped at 04:30, last batch never committed
 REPLAYED_RUN = "sy1762056000000"    # last batch committed twice
 
+# Batch ids that one job of a replay covers.
+BATCHES_PER_WRITE = 1000
+
 
 def listed_batches(commits: DataFrame, run_id: str, whole_batches: bool) -> DataFrame:
     """Ranges of a run with the wave (1, 2, ...) in which each is written.
@@ -85,10 +88,11 @@ def replay_run(
         inputs.commits(spark, folder), run_id, whole_batches=sink_mode != "append"
     ).persist()
     try:
-        waves = [r["listing"] for r in listings.select("listing").distinct().orderBy("listing").collect()]
+        group = F.floor(F.col("batch_id") / BATCHES_PER_WRITE)
+        writes = listings.select("listing", group.alias("group")).distinct().orderBy("listing", "group").collect()
         msgs = inputs.topic(spark, folder, topic)
-        for wave in waves:
-            ranges = listings.where(F.col("listing") == wave)
+        for write in writes:
+            ranges = listings.where((F.col("listing") == write["listing"]) & (group == write["group"]))
             ingest.write_batches(batch_messages(msgs, ranges), keep="table")
     finally:
         listings.unpersist()
@@ -110,13 +114,7 @@ def micro_batch_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows the per-batch preview showed for each batch of a run (at most ten)."""
     ingest = replay_run(spark, folder, APPEND_RUN, fmt="parquet")
-    shown = spark.createDataFrame(
-        [(int(b), len(v)) for b, v in ingest.previews.items()], "batch_id bigint, n_rows bigint"
-    )
-    written = spark.read.parquet(ingest.sink_log_path).select("batch_id")
-    return written.join(shown, "batch_id", "left").select(
-        "batch_id", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows")
-    )
+    return spark.read.parquet(ingest.sink_log_path).select("batch_id", F.col("n_previewed").alias("n_rows"))
 
 
 def replayed_batch_idempotent_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,6 +228,26 @@ def run_table_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def backfill(ingest: TableIngest, messages: DataFrame, max_offsets: int) -> None:
+    """Write ``messages`` batch by batch, each of ``max_offsets`` offsets per partition, to the end.
+
+    Each batch reads its own offset range and is logged before the next one starts, so a
+    backfill that was stopped continues after its last batch.
+    """
+    bounds = cm.partition_bounds(messages)
+    parts = bounds.collect()  # one row per Kafka partition
+    if not parts:
+        return
+    starts = ingest.spark.createDataFrame(parts, bounds.schema)
+    first, last = min(p["min_offset"] for p in parts), max(p["min_offset"] for p in parts)
+    n_batches = max((p["max_offset"] - p["min_offset"]) // max_offsets for p in parts) + 1
+    for batch in range(ingest.next_batch_id(), n_batches):
+        near = messages.where(
+            (F.col("offset") >= first + batch * max_offsets) & (F.col("offset") < last + (batch + 1) * max_offsets)
+        )
+        ingest.write_batches(cm.rate_limited_batches(near, starts, max_offsets).where(F.col("batch_id") == batch))
+
+
 def rate_limited_backfill(spark: SparkSession, folder: str, max_offsets: int = 1000) -> DataFrame:
     """Replay user-tags in batches of at most ``max_offsets`` offsets per partition.
 
@@ -245,8 +263,7 @@ def rate_limited_backfill(spark: SparkSession, folder: str, max_offsets: int = 1
         stages=[lowercase_column], on_bad="drop", run_id=run_id,
     )
     ingest.create_tables()
-    batched = cm.rate_limited_batches(inputs.topic(spark, folder, TAGS), max_offsets)
-    ingest.write_batches(batched, keep="table")
+    backfill(ingest, inputs.topic(spark, folder, TAGS), max_offsets)
     return spark.read.parquet(ingest.sink_log_path).select(
         "batch_id", F.col("n_read").alias("n_messages"), "n_written"
     )

@@ -62,12 +62,15 @@ def stream_message_files(
     directory: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Staged message files in ``directory`` as a stream, with the schema declared.
 
     The file source keeps the names of the files it has read in the query's
     checkpoint, so each file is read once and new files are picked up on the
     next trigger.  ``file_glob`` selects the files within the directory.
+    A micro-batch takes at most ``max_files_per_trigger`` files, or files of about
+    ``max_bytes_per_trigger`` bytes; only one of the two can be given.
     """
     reader = (
         spark.readStream.schema(MESSAGE_SCHEMA)
@@ -76,6 +79,8 @@ def stream_message_files(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(directory)
 
 

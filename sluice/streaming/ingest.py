@@ -34,11 +34,13 @@ partition) are small Parquet datasets under the run's checkpoint folder.
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +66,9 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 _COORD_COLS = ["topic", "partition", "offset"]
+# Batches whose metrics and previews a writer keeps in memory; the sink log has them all.
+RECENT_BATCHES = 1000
+
 # Column carrying the raw payload next to the decoded fields, which may
 # themselves include a field called "value".
 PAYLOAD = "__payload"
@@ -73,6 +78,14 @@ class BadMessageError(RuntimeError):
     """An unreadable message under the ``fail`` policy."""
 
 
+class UnloggedRowsError(RuntimeError):
+    """A table holding rows that neither its sink log nor the batch to be written explains."""
+
+
+class RunStopped(RuntimeError):
+    """A batch that arrived after its run was asked to stop; a restart writes it."""
+
+
 def decode_messages(
     messages: DataFrame, fields: Sequence[Field] | str, topic: str | None = None
 ) -> DataFrame:
@@ -115,6 +128,9 @@ class TableIngest:
     metrics: list[dict] = field(default_factory=list, init=False, repr=False)
     previews: dict[int, list[Row]] = field(default_factory=dict, init=False, repr=False)
     query: StreamingQuery | None = field(default=None, init=False, repr=False)
+    _may_hold_unlogged: bool = field(default=True, init=False, repr=False)
+    _writing: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
+    _stopped: bool = field(default=False, init=False, repr=False)
 
     def __post_init__(self) -> None:
         if isinstance(self.fields, str):
@@ -156,6 +172,10 @@ class TableIngest:
     def commit_log_path(self) -> str:
         return f"{self.checkpoint.rstrip('/')}/commits"
 
+    @property
+    def _start_path(self) -> str:
+        return f"{self.checkpoint.rstrip('/')}/rows_at_start"
+
     # -- lifecycle ----------------------------------------------------------
 
     def create_tables(self, replace: bool = False, if_not_exists: bool = False) -> None:
@@ -170,16 +190,30 @@ class TableIngest:
                 self.spark, self.quarantine_table, QUARANTINE_SCHEMA, "parquet" if self.fmt == "rcfile" else self.fmt,
                 replace=replace, if_not_exists=if_not_exists,
             )
+        self._may_hold_unlogged = if_not_exists
+        if self.sink_mode == "idempotent" and self._log(self._start_path) is None:
+            counts = [self._table_rows(t) if if_not_exists else 0 for t in (self.table, self.quarantine_table) if t]
+            start = self.spark.createDataFrame([(counts[0], counts[-1])], "n_table_rows bigint, n_bad bigint")
+            start.coalesce(1).write.parquet(self._start_path)
         self._load_sink_log()
 
-    def _load_sink_log(self) -> None:
-        """Read the batch ids already written, from the sink log under the checkpoint."""
+    def _table_rows(self, table: str) -> int:
+        self.spark.catalog.refreshTable(table)
+        return self.spark.read.table(table).count()
+
+    def _log(self, path: str) -> DataFrame | None:
+        """A dataset under the checkpoint, or None before its first write."""
         try:
-            rows = self.spark.read.parquet(self.sink_log_path).select("batch_id").distinct().collect()
-        except Exception as exc:  # no log yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            return self.spark.read.parquet(path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
                 raise
-            rows = []
+            return None
+
+    def _load_sink_log(self) -> None:
+        """Read the batch ids already written, from the sink log under the checkpoint."""
+        written = self._log(self.sink_log_path)
+        rows = written.select("batch_id").distinct().collect() if written is not None else []
         self._logged = {int(r["batch_id"]) for r in rows}
 
     def next_batch_id(self) -> int:
@@ -221,6 +255,8 @@ class TableIngest:
             raise ValueError("keep must be 'cache' or 'table'")
         if self._logged is None:
             self._load_sink_log()
+        unlogged = self._unlogged_rows()  # before anything is cached: a refresh compares cached plans
+        path = None
         if keep == "table":
             path = f"{self.checkpoint.rstrip('/')}/decoded/{uuid.uuid4().hex}"
             decoded.write.parquet(path)
@@ -272,7 +308,7 @@ class TableIngest:
             else:
                 current = decoded.where(F.col("batch_id").isin(todo))
                 current_ranges = ranges.where(F.col("batch_id").isin(todo))
-            self._write(current, todo[0] if len(todo) == 1 else None)
+            n_rows, shown = self._write(current, todo[0] if len(todo) == 1 else None, unlogged)
             metrics = [
                 {
                     "run_id": self.run_id,
@@ -280,6 +316,7 @@ class TableIngest:
                     "n_read": per_batch[b]["n_read"],
                     "n_written": per_batch[b]["n_good"] if self.on_bad != "flag" else per_batch[b]["n_read"],
                     "n_bad": per_batch[b]["n_bad"],
+                    "n_previewed": shown.get(b, 0),
                 }
                 for b in todo
             ]
@@ -289,17 +326,54 @@ class TableIngest:
                     "batch %s of %s: %s read, %s written, %s bad",
                     m["batch_id"], self.table, m["n_read"], m["n_written"], m["n_bad"],
                 )
-            self._record(current_ranges, todo, metrics)
-            self.metrics.extend(metrics)
+            self._record(current_ranges, todo, metrics, n_rows)
+            self._may_hold_unlogged = False
+            self.metrics = (self.metrics + metrics)[-RECENT_BATCHES:]
             return metrics
         finally:
             ranges.unpersist()
             decoded.unpersist()
+            if path is not None:
+                self._remove_own(path)
+
+    def _remove_own(self, path: str) -> None:
+        """Delete a folder of decoded rows that this writer has just made."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def _unlogged_rows(self) -> dict[str, int]:
+        """Rows of each table that the sink log does not account for.
+
+        Rows are in the table before the log names their batch, so a launch that ended in between
+        leaves some.  Only the first write after a restart has to look.
+        """
+        if self.sink_mode != "idempotent" or not self._may_hold_unlogged:
+            return {}
+        logs = [d for d in (self._log(self._start_path), self._log(self.sink_log_path)) if d is not None]
+        columns = {self.table: "n_table_rows"}
+        if self.quarantine_table:
+            columns[self.quarantine_table] = "n_bad"
+        return {
+            table: self._table_rows(table) - sum(d.agg(F.sum(column)).first()[0] or 0 for d in logs)
+            for table, column in columns.items()
+        }
+
+    def _append(self, rows: DataFrame, table: str, unlogged: dict[str, int]) -> None:
+        """Append ``rows``, unless an earlier launch did so and ended before it could log them."""
+        found = unlogged.get(table, 0)
+        if not found:
+            append_rows(rows, table)
+        elif found == rows.count():
+            log.warning("%s rows of an unlogged batch are in %s already; not written again", found, table)
+        else:
+            raise UnloggedRowsError(f"{table} holds {found} rows more than its sink log accounts for")
 
-    def _write(self, decoded: DataFrame, batch_id: int | None = None) -> None:
+    def _write(
+        self, decoded: DataFrame, batch_id: int | None, unlogged: dict[str, int]
+    ) -> tuple[int, dict[int, int]]:
+        """Write one or more batches; returns the rows appended and how many of each were previewed."""
         good = decoded.where(F.col("decode_error").isNull())
-        if self.preview and self.preview_rows:
-            self._preview(good, batch_id)
+        shown = self._preview(good, batch_id) if self.preview and self.preview_rows else {}
         out = self._good_rows_with_batch(good, batch_id)
         if self.on_bad == "flag":
             row_fields = [f for f in out.schema.fields if f.name != "batch_id"]
@@ -315,13 +389,14 @@ class TableIngest:
         if self.sink_mode == "overwrite_partition":
             overwrite_partitions(out, self.table)
         else:
-            append_rows(out.drop("batch_id"), self.table)
+            self._append(out.drop("batch_id"), self.table, unlogged)
         if self.on_bad == "quarantine":
             bad = decoded.where(F.col("decode_error").isNotNull()).select(
                 "topic", "partition", "offset", F.col(PAYLOAD).alias("value"),
                 F.col("decode_error").alias("reason"),
             )
-            append_rows(bad, self.quarantine_table)
+            self._append(bad, self.quarantine_table, unlogged)
+        return out.count(), shown
 
     def _good_rows_with_batch(self, good: DataFrame, batch_id: int | None) -> DataFrame:
         """Stage output with ``batch_id`` last.
@@ -339,7 +414,7 @@ class TableIngest:
         cols = [c for c in out.columns if c != "batch_id"]
         return out.select(*cols, "batch_id")
 
-    def _preview(self, good: DataFrame, batch_id: int | None) -> None:
+    def _preview(self, good: DataFrame, batch_id: int | None) -> dict[int, int]:
         """Show up to ``preview_rows`` rows of every batch; which rows is unspecified."""
         rows = self._good_rows_with_batch(good, batch_id)
         if batch_id is not None:
@@ -357,17 +432,26 @@ class TableIngest:
         for b in sorted(by_batch):
             self.preview(b, by_batch[b])
             self.previews[b] = by_batch[b]
+        for b in list(self.previews)[:-RECENT_BATCHES]:
+            del self.previews[b]
+        return {b: len(shown) for b, shown in by_batch.items()}
 
-    def _record(self, ranges: DataFrame, batch_ids: list[int], metrics: list[dict]) -> None:
-        """Append the run's commit ranges and the sink log entries of these batches."""
+    def _record(self, ranges: DataFrame, batch_ids: list[int], metrics: list[dict], n_rows: int) -> None:
+        """Append the run's commit ranges and the sink log entries of these batches.
+
+        The rows that their common write appended stand with the first of them.
+        """
         ranges.select(
             "batch_id", "topic", "partition", "start_offset", "end_offset",
             F.lit(self.run_id).cast("string").alias("run_id"),
             F.current_timestamp().alias("committed_at"),
         ).write.mode("append").parquet(self.commit_log_path)
         log_rows = self.spark.createDataFrame(
-            [(m["batch_id"], m["n_read"], m["n_written"], m["n_bad"]) for m in metrics],
-            "batch_id bigint, n_read bigint, n_written bigint, n_bad bigint",
+            [
+                (m["batch_id"], m["n_read"], m["n_written"], m["n_bad"], m["n_previewed"], 0 if i else n_rows)
+                for i, m in enumerate(metrics)
+            ],
+            "batch_id bigint, n_read bigint, n_written bigint, n_bad bigint, n_previewed bigint, n_table_rows bigint",
         ).withColumn("committed_at", F.current_timestamp())
         log_rows.coalesce(1).write.mode("append").parquet(self.sink_log_path)
         self._logged.update(batch_ids)
@@ -394,7 +478,17 @@ class TableIngest:
 
     def foreach_batch(self, batch_df: DataFrame, batch_id: int) -> None:
         """Write one micro-batch of decoded rows (the stream decodes them)."""
-        self.write_decoded(batch_df.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        with self._writing:
+            if self._stopped:
+                raise RunStopped(f"{self.table}: stopped before batch {batch_id}")
+            self.write_decoded(batch_df.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+    def stop(self) -> None:
+        """Stop the live query once the batch it is writing is complete."""
+        with self._writing:
+            self._stopped = True
+        self.query.stop()
+        self.refresh()
 
     def start(
         self,

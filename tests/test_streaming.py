@@ -2,16 +2,20 @@
 
 import os
 import tempfile
+import threading
+import time
 
 import avro_reference as ref
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.__main__ import stream, stream_parser
 from sluice.operators.transforms import lowercase_column, project_positional
 from sluice.sources.messages import MESSAGE_SCHEMA, stream_message_files
 from sluice.streaming.ingest import BadMessageError, TableIngest
 from sluice.streaming.runs import new_run_id, run_checkpoint, run_table
 from sluice.plans.ingests import FileCheckedIngest, SchemaMismatch
+from sluice.plans.runs import backfill
 
 SPEC = "name:string,type:string"
 
@@ -159,3 +163,60 @@ def test_stage_may_choose_columns(spark):
     ingest.create_tables()
     ingest.run_to_end(ingest.start(stream_message_files(spark, folder), available_now=True))
     assert [tuple(r) for r in spark.read.table(table).collect()] == [("Alice",)]
+
+
+@pytest.mark.parametrize("on_bad", ["drop", "quarantine"])
+def test_rows_written_but_not_logged_are_not_written_again(spark, monkeypatch, on_bad):
+    folder = tempfile.mkdtemp(prefix="msgs-")
+    # b"\x08a" is made up: it announces four bytes and holds one
+    _stage(spark, folder, _messages(spark, [("A", "1"), ("B", "2"), b"\x08a"]), "f1")
+    table = run_table(new_run_id())
+
+    def crash(*args):
+        raise RuntimeError("ended before the log entry")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableIngest, "_record", crash)
+        with pytest.raises(Exception, match="ended before the log entry"):
+            _ingest(spark, folder, table=table, on_bad=on_bad)
+    _stage(spark, folder, _messages(spark, [("C", "3")], start=200), "f2")
+    again = _ingest(spark, folder, table=table, on_bad=on_bad)
+    assert _table(spark, again) == [("a", "1"), ("b", "2"), ("c", "3")]
+    if on_bad == "quarantine":
+        assert spark.read.table(again.quarantine_table).count() == 1
+
+
+def test_stopped_backfill_continues(spark):
+    messages = _messages(spark, [(f"N{i}", "t") for i in range(10)]).unionByName(
+        _messages(spark, [("M0", "t"), ("M1", "t")], partition=1, start=5000)
+    )
+    table = run_table(new_run_id())
+
+    def writer():
+        return TableIngest(spark, SPEC, table, run_checkpoint(spark, table), topic="user-tags", on_bad="drop")
+
+    first = writer()
+    first.create_tables()
+    backfill(first, messages.where("offset < 106 or partition = 1"), 3)
+    assert [m["n_read"] for m in first.metrics] == [5, 3]
+    second = writer()
+    backfill(second, messages, 3)
+    assert [(m["batch_id"], m["n_read"]) for m in second.metrics] == [(2, 3), (3, 1)]
+    assert spark.read.table(table).count() == 12
+
+
+def test_live_command_picks_up_files_until_stopped(spark):
+    folder = tempfile.mkdtemp(prefix="msgs-")
+    _stage(spark, folder, _messages(spark, [("Alice", "A")]), "f1")
+    args = stream_parser().parse_args(["user-tags", SPEC, "--files", folder, "--trigger-seconds", "1"])
+    stopped, result = threading.Event(), []
+    live = threading.Thread(target=lambda: result.append(stream(spark, args, stopped)))
+    live.start()
+    time.sleep(4)
+    _stage(spark, folder, _messages(spark, [("Bob", "B")], start=200), "f2")
+    time.sleep(4)
+    assert live.is_alive()
+    stopped.set()
+    live.join(60)
+    assert _table(spark, result[0]) == [("alice", "A"), ("bob", "B")]
+    assert not result[0].query.isActive
