@@ -149,7 +149,26 @@ def shortest_text(df: DataFrame, columns: dict[str, bool]) -> DataFrame:
         ]
     out = out.select(*order, *step3)
 
-    # Step 4: lay the digits out.
+    # Step 4, doubles only: Java rounds some long digits twice and so misses a neighbour with one
+    # digit less.  Texts of up to 15 digits have no shorter one.
+    step4 = []
+    for name, single in columns.items():
+        digits, exp = F.col(tmp(name, "d")), F.col(tmp(name, "e"))
+        if not single:
+            n = F.length(digits)
+            low = digits.substr(F.lit(1), n - 1).try_cast("long")
+            up_first = F.substring(digits, -1, 1) >= "5"
+            tries = [F.when(up_first, low + 1).otherwise(low), F.when(up_first, low).otherwise(low + 1)]
+            texts = [t.cast("string") for t in tries]
+            size = F.abs(F.col(name))
+            fits = [F.concat(t, F.lit("e"), (exp - n + 2).cast("string")).try_cast("double") == size for t in texts]
+            shorter = F.when(n > 15, F.coalesce(*[F.when(ok, t) for ok, t in zip(fits, texts)]))
+            exp = F.when(shorter.isNotNull(), exp + F.length(shorter) - n + 1).otherwise(exp)
+            digits = F.coalesce(F.regexp_replace(shorter, r"0+$", ""), digits)
+        step4 += [digits.alias(tmp(name, "d")), exp.alias(tmp(name, "e"))]
+    out = out.select(*order, *step4)
+
+    # Step 5: lay the digits out.
     final = []
     for name in order:
         if name not in columns:

@@ -1,6 +1,7 @@
 """Row stages and text functions on rows the tests build, odd ones included."""
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -81,3 +82,13 @@ def test_shortest_text_prefers_fewest_digits(spark):
     out = shortest_text(df, {"a": False, "b": False}).collect()
     assert [tuple(r) for r in out] == [("2.82879384806159E17", "8.41E21"), ("0.3333333333333333", "100.0")]
     assert F is not None
+
+
+def test_long_doubles_get_the_fewest_digits(spark):
+    rng = random.Random(5)
+    values = [rng.choice((-1, 1)) * rng.random() * 10.0 ** rng.randint(7, 25) for _ in range(20_000)] + [2e23, 9.5e15, 2.0**63]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    texts = shortest_text(df.select("x", F.col("x").alias("text")), {"text": False}).collect()
+    digits = lambda t: len(t.lower().split("e")[0].replace(".", "").strip("-0"))
+    assert all(float(r.text) == r.x for r in texts)
+    assert [r for r in texts if digits(r.text) > digits(repr(r.x))] == []
