@@ -7,9 +7,12 @@ registry where payloads are decoded) and return one report each.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.operators import keys, offsets, payloads
+from sluice.operators.transforms import lowercase_column
 from sluice.plans import inputs
+from sluice.plans.decoding import TAG_SPEC, TAGS, decoded_topic
 
 
 def _accepted(spark: SparkSession, folder: str):
@@ -47,6 +50,22 @@ def distinct_key_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return keys.distinct_key_estimate(inputs.messages(spark, folder))
 
 
+def trending_tags(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent tag names of every UTC hour (ties: lower UTF-8 bytes first).
+
+    A message counts in the hour of its own timestamp, however late it came, and once however
+    often it is staged.  Empty names are left out.
+    """
+    tags = lowercase_column(decoded_topic(spark, folder, TAGS, TAG_SPEC, ("partition", "offset", "timestamp")), "name")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    once = tags.where(F.col("name") != "").select("partition", "offset", hour.alias("hour"), "name").dropDuplicates(
+        ["partition", "offset"]
+    )
+    counts = once.groupBy("hour", "name").agg(F.count(F.lit(1)).alias("n_messages"))
+    top = keys.top_k_per_group(counts, ["hour"], [F.desc("n_messages"), F.asc("name")], k, spread_col="name")
+    return top.select("hour", F.col("rank").cast("int").alias("rank"), "name", "n_messages")
+
+
 def payload_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate payload size quantiles per topic, with the exact maximum."""
     return payloads.payload_size_quantiles(inputs.messages(spark, folder))

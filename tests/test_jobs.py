@@ -70,6 +70,21 @@ def test_tag_topic_ingest(spark, folder):
     assert rows(ingests.tag_topic_ingest(spark, folder)) == brute.tag_table(folder)
 
 
+def test_trending_tags(spark, folder):
+    hours, seen = defaultdict(Counter), set()
+    for m in brute.topic_rows(folder, "user-tags"):
+        vals, _, err = brute.decode(m, brute.SPECS["user-tags"])
+        if err is None and vals[0] and (m["partition"], m["offset"]) not in seen:
+            seen.add((m["partition"], m["offset"]))
+            hours[m["timestamp"].strftime("%Y-%m-%d %H")][brute.lower(vals[0])] += 1
+    want = Counter()
+    for hour, names in hours.items():
+        ranked = sorted(names.items(), key=lambda x: (-x[1], x[0].encode()))[:10]
+        want.update((hour, i + 1, name, n) for i, (name, n) in enumerate(ranked))
+    got = audits.trending_tags(spark, folder).selectExpr("date_format(hour, 'yyyy-MM-dd HH')", "rank", "name", "n_messages")
+    assert rows(got) == want
+
+
 def test_custom_transform(spark, folder):
     want = Counter()
     for (name, typ), n in brute.tag_table(folder).items():
