@@ -1,9 +1,10 @@
 """Encode and decode texts with the pieces of a SentencePiece model.
 
-An Aho-Corasick automaton over all pieces reads a text once. At every position its output links
-name the pieces that end there, and each relaxes the best score of a segmentation up to that
-position (Viterbi). Characters that no piece covers fall back to byte pieces, so that decoding
-gives back every text exactly.
+The ids are those that SentencePiece gives. A BPE model's scores are merge ranks, which do not add
+up, so its merges are left to SentencePiece. For a unigram model, an Aho-Corasick automaton over all
+pieces reads a text once: at every position its output links name the pieces that end there, and
+each relaxes the best score of a segmentation up to that position (Viterbi). Characters that no
+piece covers fall back to byte pieces, so that decoding gives back every text exactly.
 """
 
 from __future__ import annotations
@@ -30,14 +31,14 @@ class Pieces:
 
     def __init__(self, model: bytes) -> None:
         from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-        given = SentencePieceProcessor(model_proto=model)
+        spec = ModelProto.FromString(model)
+        spec.normalizer_spec.add_dummy_prefix = False  # encode() puts it in front of a text's first part only
+        given = SentencePieceProcessor(model_proto=spec.SerializeToString())
         n = given.get_piece_size()
         usual = [i for i in range(n) if not (given.is_control(i) or given.is_unknown(i) or given.is_unused(i) or given.is_byte(i))]
         scores = [given.get_score(i) for i in usual]
-        if scores == sorted(scores, reverse=True) and all(s == int(s) for s in scores):
-            # a BPE model scores pieces by rank; by Zipf's law, log frequency falls with its logarithm
-            scores = [-math.log(2 - s) for s in scores]
         self.text = {i: given.id_to_piece(i) for i in usual}
         self.bytes = {int(given.id_to_piece(i)[1:-1], 16): i for i in range(n) if given.is_byte(i)}
         self.byte_of = {i: b for b, i in self.bytes.items()}
@@ -51,6 +52,7 @@ class Pieces:
         # if no piece goes on with a space after another character, words are encoded one by one
         apart = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.text.values())
         self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+")
+        self.segment = given.encode if spec.trainer_spec.model_type == TrainerSpec.BPE else self.best_by_units
         self.known: dict[str, list[int]] = {}
 
     def best(self, unit: str) -> list[int]:
@@ -81,6 +83,18 @@ class Pieces:
             at = start
         return ids[::-1]
 
+    def best_by_units(self, text: str) -> list[int]:
+        """Ids of the best segmentation of ``text``, unit by unit."""
+        ids: list[int] = []
+        for unit in self.units.findall(text.replace(" ", SPACE)):
+            found = self.known.get(unit)
+            if found is None:
+                if len(self.known) >= CACHED:
+                    self.known.clear()
+                found = self.known[unit] = self.best(unit)
+            ids.extend(found)
+        return ids
+
     def as_bytes(self, text: str) -> list[int]:
         return [self.bytes.get(b, self.unknown) for b in text.encode()]
 
@@ -90,14 +104,7 @@ class Pieces:
         # the sign that stands for spaces is no space itself and is written in bytes
         for k, part in enumerate(text.split(SPACE)):
             ids.extend(self.as_bytes(SPACE) if k else ())
-            part = part.replace(" ", SPACE)
-            for unit in self.units.findall(part if k or not text else SPACE + part):
-                found = self.known.get(unit)
-                if found is None:
-                    if len(self.known) >= CACHED:
-                        self.known.clear()
-                    found = self.known[unit] = self.best(unit)
-                ids.extend(found)
+            ids.extend(self.segment(part if k or not text else SPACE + part))
         return ids
 
     def decode(self, ids: list[int]) -> str:

@@ -1,8 +1,10 @@
+import io
 import os
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 
 from sluice.llm import piece_tokens
 
@@ -18,12 +20,36 @@ def pieces(model):
     return piece_tokens.Pieces(model)
 
 
+@pytest.fixture(scope="module")
+def processor(model):
+    return SentencePieceProcessor(model_proto=model)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from(" \n▁aé")), max_size=40))
 def test_round_trip(pieces, text):
     assert pieces.decode(pieces.encode(text)) == text
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet=st.one_of(st.characters(exclude_categories=["Cs"], exclude_characters="▁"), st.sampled_from("  \n\taeinrst1é世")), max_size=60))
+@example("the people said that internationally")
+@example("a" + " " * 45 + "the   end  ")
+@example("naïve 日本語 🙂\r\n\tdef f(x):\n        return x\x00")
+def test_ids_equal_those_of_sentencepiece(processor, pieces, text):
+    assert pieces.encode(text) == processor.encode(text)
+
+
+def test_ids_of_a_unigram_model():
+    # Made-up sentences for the test.
+    sentences = [f"the {a}er {b}ing {a}{b}s" for a in ("walk", "talk", "read", "sing") for b in ("run", "jump", "fish", "cook")] * 5
+    written = io.BytesIO()
+    SentencePieceTrainer.train(sentence_iterator=iter(sentences), model_writer=written, model_type="unigram", vocab_size=300, byte_fallback=True, hard_vocab_limit=False, normalization_rule_name="identity", remove_extra_whitespaces=False, minloglevel=2)
+    own, given_ids = piece_tokens.Pieces(written.getvalue()), SentencePieceProcessor(model_proto=written.getvalue()).encode
+    for text in [*sentences[:16], "the singer  talks é"]:
+        assert own.encode(text) == given_ids(text)
+
+
 @pytest.mark.parametrize("text", ["the", "▁token", "internationally", "aé世b"])
 def test_best_score_of_all_segmentations(pieces, text):
     gains = {p: s for p in pieces.automaton.keys() for s in [pieces.automaton.get(p)[1]] if p in text}
