@@ -49,6 +49,7 @@ def byte_alphabet() -> dict[str, int]:
 def text_encoder(vocabulary: str) -> Callable[[str], list[int]]:
     """Token ids of a text under a byte-level BPE vocabulary in the ``tokenizers`` JSON format.
 
+    The vocabulary's special tokens have their own ids wherever a text spells them out.
     Where a merge's rank is its id, tiktoken encodes the same ids several times faster; other
     vocabularies, and texts that it cannot split, go through ``tokenizers`` itself.
     """
@@ -57,22 +58,23 @@ def text_encoder(vocabulary: str) -> Callable[[str], list[int]]:
 
     spec = json.loads(vocabulary)
     plain = Tokenizer.from_str(vocabulary)
-    plain.encode_special_tokens = True
     slow = lambda text: plain.encode(text, add_special_tokens=False).ids
-    special = {t["content"] for t in spec.get("added_tokens", [])}
+    added = spec.get("added_tokens", [])
+    special = {t["content"]: t["id"] for t in added}
     alphabet, vocab = byte_alphabet(), spec["model"]["vocab"]
     pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
     merged = [vocab.get(a + b, -1) for a, b in pairs]
     pre = spec.get("pre_tokenizer") or {}
     same = pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and pre.get("use_regex", True) and not spec.get("normalizer")
+    same = same and not any(t.get(k) for t in added for k in ("lstrip", "rstrip", "single_word"))
     if not same or merged != list(range(256, 256 + len(merged))):
         return slow
     ranks = {bytes(alphabet[c] for c in token): i for token, i in vocab.items() if token not in special}
-    fast = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(text: str) -> list[int]:
         try:
-            return fast.encode_ordinary(text)
+            return fast.encode(text, allowed_special="all")
         except ValueError:  # its pattern engine gives up on some very long runs of white space
             return slow(text)
 

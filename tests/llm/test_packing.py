@@ -17,7 +17,6 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 @pytest.fixture(scope="module")
 def encoders():
     plain = Tokenizer.from_file(PATH)
-    plain.encode_special_tokens = True
     with open(PATH, encoding="utf-8") as file:
         return packing.text_encoder(file.read()), lambda t: plain.encode(t, add_special_tokens=False).ids
 
@@ -29,6 +28,13 @@ def test_ids_equal_those_of_the_tokenizer_file(encoders, text):
     assert fast(text) == plain(text)
 
 
+def test_special_tokens_in_a_text_keep_their_ids(encoders):
+    fast, plain = encoders
+    for text in ["<|endoftext|>", "one  <|endoftext|>\n two<|endoftext|><|endoftext|>", "<|endoftext|" + " " * 300_000 + "<|endoftext|>"]:
+        assert fast(text) == plain(text)
+        assert fast(text).count(50256) == text.count("<|endoftext|>")
+
+
 # Made-up texts for the test.
 TEXTS = [None, "", "<|endoftext|>", " " * 300_000, "word " * 5000, "né\r\n\r\n日本語 🙂" * 700, "a" * 3000] + [f"Row {i}. " * (i % 170) for i in range(400)]
 
