@@ -96,8 +96,9 @@ def matches(data: np.ndarray, start: np.ndarray, length: np.ndarray, landmarks:
         return none, none, values[0]
     order = np.argsort(length, kind="stable")
     start, length = start[order], length[order]
-    ends = np.column_stack([start, np.minimum(start + length, len(data) - 1)]).ravel()
-    letters = np.bitwise_or.reduceat(_LETTER_BITS[data], ends)[::2]
+    ends = np.column_stack([start, start + length]).ravel()
+    # one more element, so that the last word can end where the data does
+    letters = np.bitwise_or.reduceat(np.append(_LETTER_BITS[data], 0), ends)[::2]
     for k, landmark in enumerate(landmarks):
         target = np.frombuffer(landmark, np.uint8)[None, :]
         needed = np.bitwise_or.reduce(_LETTER_BITS[target[0]])

@@ -60,6 +60,12 @@ def test_toxicity_sees_gapped_and_inflected_words(spark):
     assert [found[5000 + i] >= toxicity.THRESHOLD for i in range(len(texts))] == [True] * 3 + [False] * (1 + len(ODD))
 
 
+def test_an_insult_that_ends_the_data_is_found():
+    data = np.frombuffer(b"eau oui. you dolt", np.uint8)  # made up for the test
+    row, found = toxicity.sentence_matches(data, np.array([0, 8, len(data)]), (b"dolt",), toxicity.no_clean_words())
+    assert row.tolist() == [1] and found.tolist() == [[1.0]]
+
+
 def test_subsequence_kernel_matches_its_definition():
     def plain(a, b):
         from itertools import combinations
