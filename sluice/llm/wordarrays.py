@@ -78,6 +78,13 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) ->
     return np.searchsorted(offsets, start, "right") - 1, start, end
 
 
+def block_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the ``length`` bytes from each place on, for every place that has as many."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_RADIX, len(data)), out=sums[1:])
+    return mix((sums[length:] - sums[:-length]) * _powers(_INVERSE, len(data) - length + 1))
+
+
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hashes of byte ranges; equal bytes have equal hashes wherever they stand."""
     sums = np.zeros(len(data) + 1, np.uint64)
