@@ -29,6 +29,9 @@ from sluice.llm.wordarrays import SLICE_BYTES, block_hashes, slices, span_hashes
 #: Bytes of a passage that must not stand anywhere else.
 WINDOW = 200
 
+#: Bits that hold a place within a part of the texts; parts are shorter than 8 MB.
+_PLACE = np.uint64(23)
+
 _KEY = ["_row", "_text"]
 _STRETCH = "_row long, _text long, start int, windows int, anchor long, content long"
 
@@ -55,10 +58,9 @@ def stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.nd
         return none, none, none.astype(np.uint64)
     block = max(window // 2, 1)
     hashes = block_hashes(data, block)
-    bits = np.uint64(len(data).bit_length())
     at = np.arange(len(hashes), dtype=np.uint64)
-    least = _least((hashes >> bits << bits) | at, window - block + 1)
-    anchor = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    least = _least((hashes >> _PLACE << _PLACE) | at, window - block + 1)
+    anchor = (least & ((np.uint64(1) << _PLACE) - np.uint64(1))).astype(np.int64)
     edge = np.zeros(len(anchor) + 1, np.int8)
     edge[offsets[long]] += 1
     edge[offsets[long + 1] - window + 1] -= 1
