@@ -46,10 +46,11 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def text_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+def text_encoder(vocabulary: str, special_ids: bool = True) -> Callable[[str], list[int]]:
     """Token ids of a text under a byte-level BPE vocabulary in the ``tokenizers`` JSON format.
 
-    The vocabulary's special tokens have their own ids wherever a text spells them out.
+    The vocabulary's special tokens have their own ids wherever a text spells them out, or are
+    ordinary text without ``special_ids``.
     Where a merge's rank is its id, tiktoken encodes the same ids several times faster; other
     vocabularies, and texts that it cannot split, go through ``tokenizers`` itself.
     """
@@ -58,6 +59,7 @@ def text_encoder(vocabulary: str) -> Callable[[str], list[int]]:
 
     spec = json.loads(vocabulary)
     plain = Tokenizer.from_str(vocabulary)
+    plain.encode_special_tokens = not special_ids
     slow = lambda text: plain.encode(text, add_special_tokens=False).ids
     added = spec.get("added_tokens", [])
     special = {t["content"]: t["id"] for t in added}
@@ -74,7 +76,7 @@ def text_encoder(vocabulary: str) -> Callable[[str], list[int]]:
 
     def encode(text: str) -> list[int]:
         try:
-            return fast.encode(text, allowed_special="all")
+            return fast.encode(text, allowed_special="all") if special_ids else fast.encode_ordinary(text)
         except ValueError:  # its pattern engine gives up on some very long runs of white space
             return slow(text)
 

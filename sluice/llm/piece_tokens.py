@@ -52,7 +52,7 @@ class Pieces:
         # if no piece goes on with a space after another character, words are encoded one by one
         apart = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.text.values())
         self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+")
-        self.segment = given.encode if spec.trainer_spec.model_type == TrainerSpec.BPE else self.best_by_units
+        self.ids_of_unit = given.encode if spec.trainer_spec.model_type == TrainerSpec.BPE else self.best
         self.known: dict[str, list[int]] = {}
 
     def best(self, unit: str) -> list[int]:
@@ -83,7 +83,7 @@ class Pieces:
             at = start
         return ids[::-1]
 
-    def best_by_units(self, text: str) -> list[int]:
+    def segment(self, text: str) -> list[int]:
         """Ids of the best segmentation of ``text``, unit by unit."""
         ids: list[int] = []
         for unit in self.units.findall(text.replace(" ", SPACE)):
@@ -91,7 +91,7 @@ class Pieces:
             if found is None:
                 if len(self.known) >= CACHED:
                     self.known.clear()
-                found = self.known[unit] = self.best(unit)
+                found = self.known[unit] = self.ids_of_unit(unit)
             ids.extend(found)
         return ids
 
