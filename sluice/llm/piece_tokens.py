@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 #: Encoded units kept per task; the cache starts anew beyond that.
-CACHED = 400_000
+CACHED = 100_000
 
 
 class Pieces:

@@ -5,13 +5,15 @@ passes that go no deeper than the window, and groups of one suffix drop out afte
 whole windows agree, the final groups are exactly the repeated ones. A digit is a hashed block of
 bytes, read in an order that the window itself fixes, so that neighbouring suffixes move together:
 
-1. the *anchor*, the block with the smallest hash among all blocks of half a window's length in the
-   window. Neighbouring windows share it, and form one *stretch*: one row for about 50 suffixes;
+1. the *anchor*, the block with the smallest hash among all blocks of a quarter of a window's length
+   in the window. Neighbouring windows share it, and form one *stretch*: a row for some 75 suffixes;
 2. the bytes of the whole stretch: where two stretches agree, so do all their windows;
 3. single windows, for stretches that share an anchor with different stretches only in part.
 
-Each pass is a grouping with map-side combine, so that a passage found in very many documents is
-never gathered in one place.
+The first two passes are groupings with map-side combine. In the third, one of each different
+stretches is sorted with others of its anchor, in parts of bounded size. Only where an anchor has
+several parts, the windows that are new to a part are grouped once more. So a passage found in very
+many documents is never gathered in one place.
 """
 
 from __future__ import annotations
@@ -23,16 +25,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.membership import maybe_in, surely_not_in
 from sluice.llm.storage import written
-from sluice.llm.wordarrays import SLICE_BYTES, block_hashes, slices, span_hashes, text_bytes
+from sluice.llm.wordarrays import SLICE_BYTES, block_hashes, mix, slices, span_hashes
 
 #: Bytes of a passage that must not stand anywhere else.
 WINDOW = 200
+#: Different stretches whose windows are sorted by one task at a time.
+PART_STRETCHES = 20_000
 
 #: Bits that hold a place within a part of the texts; parts are shorter than 8 MB.
 _PLACE = np.uint64(23)
 
 _KEY = ["_row", "_text"]
+_SPAN = [*_KEY, "start", "end"]
 _STRETCH = "_row long, _text long, start int, windows int, anchor long, content long"
 
 
@@ -56,7 +62,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.nd
     long = np.flatnonzero(np.diff(offsets) >= window)
     if not len(long):
         return none, none, none.astype(np.uint64)
-    block = max(window // 2, 1)
+    block = max(window // 4, 1)
     hashes = block_hashes(data, block)
     at = np.arange(len(hashes), dtype=np.uint64)
     least = _least((hashes >> _PLACE << _PLACE) | at, window - block + 1)
@@ -105,48 +111,97 @@ def _stretch_rows(docs: DataFrame, window: int) -> DataFrame:
     return docs.select(*_KEY, "text").mapInArrow(run, _STRETCH)
 
 
-def _window_rows(docs: DataFrame, chosen: DataFrame, window: int) -> DataFrame:
-    """The single windows of the ``chosen`` stretches, each with the hash of its bytes."""
-    wanted = chosen.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "windows", "anchor", "copies")).alias("wanted"))
-    held = docs.join(wanted, _KEY)
+def _with_bytes(docs: DataFrame, chosen: DataFrame, window: int) -> DataFrame:
+    """The ``chosen`` stretches, each with its bytes."""
+    columns = ["start", "windows", "anchor", "copies", "parts"]
+    wanted = chosen.groupBy(*_KEY).agg(F.collect_list(F.struct(*columns)).alias("wanted"))
+    held = maybe_in(docs, chosen, *_KEY).join(wanted, _KEY)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row_key, text_key = (batch[c].to_numpy(zero_copy_only=False) for c in _KEY)
-            for i in range(len(batch)):
-                data, _ = text_bytes(batch["text"].slice(i, 1))
-                one = batch["wanted"][i].values
-                starts, counts, anchors, copies = (one.field(k).to_numpy() for k in range(4))
-                before = np.cumsum(counts) - counts
-                at = np.arange(counts.sum()) + np.repeat(starts - before, counts)
-                n = len(at)
-                columns = [
-                    np.full(n, row_key[i]), np.full(n, text_key[i]), at.astype(np.int32), np.repeat(anchors, counts),
-                    span_hashes(data, at, at + window).view(np.int64), np.repeat(copies, counts),
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["_row", "_text", "start", "anchor", "content", "copies"])
-
-    schema = "_row long, _text long, start int, anchor long, content long, copies long"
+            wanted = batch["wanted"]
+            rows = np.repeat(np.arange(len(batch)), wanted.value_lengths().to_numpy())
+            fields = dict(zip(columns, wanted.flatten().flatten(), strict=True))
+            texts = [memoryview(t.as_buffer()) for t in batch["text"]]
+            ends = (fields["start"].to_numpy() + fields["windows"].to_numpy() + window - 1).tolist()
+            parts = [texts[i][a:b] for i, a, b in zip(rows.tolist(), fields["start"].to_pylist(), ends, strict=True)]
+            keys = [batch[c].take(pa.array(rows)) for c in _KEY]
+            yield pa.RecordBatch.from_arrays([*keys, *fields.values(), pa.array(parts, pa.binary())], [*_KEY, *columns, "bytes"])
+
+    schema = "_row long, _text long, start int, windows int, anchor long, copies long, parts long, bytes binary"
     return held.select(*_KEY, "text", "wanted").mapInArrow(run, schema)
 
 
+def _sort_windows(window: int):
+    """Sorts the windows of a part's stretches; tells which are repeated, and which may yet be.
+
+    Rows without an anchor are spans of repeated windows. For anchors with several parts, the others
+    are windows to compare between parts: those found once, and one of each found more often.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        column = {c: table[c].to_numpy() for c in (*_KEY, "start", "windows", "anchor", "copies", "parts")}
+        stretch = np.repeat(np.arange(table.num_rows), column["windows"])
+        begin = np.cumsum(column["windows"]) - column["windows"]
+        within = np.arange(len(stretch)) - begin[stretch]
+        data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
+        at = np.arange(len(stretch)) + stretch * (window - 1)
+        hashes = span_hashes(data, at, at + window)
+        place = column["start"][stretch] + within
+        _, one, group = np.unique(mix(hashes) + column["anchor"].view(np.uint64)[stretch], return_index=True, return_inverse=True)
+        repeated = (np.bincount(group, column["copies"][stretch]) > 1)[group]
+        single, split = column["copies"][stretch] == 1, column["parts"][stretch] > 1
+        # neighbouring repeated windows of a stretch are one span
+        hit = np.concatenate([[False], repeated & single, [False]])
+        new = np.concatenate([[True], stretch[1:] != stretch[:-1], [True]])
+        first = np.flatnonzero(hit[1:-1] & (~hit[:-2] | new[:-1]))
+        last = np.flatnonzero(hit[1:-1] & (~hit[2:] | new[1:]))
+        witness = np.zeros(len(stretch), bool)
+        witness[one] = True
+        left = np.flatnonzero(split & np.where(repeated, witness, single))
+        rows = np.concatenate([first, left])
+        is_left = np.arange(len(rows)) >= len(first)
+        return pa.table(
+            {
+                **{k: column[k][stretch[rows]] for k in _KEY},
+                "start": place[rows].astype(np.int32),
+                "end": (place[np.concatenate([last, left])] + window).astype(np.int32),
+                "anchor": pa.array(column["anchor"][stretch[rows]], mask=~is_left),
+                "content": hashes[rows].view(np.int64),
+                "copies": 1 + repeated[rows].astype(np.int64),
+            }
+        )
+
+    return run
+
+
+def _repeated_windows(docs: DataFrame, contents: DataFrame, window: int) -> DataFrame:
+    """Spans of the repeated windows in stretches that occur once."""
+    crowded = contents.groupBy("anchor").agg(F.expr(f"ceil(count(*) / {PART_STRETCHES})").alias("parts")).where("parts > 1")
+    placed = contents.join(crowded, "anchor", "left").withColumn("parts", F.coalesce("parts", F.lit(1)).cast("long"))
+    tasks = -(-contents.count() // PART_STRETCHES) or 1
+    task = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("_row", "start"), "parts")), F.lit(tasks))
+    rows = _with_bytes(docs, placed, window).withColumn("task", task)
+    schema = "_row long, _text long, start int, end int, anchor long, content long, copies long"
+    sorted_ = written(rows.groupBy("task").applyInArrow(_sort_windows(window), schema))
+    left = sorted_.where("anchor is not null")
+    found = left.groupBy("anchor", "content").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
+    late = left.where("copies = 1").join(found, ["anchor", "content"], "left_semi")
+    return sorted_.where("anchor is null").select(*_SPAN).unionByName(late.select(*_SPAN))
+
+
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """(_row, _text, start, end): bytes covered by repeated windows; spans may overlap."""
     rows = _stretch_rows(docs, window)
     anchors = rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
     shared = written(rows.join(anchors.where("n > 1").selectExpr("anchor", "low != high as mixed"), "anchor"))
     span = [*_KEY, "start", F.expr(f"start + windows - 1 + {window}").alias("end")]
-    alike = shared.where("not mixed").select(*span)
-
     mixed = shared.where("mixed")
     first = [F.first(c).alias(c) for c in (*_KEY, "start", "windows")]
     contents = written(mixed.groupBy("anchor", "content").agg(F.count("*").alias("copies"), *first))
     copied = mixed.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
-
-    windows = written(_window_rows(docs, contents, window))
-    found = windows.groupBy("anchor", "content").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
-    single = windows.where("copies = 1").join(found, ["anchor", "content"], "left_semi")
-    return alike.unionByName(copied.select(*span)).unionByName(single.select(*_KEY, "start", F.expr(f"start + {window}").alias("end")))
+    alike = shared.where("not mixed").select(*span).unionByName(copied.select(*span))
+    return written(alike.unionByName(_repeated_windows(docs, contents, window)))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,9 +233,12 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     docs = docs.select("*", F.xxhash64("doc_id", "text").alias("_row"), F.xxhash64("text", F.lit("text")).alias("_text"))
-    spans = repeated_spans(docs, window).groupBy(*_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(docs, window)
+    by_text = spans.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    touched = maybe_in(docs, spans, *_KEY).join(by_text, _KEY, "left").select("doc_id", "text", "spans")
+    whole = surely_not_in(docs, spans, *_KEY).select("doc_id", "text", F.lit(None).cast(touched.schema["spans"].dataType).alias("spans"))
     schema = "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary"
-    return docs.join(spans, _KEY, "left").select("doc_id", "text", "spans").mapInArrow(_cut, schema)
+    return touched.unionByName(whole).mapInArrow(_cut, schema)
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:

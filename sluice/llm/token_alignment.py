@@ -27,7 +27,7 @@ from sluice.llm.storage import written
 from sluice.llm.wordarrays import slices
 
 #: Bytes of text whose links are counted together; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 
 _LINKS = "block long, doc_id long, links array<int>, pairs array<struct<a:int,b:int,n:long>>"
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
@@ -91,8 +91,8 @@ def linked(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
         for batch in batches:
             for first, end, _, _ in slices(batch["text"], BLOCK_BYTES):
                 n = end - first
-                ids = [both.encode(t or "") for t in batch["text"].slice(first, n).to_pylist()]
-                a, b = (np.fromiter((i for one in ids for i in one[side]), np.int64) for side in (0, 1))
+                ids = [[np.array(side, np.int32) for side in both.encode(t.as_py() or "")] for t in batch["text"].slice(first, n)]
+                a, b = (np.concatenate([one[side] for one in ids]).astype(np.int64) for side in (0, 1))
                 end_a, end_b = np.cumsum(both.size_a[a]), np.cumsum(both.size_b[b])
                 start_a, start_b = end_a - both.size_a[a], end_b - both.size_b[b]
                 at_a, at_b = overlaps(start_a, end_a, start_b, end_b)

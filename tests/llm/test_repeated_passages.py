@@ -45,8 +45,10 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("part", [3, 20_000])
 @pytest.mark.parametrize("name", CASES)
-def test_same_as_counting_every_window(spark, name):
+def test_same_as_counting_every_window(spark, monkeypatch, name, part):
+    monkeypatch.setattr(repeated_passages, "PART_STRETCHES", part)
     texts = CASES[name]
     # a second column of an own name, repeated ids and a null id must not matter
     rows = [(None if i == 3 else i // 2, t, "x") for i, t in enumerate(texts)]
