@@ -50,8 +50,8 @@ class Pieces:
         self.unknown_score = min(scores) - 10
         self.unknown = given.unk_id()
         # if no piece goes on with a space after another character, words are encoded one by one
-        apart = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.text.values())
-        self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+")
+        self.apart = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.text.values())
+        self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if self.apart else "(?s).+")
         self.ids_of_unit = given.encode if spec.trainer_spec.model_type == TrainerSpec.BPE else self.best
         self.known: dict[str, list[int]] = {}
 

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.hot_keys import join_groups
 from sluice.llm.membership import maybe_in, surely_not_in
 from sluice.llm.storage import written
 from sluice.llm.wordarrays import SLICE_BYTES, block_hashes, mix, slices, span_hashes
@@ -185,8 +186,8 @@ def _repeated_windows(docs: DataFrame, contents: DataFrame, window: int) -> Data
     schema = "_row long, _text long, start int, end int, anchor long, content long, copies long"
     sorted_ = written(rows.groupBy("task").applyInArrow(_sort_windows(window), schema))
     left = sorted_.where("anchor is not null")
-    found = left.groupBy("anchor", "content").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
-    late = left.where("copies = 1").join(found, ["anchor", "content"], "left_semi")
+    found = written(left.groupBy("anchor", "content").agg(F.sum("copies").alias("n")).where("n > 1"))
+    late = join_groups(left.where("copies = 1"), found, ["anchor", "content"], "n", ["_row", "start"])
     return sorted_.where("anchor is null").select(*_SPAN).unionByName(late.select(*_SPAN))
 
 
@@ -194,12 +195,14 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """(_row, _text, start, end): bytes covered by repeated windows; spans may overlap."""
     rows = _stretch_rows(docs, window)
     anchors = rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-    shared = written(rows.join(anchors.where("n > 1").selectExpr("anchor", "low != high as mixed"), "anchor"))
+    anchors = written(anchors.where("n > 1").selectExpr("anchor", "n", "low != high as mixed"))
+    shared = written(join_groups(rows, anchors, ["anchor"], "n", ["_row", "start"]).drop("n"))
     span = [*_KEY, "start", F.expr(f"start + windows - 1 + {window}").alias("end")]
     mixed = shared.where("mixed")
     first = [F.first(c).alias(c) for c in (*_KEY, "start", "windows")]
     contents = written(mixed.groupBy("anchor", "content").agg(F.count("*").alias("copies"), *first))
-    copied = mixed.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
+    copied = contents.where("copies > 1").select("anchor", "content", "copies")
+    copied = join_groups(mixed, copied, ["anchor", "content"], "copies", ["_row", "start"])
     alike = shared.where("not mixed").select(*span).unionByName(copied.select(*span))
     return written(alike.unionByName(_repeated_windows(docs, contents, window)))
 

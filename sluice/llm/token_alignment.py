@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ from sluice.llm.wordarrays import slices
 
 #: Bytes of text whose links are counted together; a longer text is a block of its own.
 BLOCK_BYTES = 2 << 20
+#: Ids of words remembered by a task; it starts anew beyond that.
+CACHED_IDS = 1_000_000
 
 _LINKS = "block long, doc_id long, links array<int>, pairs array<struct<a:int,b:int,n:long>>"
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
@@ -54,8 +57,18 @@ def overlaps(start_a: np.ndarray, end_a: np.ndarray, start_b: np.ndarray, end_b:
     return a, np.arange(len(a)) + np.repeat(first - (np.cumsum(n) - n), n)
 
 
+def _expand(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The ``chosen`` pieces of ``values`` one after another; piece i ends where ``ends`` i + 1 says."""
+    lengths = ends[chosen + 1] - ends[chosen]
+    return values[np.arange(lengths.sum()) + np.repeat(ends[chosen + 1] - np.cumsum(lengths), lengths)]
+
+
 class TwoTokenizers:
-    """Ids of a text, with a space put in front, under a byte-level vocabulary (a) and pieces (b)."""
+    """Ids of texts, with a space put in front, under a byte-level vocabulary (a) and pieces (b).
+
+    Neither side has a token that goes on with a space after another character, so that texts are cut
+    before single spaces, and each word is encoded only once while it is remembered.
+    """
 
     def __init__(self, vocabulary: str, model: bytes) -> None:
         self.encode_a = text_encoder(vocabulary, special_ids=False)
@@ -67,14 +80,42 @@ class TwoTokenizers:
         b |= {i: bytes([value]) for i, value in self.pieces.byte_of.items()}
         self.bytes_a, self.bytes_b = ([of.get(i, b"") for i in range(max(of) + 1)] for of in (a, b))
         self.size_a, self.size_b = (np.array([len(t) for t in of]) for of in (self.bytes_a, self.bytes_b))
-
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Both id lists; empty ones for an empty text or where one side does not spell it."""
-        if not text:
-            return [], []
-        a, b, data = self.encode_a(" " + text), self.pieces.segment(SPACE + text), b" " + text.encode()
-        same = b"".join(map(self.bytes_a.__getitem__, a)) == data == b"".join(map(self.bytes_b.__getitem__, b))
-        return (a, b) if same else ([], [])
+        self.cut = re.compile(r"(?<=\S)(?= \S)" if self.pieces.apart else "(?!)").split
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids_a, self.ids_b, self.ends_a, self.ends_b, self.spelled = [], [], [0], [0], []
+
+    def _number(self, part: str) -> int:
+        """Encode a new part of a text; returns its number."""
+        a, b, data = self.encode_a(part), self.pieces.ids_of_unit(part.replace(" ", SPACE)), part.encode()
+        self.spelled.append(b"".join(map(self.bytes_a.__getitem__, a)) == data == b"".join(map(self.bytes_b.__getitem__, b)))
+        self.ids_a.extend(a)
+        self.ids_b.extend(b)
+        self.ends_a.append(len(self.ids_a))
+        self.ends_b.append(len(self.ids_b))
+        self.known[part] = number = len(self.known)
+        return number
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all texts on both sides, and how many of a each text has.
+
+        A text that is null, empty or not spelled in full by both sides has none.
+        """
+        if len(self.ids_a) > CACHED_IDS:
+            self._forget()
+        known, numbers, counts = self.known, [], []
+        for text in texts:
+            parts = self.cut(" " + text.as_py()) if text.is_valid and len(text.as_buffer()) else []
+            numbers.extend([known[p] if p in known else self._number(p) for p in parts])
+            counts.append(len(parts))
+        part, text = np.array(numbers, np.int64), np.repeat(np.arange(len(counts)), counts)
+        spelled = np.bincount(text, ~np.array(self.spelled, bool)[part], len(counts)) == 0
+        part, text = part[spelled[text]], text[spelled[text]]
+        ends_a, ends_b = np.array(self.ends_a), np.array(self.ends_b)
+        tokens = np.bincount(text, np.diff(ends_a)[part], len(counts)).astype(np.int64)
+        return _expand(np.array(self.ids_a, np.int64), ends_a, part), _expand(np.array(self.ids_b, np.int64), ends_b, part), tokens
 
 
 def linked(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
@@ -91,8 +132,7 @@ def linked(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
         for batch in batches:
             for first, end, _, _ in slices(batch["text"], BLOCK_BYTES):
                 n = end - first
-                ids = [[np.array(side, np.int32) for side in both.encode(t.as_py() or "")] for t in batch["text"].slice(first, n)]
-                a, b = (np.concatenate([one[side] for one in ids]).astype(np.int64) for side in (0, 1))
+                a, b, tokens = both.encode(batch["text"].slice(first, n))
                 end_a, end_b = np.cumsum(both.size_a[a]), np.cumsum(both.size_b[b])
                 start_a, start_b = end_a - both.size_a[a], end_b - both.size_b[b]
                 at_a, at_b = overlaps(start_a, end_a, start_b, end_b)
@@ -104,8 +144,7 @@ def linked(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
                 new_a, new_b = (np.diff(at, prepend=-1) != 0 for at in (at_a, at_b))
                 assert np.array_equal(np.diff(group_a[at_a], prepend=-1) != 0, new_a & new_b)
                 links = (rank[number] * 4 + new_a + 2 * new_b).astype(np.int32)
-                tokens = np.cumsum([0, *(len(one[0]) for one in ids)])
-                offsets = np.searchsorted(at_a, tokens).astype(np.int32)
+                offsets = np.searchsorted(at_a, np.cumsum([0, *tokens])).astype(np.int32)
                 pairs = [{"a": p >> 32, "b": p & 0xFFFFFFFF, "n": c} for p, c in zip(pair[common].tolist(), count[common].tolist(), strict=True)]
                 columns = [
                     pa.array(np.full(n, block)), batch["doc_id"].slice(first, n),
@@ -179,8 +218,8 @@ def _described(texts: pa.Table, pairs: pa.Table) -> pa.Table:
 def aligned(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
     """How the tokens of both tokenizers go together in every text of ``docs`` (doc_id, text).
 
-    ``vocabulary`` is a byte-level BPE file in JSON (a), ``model`` a serialised SentencePiece model
-    (b); both get the text with a space in front. Returns the numbers of tokens, groups and links;
+    ``vocabulary`` is a byte-level BPE file in JSON that splits texts before words (a), ``model`` a
+    serialised SentencePiece model (b); both get the text with a space in front. Returns the numbers of tokens, groups and links;
     ``n_best``, the links whose id pair is the most frequent of its b id in the corpus; ``count_sum``,
     the links in the corpus of every link's id pair, added up; and ``groups``, ``a1,a2|b1;a3|b2``.
     A text that is null, empty or not spelled in full by both has no tokens. Repeated rows count as
