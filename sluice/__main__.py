@@ -28,7 +28,7 @@ from sluice.plans.ingests import BATCH_BYTES, TRIGGER_SECONDS, launch
 from sluice.sources.messages import stream_message_files, stream_topic
 from sluice.streaming.ingest import ON_BAD, TableIngest
 
-MODULES = ("audits", "decoding", "ingests", "runs")
+MODULES = ("audits", "decoding", "ingests", "runs", "upkeep")
 
 
 def resolve(name: str):

@@ -162,3 +162,91 @@ def rate_limited_batches(rows: DataFrame, bounds: DataFrame, max_offsets: int) -
     return rows.join(starts, ["topic", "partition"]).withColumn(
         "batch_id", F.floor((F.col("offset") - F.col("__start")) / max_offsets).cast("long")
     ).drop("__start")
+
+
+def covered_offsets(commits: DataFrame) -> DataFrame:
+    """Disjoint offset ranges that each run has committed, per partition.
+
+    Ranges that overlap or touch become one, so that equal sets of offsets give equal ranges
+    however they were split into batches.
+    """
+    part = ["run_id", "topic", "partition"]
+    ranges = commits.where("end_offset > start_offset").select(*part, "start_offset", "end_offset").distinct()
+    order = Window.partitionBy(*part).orderBy("start_offset", "end_offset")
+    reach = F.max("end_offset").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.col("start_offset") <= reach, 0).otherwise(1)
+    numbered = ranges.withColumn("__new", starts).withColumn("__range", F.sum("__new").over(order))
+    return numbered.groupBy(*part, "__range").agg(
+        F.min("start_offset").alias("start_offset"), F.max("end_offset").alias("end_offset")
+    ).drop("__range")
+
+
+def superseded_runs(runs: DataFrame, commits: DataFrame) -> DataFrame:
+    """(run_id, superseded_by) for runs whose offsets a later run of the topic holds as well.
+
+    Of several such runs the latest launched is named; launches at the same time are ordered by
+    run id.  A run without commits holds nothing, so any later run of its topic supersedes it.
+    """
+    own = runs.select("run_id", "topic", "launched_at")
+    covered = covered_offsets(commits).join(own.select("run_id", "topic"), ["run_id", "topic"], "left_semi").drop("topic")
+    needed = own.join(covered.groupBy("run_id").agg(F.count(F.lit(1)).alias("needed")), "run_id", "left")
+    later = own.select(F.col("run_id").alias("later"), "topic", F.col("launched_at").alias("later_at"))
+    pairs = needed.join(later, "topic").where(
+        F.struct("later_at", "later") > F.struct("launched_at", "run_id")
+    )
+    inner, outer = covered.alias("i"), covered.alias("o")
+    held = (
+        pairs.select("run_id", "later")
+        .join(inner, "run_id")
+        .join(outer, (F.col("o.run_id") == F.col("later")) & (F.col("o.partition") == F.col("i.partition")))
+        .where("o.start_offset <= i.start_offset and o.end_offset >= i.end_offset")
+        .groupBy(F.col("i.run_id").alias("run_id"), "later")
+        .agg(F.count(F.lit(1)).alias("held"))
+    )
+    return (
+        pairs.join(held, ["run_id", "later"], "left")
+        .where(F.coalesce("held", F.lit(0)) == F.coalesce("needed", F.lit(0)))
+        .groupBy("run_id")
+        .agg(F.max_by("later", F.struct("later_at", "later")).alias("superseded_by"))
+    )
+
+
+# Ends and commits are compared within blocks of time of this length, then across the blocks.
+_LAG_BLOCK_SECONDS = 3600
+
+
+def batch_lag(commits: DataFrame, ends: DataFrame) -> DataFrame:
+    """Per run and micro-batch: offsets of the topic that were still unread when it committed.
+
+    ``ends`` lists observations (topic, partition, observed_at, start_offset, end_offset).  Every
+    partition seen by the time of the commit counts, also one without records in the batch: its
+    largest end so far, less the furthest offset that this or a lower batch of the run has read
+    (without any, the partition's smallest start so far).  A partition never counts as negative.
+    """
+    batches = commits.groupBy("run_id", "topic", "batch_id").agg(F.max("committed_at").alias("committed_at"))
+    ends = ends.withColumn("partition", F.col("partition").cast("int"))
+    part = ["topic", "partition"]
+    due = batches.join(ends.select(*part).distinct(), "topic")
+
+    seen = ends.select(*part, F.col("observed_at").alias("at"), "start_offset", "end_offset")
+    events = seen.unionByName(due.withColumnRenamed("committed_at", "at"), allowMissingColumns=True)
+    events = events.withColumn("block", F.floor(F.unix_seconds("at") / _LAG_BLOCK_SECONDS))
+    so_far = Window.partitionBy(*part, "block").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*part).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = events.groupBy(*part, "block").agg(F.max("end_offset").alias("e"), F.min("start_offset").alias("s")).select(
+        *part, "block", F.max("e").over(earlier).alias("end_before"), F.min("s").over(earlier).alias("start_before")
+    )
+    known = (
+        events.select("*", F.max("end_offset").over(so_far).alias("e"), F.min("start_offset").over(so_far).alias("s"))
+        .where("run_id is not null")
+        .join(blocks, [*part, "block"])
+        .select("run_id", "batch_id", *part, F.greatest("e", "end_before").alias("end"), F.least("s", "start_before").alias("start"))
+    )
+    read = commits.groupBy("run_id", "batch_id", *part).agg(F.max("end_offset").alias("read"))
+    batch_order = Window.partitionBy("run_id", *part).orderBy("batch_id")
+    position = F.coalesce(F.max("read").over(batch_order), "start")
+    behind = known.join(read, ["run_id", "batch_id", *part], "left").withColumn("behind", F.greatest(F.col("end") - position, F.lit(0)))
+    lag = behind.groupBy("run_id", "batch_id").agg(F.sum("behind").alias("lag"))
+    return batches.join(lag, ["run_id", "batch_id"], "left").select(
+        "run_id", "batch_id", "committed_at", F.coalesce("lag", F.lit(0)).cast("long").alias("lag")
+    )

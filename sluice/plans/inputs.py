@@ -27,6 +27,16 @@ def topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return messages(spark, folder).where(F.col("topic") == name)
 
 
+def later_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of a second staging, which carries the partitions on."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(folder, "later_messages"))
+
+
+def topic_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each partition reached, over time."""
+    return spark.read.parquet(table_path(folder, "topic_end_offsets"))
+
+
 def commits(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, "offset_commits"))
 

@@ -67,6 +67,7 @@ def replay_run(
     table: str | None = None,
     stages=(lowercase_column,),
     preview_rows: int = 10,
+    files_per_batch: bool = False,
 ) -> TableIngest:
     """Write every committed batch of ``run_id`` to a table of the run, wave by wave.
 
@@ -81,7 +82,7 @@ def replay_run(
     ingest = TableIngest(
         spark, spec, table, run_checkpoint(spark, table, fresh_incarnation()), topic=topic,
         stages=list(stages), fmt=fmt, on_bad="drop", sink_mode=sink_mode, run_id=run_id,
-        preview_rows=preview_rows,
+        preview_rows=preview_rows, files_per_batch=files_per_batch,
     )
     ingest.create_tables()
     listings = listed_batches(
@@ -184,6 +185,11 @@ def commit_log_validation(spark: SparkSession, folder: str) -> DataFrame:
     return cm.commit_log_problems(inputs.commits(spark, folder))
 
 
+def live_ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each run was behind its topic's end whenever a batch committed."""
+    return cm.batch_lag(inputs.commits(spark, folder), inputs.topic_ends(spark, folder))
+
+
 def _coordinate_counts(spark: SparkSession, folder: str) -> DataFrame:
     accepted, _ = split_specs(read_specs(inputs.schemas(spark, folder)))
     status = decode_status(inputs.messages(spark, folder), accepted)

@@ -9,6 +9,8 @@ with Hive support.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,3 +154,78 @@ def merge_by_key(
         return n
     finally:
         new_rows.unpersist()
+
+
+class ContentChanged(RuntimeError):
+    """A rewritten table that would not hold the same rows as before."""
+
+
+def table_folder(spark: SparkSession, table: str) -> str:
+    """Where the files of a table lie."""
+    described = spark.sql(f"DESCRIBE FORMATTED {quote(table)}")
+    return described.where(F.col("col_name") == "Location").first()["data_type"]
+
+
+def _folder(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def content_digest(df: DataFrame) -> tuple:
+    """Number of rows and sums of their hashes: equal for the same rows in any order."""
+    digests = [F.sum(F.xxhash64(*df.columns, F.lit(seed)).cast("decimal(38,0)")) for seed in (0, 1)]
+    return tuple(df.agg(F.count(F.lit(1)), *digests).first())
+
+
+def replace_rows(rows: DataFrame, table: str, same_rows: bool = False, remove_old: bool = False) -> None:
+    """Let ``table`` hold ``rows`` instead of its own; they may be computed from it.
+
+    The rows are written to a new folder beside the old one, and the table is then pointed at it in
+    one change of the catalog: a failure before leaves the table as it was.  With ``same_rows`` the
+    new files must hold the same rows as the table, or ``ContentChanged`` is raised.  The old
+    files stay, for readers that still use them, unless ``remove_old`` says that the caller made
+    them in this run and nothing reads them any more.  Not for partitioned tables.
+    """
+    spark = rows.sparkSession
+    spark.catalog.refreshTable(table)
+    current = spark.read.table(table)
+    fmt = spark.sql(f"DESCRIBE FORMATTED {quote(table)}").where(F.col("col_name") == "Provider").first()["data_type"]
+    old = table_folder(spark, table)
+    new = f"{old.rstrip('/').split('__v')[0]}__v{uuid.uuid4().hex}"
+    rows.select(*current.columns).write.format(fmt).save(new)
+    if same_rows:
+        written = spark.read.schema(current.schema).format(fmt).load(new)
+        if content_digest(written) != content_digest(current):
+            raise ContentChanged(f"{new} does not hold the rows of {table}; the table stays as it is")
+    spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{new}'")
+    spark.catalog.refreshTable(table)
+    if remove_old:
+        folder, files = _folder(spark, old)
+        files.delete(folder, True)
+
+
+def compact_table(spark: SparkSession, table: str, file_bytes: int = 256 << 20, remove_old: bool = False) -> int:
+    """Rewrite a table's small files as few files of about ``file_bytes``; returns how many.
+
+    Rows are not shuffled: each task reads as many small files as make up one large file.  See
+    ``replace_rows`` for failures and for ``remove_old``.
+    """
+    folder, files = _folder(spark, table_folder(spark, table))
+    n = max(1, -(-files.getContentSummary(folder).getLength() // file_bytes))
+    spark.catalog.refreshTable(table)
+    replace_rows(spark.read.table(table).coalesce(n), table, same_rows=True, remove_old=remove_old)
+    return n
+
+
+def merge_latest(incoming: DataFrame, table: str, keys: list[str], order: list[str], remove_old: bool = False) -> None:
+    """Keep, for every key, the row of ``table`` or ``incoming`` that is last by ``order``.
+
+    Rows of both have the table's columns.  The result does not depend on which rows come first or
+    come again, as long as deletions stay in the table as rows.  Each merge writes the table anew:
+    it suits states that are small beside the changes that make them.
+    """
+    current = incoming.sparkSession.read.table(table)
+    rest = [c for c in current.columns if c not in keys]
+    both = current.unionByName(incoming.select(*current.columns))
+    last = both.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("last"))
+    replace_rows(last.select(*keys, "last.*"), table, remove_old=remove_old)

@@ -124,6 +124,11 @@ class TableIngest:
     preview_rows: int = 10
     preview: Callable[[int, list[Row]], None] | None = print_preview
     run_id: str | None = None
+    # Latest (partition, start_offset, end_offset) of the topic; a live run then reports its lag.
+    topic_ends: Callable[[], DataFrame] | None = None
+    # Give every batch of a bulk write files of its own, as a live run does.
+    files_per_batch: bool = False
+    _read_to: dict[int, int] | None = field(default=None, init=False, repr=False)
     _logged: set[int] | None = field(default=None, init=False, repr=False)
     metrics: list[dict] = field(default_factory=list, init=False, repr=False)
     previews: dict[int, list[Row]] = field(default_factory=dict, init=False, repr=False)
@@ -327,6 +332,9 @@ class TableIngest:
                     m["batch_id"], self.table, m["n_read"], m["n_written"], m["n_bad"],
                 )
             self._record(current_ranges, todo, metrics, n_rows)
+            if self.topic_ends is not None:
+                metrics[-1]["lag"] = lag = self._lag()
+                log.info("%s is %s offsets behind its topic after batch %s", self.table, lag, todo[-1])
             self._may_hold_unlogged = False
             self.metrics = (self.metrics + metrics)[-RECENT_BATCHES:]
             return metrics
@@ -386,10 +394,13 @@ class TableIngest:
                 F.col("decode_error").alias("bad_reason"), F.col(PAYLOAD).alias("value"), "batch_id",
             )
             out = flagged_good.unionByName(bad)
+        dealt = out
+        if self.files_per_batch:
+            dealt = out.repartitionById(RECENT_BATCHES, F.pmod("batch_id", F.lit(RECENT_BATCHES)).cast("int"))
         if self.sink_mode == "overwrite_partition":
-            overwrite_partitions(out, self.table)
+            overwrite_partitions(dealt, self.table)
         else:
-            self._append(out.drop("batch_id"), self.table, unlogged)
+            self._append(dealt.drop("batch_id"), self.table, unlogged)
         if self.on_bad == "quarantine":
             bad = decoded.where(F.col("decode_error").isNotNull()).select(
                 "topic", "partition", "offset", F.col(PAYLOAD).alias("value"),
@@ -456,6 +467,20 @@ class TableIngest:
         log_rows.coalesce(1).write.mode("append").parquet(self.sink_log_path)
         self._logged.update(batch_ids)
 
+    def _lag(self) -> int:
+        """Offsets of the topic that this run has not read yet; a few rows per Kafka partition."""
+        commits = self.spark.read.parquet(self.commit_log_path)
+        if self._read_to is not None:
+            commits = commits.where(F.col("batch_id") >= max(self._logged))
+        ends = commits.groupBy("partition").agg(F.max("end_offset").alias("end")).collect()
+        self._read_to = self._read_to or {}
+        for r in ends:
+            self._read_to[r["partition"]] = max(r["end"], self._read_to.get(r["partition"], 0))
+        return sum(
+            max(r["end_offset"] - self._read_to.get(r["partition"], r["start_offset"]), 0)
+            for r in self.topic_ends().select("partition", "start_offset", "end_offset").collect()
+        )
+
     # -- streaming ----------------------------------------------------------
 
     def refresh(self) -> None:
