@@ -2,9 +2,11 @@
 
 The kernel compares words by the letter triples they share in order; gaps count, but less the
 wider they are, so an insult with letters inserted or spread out still resembles itself.
-Landmarks are the word stems most typical of toxic texts, so inflected forms match as well. A sentence is described by its best match
-to each landmark, mapped to the kernel's feature space (Nyström), and a linear support vector
-machine separates sentences of toxic texts from others. A text scores as its worst sentence.
+Landmarks are the word beginnings and words that hardly occur outside toxic texts, so inflected
+forms match as well. Where clean texts have words much like a landmark, only closer matches count.
+A sentence is described by its best match to each landmark, mapped to the kernel's feature space
+(Nyström), and a linear support vector machine separates sentences of toxic texts from others. A
+text scores as its worst sentence.
 """
 
 from __future__ import annotations
@@ -25,16 +27,23 @@ from sluice.llm.wordarrays import LOWER, NOT_ALPHANUMERIC, WHITE_SPACE, slices,
 
 TRIPLE = 3
 DECAY = 0.7
-LANDMARKS = 32
+LANDMARKS = 96
 #: Word beginnings of these lengths, and whole words, can become landmarks.
-STEMS = (4, 5, 6, 7)
-#: A landmark occurs in this share of the toxic texts at least.
-LEAST_SHARE = 0.01
-#: It also needs this log-likelihood ratio, far above what chance gives to one of a million
-#: stems, and this part of the highest one, so that words of a few copied texts stay out.
-LEAST_RATIO, LEAST_RATIO_PART = 20.0, 0.1
+STEMS = tuple(range(4, 13))
+#: A landmark is this many times as frequent in toxic texts as in others. The beginning of an insult
+#: that clean words share is not; then its longer forms are taken.
+LEAST_TIMES = 30
+#: It also needs this log-likelihood ratio, above what chance gives to one of a million stems, and
+#: this part of the highest one, so that words of a few copied texts stay out.
+LEAST_RATIO, LEAST_RATIO_PART = 15.0, 0.03
+#: Share of clean texts that may match a landmark.
+CLEAN_MATCHES = 0.001
 #: Longer words are compared in windows of this many bytes, half overlapping.
 WINDOW = 40
+#: Letters that a word may have beyond a landmark's before its match counts less.
+SPARE = 3
+#: Highest match of a word that does not begin with the landmark.
+UNLIKE = 0.95
 #: A word that holds less than this part of a landmark's triples does not resemble it.
 LEAST_MATCH = 0.5
 #: Labelled texts of each class that the model is fitted on.
@@ -49,6 +58,8 @@ _LETTER_BITS[48:58] = 1 << 26
 
 class Model(NamedTuple):
     landmarks: tuple[bytes, ...]
+    #: Least match that counts for each landmark.
+    least: np.ndarray
     #: Weight of each landmark match, and the intercept.
     weights: np.ndarray
     slope: float
@@ -84,11 +95,11 @@ def _padded(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarr
     return rows
 
 
-def matches(data: np.ndarray, start: np.ndarray, length: np.ndarray, landmarks: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def matches(data: np.ndarray, start: np.ndarray, length: np.ndarray, landmarks: tuple[bytes, ...], least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(word, landmark, match) for words of ``data`` that resemble a landmark.
 
-    A match is the kernel as a share of the landmark's own, 1 at most: 1 for a word that holds
-    the landmark whole, less where other letters stand in between.
+    A match is 1 for a word that begins with the landmark. For others it is the kernel as a share
+    of the landmark's own, less where other letters stand in between or the word is much longer.
     """
     none = np.zeros(0, np.int64)
     words, marks, values = [none], [none], [np.zeros(0, np.float32)]
@@ -106,11 +117,17 @@ def matches(data: np.ndarray, start: np.ndarray, length: np.ndarray, landmarks:
         own = subsequence_kernel(target, target)[0]
         for i in range(0, len(likely), 4096):
             part = likely[i : i + 4096]
-            share = subsequence_kernel(_padded(data, start[part], length[part]), target) / own
-            near = share >= LEAST_MATCH
+            letters_of = _padded(data, start[part], length[part])
+            share = subsequence_kernel(letters_of, target) / own
+            share = np.minimum(share * np.minimum((len(landmark) + SPARE) / length[part], 1), UNLIKE)
+            begins = length[part] >= len(landmark)
+            if begins.any():
+                begins[begins] = (letters_of[begins, : len(landmark)] == target).all(axis=1)
+            share[begins] = 1
+            near = share >= least[k]
             words.append(order[part[near]])
             marks.append(np.full(int(near.sum()), k))
-            values.append(np.minimum(share[near], 1))
+            values.append(share[near])
     return np.concatenate(words), np.concatenate(marks), np.concatenate(values)
 
 
@@ -163,7 +180,7 @@ def no_clean_words() -> np.ndarray:
     return np.zeros(1 << 20, np.uint64)
 
 
-def sentence_matches(data: np.ndarray, offsets: np.ndarray, landmarks: tuple[bytes, ...], clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sentence_matches(data: np.ndarray, offsets: np.ndarray, landmarks: tuple[bytes, ...], least: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, matches) of each sentence that resembles a landmark; matches has a column for each.
 
     ``clean`` remembers words without a match over the slices of a task, so each is compared once
@@ -174,7 +191,7 @@ def sentence_matches(data: np.ndarray, offsets: np.ndarray, landmarks: tuple[byt
     hashes, first, place = np.unique(span_hashes(text.data, start, start + length), return_index=True, return_inverse=True)
     slot = hashes & np.uint64(len(clean) - 1)
     new = np.flatnonzero(clean[slot] != hashes)
-    found, mark, value = matches(text.data, start[first[new]], length[first[new]], landmarks)
+    found, mark, value = matches(text.data, start[first[new]], length[first[new]], landmarks, least)
     without = np.delete(new, np.unique(found))
     clean[slot[without]] = hashes[without]
     found = new[found]
@@ -213,7 +230,7 @@ def _typical_stems(sample: DataFrame, limit: int) -> tuple[bytes, ...]:
     a, b = F.col("a"), F.col("n") - F.col("a")
     share = F.col("n") / F.lit(max(n1 + n0, 1))
     part = lambda x, total: x * F.log(F.greatest(x, F.lit(1e-9)) / (share * total))
-    ranked = counts.where((a >= max(5, LEAST_SHARE * n1)) & (a * n0 > 5 * b * n1)).select("stem", (part(a, n1) + part(b, n0)).alias("ratio"))
+    ranked = counts.where((a >= 5) & (a * n0 > LEAST_TIMES * b * n1)).select("stem", (part(a, n1) + part(b, n0)).alias("ratio"))
     top = ranked.where(F.col("ratio") >= LEAST_RATIO).orderBy(F.desc("ratio"), F.desc(F.length("stem")), "stem").limit(50 * limit).collect()
     chosen: list[bytes] = []
     for row in (r for r in top if r.ratio >= LEAST_RATIO_PART * top[0].ratio):
@@ -223,6 +240,22 @@ def _typical_stems(sample: DataFrame, limit: int) -> tuple[bytes, ...]:
     return tuple(chosen)
 
 
+def _witnesses(sample: DataFrame, landmarks: tuple[bytes, ...], least: np.ndarray):
+    """For each text of a bounded sample, the sentence that resembles the landmarks most."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        clean = no_clean_words()
+        for batch in batches:
+            best = np.zeros((batch.num_rows, len(landmarks)), np.float32)
+            for first, _, data, offsets in slices(batch["text"]):
+                row, found = sentence_matches(data, offsets, landmarks, least, clean)
+                order = np.argsort(found.sum(axis=1), kind="stable")
+                best[first + row[order]] = found[order]
+            yield pa.RecordBatch.from_arrays([pa.array(best.tolist(), pa.list_(pa.float32())), batch["toxic"]], ["matches", "toxic"])
+
+    return sample.mapInArrow(run, "matches array<float>, toxic int").toPandas()
+
+
 def fit(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Model:
     """Fit on ``labelled`` (doc_id, text, toxic), of which about ``per_class`` rows a class are used.
 
@@ -234,35 +267,36 @@ def fit(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Model:
     sample = checkpointed(sample)
     landmarks = _typical_stems(sample, LANDMARKS)
 
-    def witness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The sentence of each text that resembles the landmarks most."""
-        clean = no_clean_words()
-        for batch in batches:
-            best = np.zeros((batch.num_rows, len(landmarks)), np.float32)
-            for first, _, data, offsets in slices(batch["text"]):
-                row, found = sentence_matches(data, offsets, landmarks, clean)
-                order = np.argsort(found.sum(axis=1), kind="stable")
-                best[first + row[order]] = found[order]
-            yield pa.RecordBatch.from_arrays([pa.array(best.tolist(), pa.list_(pa.float32())), batch["toxic"]], ["matches", "toxic"])
-
-    found = sample.mapInArrow(witness, "matches array<float>, toxic int").toPandas() if landmarks else []
+    found = _witnesses(sample, landmarks, np.full(len(landmarks), LEAST_MATCH)) if landmarks else []
     if not len(found) or found.toxic.nunique() < 2:
         share = rows.agg(F.avg("toxic")).first()[0] or 0.0
-        return Model((), np.zeros(1), 0.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))))
+        return Model((), np.zeros(0), np.zeros(1), 0.0, float(np.log((share + 1e-6) / (1 - share + 1e-6))))
+    clean = np.array(found.matches[found.toxic == 0].tolist())
+    usual = np.quantile(clean, 1 - CLEAN_MATCHES, axis=0, method="higher")
+    least = np.clip(usual + 1e-3, LEAST_MATCH, 1).astype(np.float32)
+    found = _witnesses(sample, landmarks, least)
     # rows arrive in any order, on which the descent depends; equal samples give equal models
     found = found.assign(matches=found.matches.map(tuple)).sort_values(["matches", "toxic"])
     length = np.array([len(w) for w in landmarks])
     padded = np.zeros((len(landmarks), length.max()), np.uint8)
     for k, w in enumerate(landmarks):
         padded[k, : len(w)] = np.frombuffer(w, np.uint8)
+    # the landmarks as words, matched with each other as the words of a text are
     mutual = np.array([subsequence_kernel(padded, np.frombuffer(w, np.uint8)[None, :]) for w in landmarks], float)
-    mutual /= np.sqrt(np.outer(mutual.diagonal(), mutual.diagonal()))
+    mutual = np.minimum(mutual / mutual.diagonal()[:, None] * np.minimum((length[:, None] + SPARE) / length, 1), UNLIKE)
+    np.fill_diagonal(mutual, 1)
+    mutual[mutual < np.minimum(least, 1)[:, None]] = 0
     values, vectors = np.linalg.eigh((mutual + mutual.T) / 2)
     to_space = vectors / np.sqrt(np.maximum(values, 0.05)) @ vectors.T
     x, toxic = np.array(found.matches.tolist()), found.toxic.to_numpy() == 1
-    weights = svm.fit_hinge(svm.dense_rows(x @ to_space), np.where(toxic, 1, -1), len(landmarks))
+    # every match is learned from by itself, so that an insult also counts where it stands alone
+    text, mark = np.nonzero(x)
+    text = np.append(text, np.flatnonzero(~x.any(axis=1)))
+    single = np.zeros((len(text), len(landmarks)))
+    single[np.arange(len(mark)), mark] = x[text[: len(mark)], mark]
+    weights = svm.fit_hinge(svm.dense_rows(single @ to_space), np.where(toxic[text], 1, -1), len(landmarks))
     weights = np.append(to_space @ weights[:-1], weights[-1])
-    return Model(landmarks, weights, *svm.fit_probability(x @ weights[:-1] + weights[-1], toxic))
+    return Model(landmarks, least, weights, *svm.fit_probability(single @ weights[:-1] + weights[-1], toxic[text]))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -279,7 +313,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             margins = np.full(batch.num_rows, model.weights[-1])
             for first, _, data, offsets in slices(batch["text"]) if model.landmarks else ():
-                row, found = sentence_matches(data, offsets, model.landmarks, clean)
+                row, found = sentence_matches(data, offsets, model.landmarks, model.least, clean)
                 np.maximum.at(margins, first + row, found @ model.weights[:-1] + model.weights[-1])
             result = svm.probability(margins, model.slope, model.offset)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(result)], [*batch.schema.names, "score"])

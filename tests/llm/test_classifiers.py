@@ -60,9 +60,24 @@ def test_toxicity_sees_gapped_and_inflected_words(spark):
     assert [found[5000 + i] >= toxicity.THRESHOLD for i in range(len(texts))] == [True] * 3 + [False] * (1 + len(ODD))
 
 
+def test_toxicity_where_clean_words_begin_like_insults(spark):
+    chance = random.Random(8)
+    forms = ["er", "ung", "isch", "bar"]
+
+    def insult(words):  # made up: the word itself is harmless, its longer forms are not
+        words[chance.randrange(len(words))] = "grälmont" + chance.choice(forms)
+        return words
+
+    rows = labelled(chance, insult, 1500)
+    rows = [(i, t if toxic or i % 3 else f"{t} grälmont oui", toxic) for i, t, toxic in rows]
+    model = toxicity.fit(spark.createDataFrame(rows[:1000], "doc_id long, text string, toxic int"))
+    found = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame([r[:2] for r in rows[1000:]], "doc_id long, text string"), model).collect()}
+    assert all((found[i] >= toxicity.THRESHOLD) == bool(toxic) for i, _, toxic in rows[1000:])
+
+
 def test_an_insult_that_ends_the_data_is_found():
     data = np.frombuffer(b"eau oui. you dolt", np.uint8)  # made up for the test
-    row, found = toxicity.sentence_matches(data, np.array([0, 8, len(data)]), (b"dolt",), toxicity.no_clean_words())
+    row, found = toxicity.sentence_matches(data, np.array([0, 8, len(data)]), (b"dolt",), np.array([0.5]), toxicity.no_clean_words())
     assert row.tolist() == [1] and found.tolist() == [[1.0]]
 
 
