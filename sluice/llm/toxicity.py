@@ -118,12 +118,13 @@ def matches(data: np.ndarray, start: np.ndarray, length: np.ndarray, landmarks:
         for i in range(0, len(likely), 4096):
             part = likely[i : i + 4096]
             letters_of = _padded(data, start[part], length[part])
-            share = subsequence_kernel(letters_of, target) / own
-            share = np.minimum(share * np.minimum((len(landmark) + SPARE) / length[part], 1), UNLIKE)
             begins = length[part] >= len(landmark)
             if begins.any():
                 begins[begins] = (letters_of[begins, : len(landmark)] == target).all(axis=1)
-            share[begins] = 1
+            share = begins.astype(np.float32)
+            if least[k] <= UNLIKE:  # else no resemblance can count
+                alike = subsequence_kernel(letters_of[~begins], target) / own
+                share[~begins] = np.minimum(alike * np.minimum((len(landmark) + SPARE) / length[part][~begins], 1), UNLIKE)
             near = share >= least[k]
             words.append(order[part[near]])
             marks.append(np.full(int(near.sum()), k))
