@@ -27,6 +27,7 @@ from sluice.operators.transforms import lowercase_column
 from sluice.plans.ingests import BATCH_BYTES, TRIGGER_SECONDS, launch
 from sluice.sources.messages import stream_message_files, stream_topic
 from sluice.streaming.ingest import ON_BAD, TableIngest
+from sluice.streaming.resent import FirstCopyIngest
 
 MODULES = ("audits", "decoding", "ingests", "runs", "upkeep")
 
@@ -52,6 +53,9 @@ def stream_parser() -> argparse.ArgumentParser:
     parser.add_argument("--on-bad", default="fail", choices=ON_BAD, help="what happens to unreadable messages")
     parser.add_argument("--trigger-seconds", type=int, default=TRIGGER_SECONDS)
     parser.add_argument("--max-offsets", type=int, help="most Kafka offsets in a micro-batch")
+    parser.add_argument("--resume", metavar="RUN_ID", help="go on with an earlier run instead of a new one")
+    parser.add_argument("--drop-resent", metavar="HEADER", help="write messages of a partition with an equal header once")
+    parser.add_argument("--remember", metavar="TIME", help="with --drop-resent: forget messages after e.g. '2 days'")
     return parser
 
 
@@ -61,9 +65,11 @@ def stream(spark: SparkSession, args: argparse.Namespace, stopped: threading.Eve
         messages = stream_topic(spark, args.servers, args.topic, max_offsets_per_trigger=args.max_offsets)
     else:
         messages = stream_message_files(spark, args.files, max_bytes_per_trigger=BATCH_BYTES)
+    once = {"writer": FirstCopyIngest, "header": args.drop_resent, "remember": args.remember} if args.drop_resent else {}
     ingest = launch(
         spark, messages, args.topic, args.spec, stages=[lowercase_column], fmt=args.format,
         on_bad=args.on_bad, trigger_seconds=args.trigger_seconds, bounded=False,
+        run_id=args.resume, resume=args.resume is not None, **once,
     )
     print(f"ingesting {args.topic} into {ingest.table}", flush=True)
     while ingest.query.isActive and not stopped.wait(0.5):

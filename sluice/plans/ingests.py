@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.avro import spec_schema
+from sluice.functions.avro import Field, parse_spec, spec_schema
 from sluice.operators.payloads import read_specs, rejected_specs, split_specs
+from sluice.operators.specs import resolution
 from sluice.operators.transforms import lowercase_column, trim_upper
 from sluice.plans import inputs
 from sluice.plans.decoding import CATALOG, CATALOG_SPEC, TAG_SPEC, TAGS, TELEMETRY
-from sluice.sinks.tables import create_table, merge_by_key, quote, with_offset_block
+from sluice.sinks.tables import change_schema, create_table, merge_by_key, quote, with_offset_block
 from sluice.sources.messages import MESSAGE_SCHEMA, key_text, stream_message_files
 from sluice.streaming.ingest import BadMessageError, TableIngest, decode_messages, run_until_drained
 from sluice.streaming.runs import fresh_incarnation, new_run_id, run_checkpoint, run_table
@@ -37,6 +38,8 @@ log = logging.getLogger("sluice.jobs")
 
 TRIGGER_SECONDS = 10
 SOURCE_FILE = "__file"
+#: Telemetry after its producers reordered and widened fields, dropped ``raw`` and planned ``site``.
+NEW_TELEMETRY_SPEC = "sensor:string,reading_id:long,value:double,scale:double,count:long,ok:boolean,site:string"
 # Files of about this size form a micro-batch, so that a backlog is not cached as a whole.
 BATCH_BYTES = 16 << 30
 
@@ -74,9 +77,9 @@ def ddl_schema(spark: SparkSession, ddl: str) -> T.StructType:
     return spark.createDataFrame([], ddl).schema
 
 
-def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _message_stream(spark: SparkSession, folder: str, name: str = inputs.MESSAGES_FILE) -> DataFrame:
     # a pattern, so that one file and a folder of part files are both read as a stream
-    path = f"{folder.rstrip('/')}/{inputs.MESSAGES_FILE[:-1]}[{inputs.MESSAGES_FILE[-1]}]"
+    path = f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}]"
     return stream_message_files(spark, path, max_bytes_per_trigger=BATCH_BYTES)
 
 
@@ -84,7 +87,7 @@ def launch(
     spark: SparkSession,
     source: str | DataFrame,
     topic: str,
-    spec: str,
+    spec: str | list[Field],
     stages=(),
     fmt: str = "parquet",
     on_bad: str = "drop",
@@ -95,6 +98,10 @@ def launch(
     trigger_seconds: int = TRIGGER_SECONDS,
     bounded: bool = True,
     drain: bool = False,
+    resume: bool = False,
+    checkpoint: str | None = None,
+    writer: type[TableIngest] = TableIngest,
+    **options,
 ) -> TableIngest:
     """Run one ingest of ``topic`` into a run table and return its writer.
 
@@ -103,16 +110,18 @@ def launch(
     trigger and stops.  Otherwise the stream takes one micro-batch per
     ``trigger_seconds``: with ``drain`` it is stopped once everything present
     is processed, else it keeps running until ``ingest.stop()``.
+    With ``resume`` the run ``run_id`` goes on in its table, after the last message it has read;
+    another ``checkpoint`` lets it read a source from the start. ``options`` go to the ``writer``.
     """
     run_id = run_id or new_run_id()
     table = table or run_table(run_id)
-    checkpoint = run_checkpoint(spark, table, fresh_incarnation() if replace else None)
-    cls = FileCheckedIngest if checked_files else TableIngest
+    checkpoint = checkpoint or run_checkpoint(spark, table, fresh_incarnation() if replace else None)
+    cls = FileCheckedIngest if checked_files else writer
     ingest = cls(
         spark, spec, table, checkpoint, topic=topic, stages=stages, fmt=fmt,
-        on_bad=on_bad, run_id=run_id,
+        on_bad=on_bad, run_id=run_id, **options,
     )
-    ingest.create_tables(replace=replace)
+    ingest.create_tables(replace=replace, if_not_exists=resume)
     stream = _message_stream(spark, source) if isinstance(source, str) else source
     if bounded:
         ingest.run_to_end(ingest.start(stream, available_now=True))
@@ -177,6 +186,23 @@ def message_file_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, ingest.table)
 
 
+def ingest_after_spec_change(spark: SparkSession, folder: str) -> DataFrame:
+    """telemetry in one table whose record spec changes between two stagings of messages.
+
+    Rows written before the change stay where they are and are read by the new spec. Producers
+    still send the old layout, so later payloads are decoded by it and resolved to the new one.
+    """
+    old = inputs.fields_of(spark, folder, TELEMETRY)
+    first = launch(spark, folder, TELEMETRY, old)
+    to_new_spec = resolution(old, NEW_TELEMETRY_SPEC)
+    change_schema(spark, first.table, spec_schema(parse_spec(NEW_TELEMETRY_SPEC)))
+    launch(
+        spark, _message_stream(spark, folder, inputs.LATER_MESSAGES_FILE), TELEMETRY, old, stages=[to_new_spec],
+        run_id=first.run_id, resume=True, checkpoint=run_checkpoint(spark, first.table, fresh_incarnation()),
+    )
+    return _read(spark, first.table)
+
+
 def telemetry_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """telemetry decoded by its registered typed spec into the run's ORC table."""
     spec = inputs.spec_of(spark, folder, TELEMETRY)

@@ -13,6 +13,7 @@ from sluice.functions.avro import Field, parse_spec
 from sluice.sources.messages import MESSAGE_SCHEMA
 
 MESSAGES_FILE = "messages.parquet"
+LATER_MESSAGES_FILE = "later_messages.parquet"
 
 
 def table_path(folder: str, name: str) -> str:

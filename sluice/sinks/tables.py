@@ -204,6 +204,27 @@ def replace_rows(rows: DataFrame, table: str, same_rows: bool = False, remove_ol
         files.delete(folder, True)
 
 
+def change_schema(spark: SparkSession, table: str, schema: T.StructType) -> None:
+    """Give a Parquet table new columns without rewriting its files.
+
+    Files are read by column name: moved columns are found, missing ones are null, left out ones
+    are skipped, and int and float values are read as long and double.  A column that comes back
+    later shows its old values again.  Only the catalog changes, and at every step the files
+    belong to ``table`` or to ``<table>__next``.  Afterwards the table is an external one, so
+    dropping it leaves its files.  Not for partitioned tables.
+    """
+    described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE FORMATTED {quote(table)}").collect()}
+    if described["Provider"].lower() != "parquet" or "# Partition Information" in described:
+        raise ValueError(f"{table} is not an unpartitioned Parquet table")
+    files, following = described["Location"], f"{table}__next"
+    spark.sql(f"CREATE TABLE {quote(following)} ({_columns_ddl(schema)}) USING parquet LOCATION '{files}'")
+    # dropping a managed table deletes its folder, so it is given one that does not exist
+    spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{files.rstrip('/')}__left{uuid.uuid4().hex}'")
+    spark.sql(f"DROP TABLE {quote(table)}")
+    spark.sql(f"ALTER TABLE {quote(following)} RENAME TO {quote(table)}")
+    spark.catalog.refreshTable(table)
+
+
 def compact_table(spark: SparkSession, table: str, file_bytes: int = 256 << 20, remove_old: bool = False) -> int:
     """Rewrite a table's small files as few files of about ``file_bytes``; returns how many.
 

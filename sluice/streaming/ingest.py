@@ -38,6 +38,7 @@ import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -87,16 +88,16 @@ class RunStopped(RuntimeError):
 
 
 def decode_messages(
-    messages: DataFrame, fields: Sequence[Field] | str, topic: str | None = None
+    messages: DataFrame, fields: Sequence[Field] | str, topic: str | None = None, also: Sequence[str] = ()
 ) -> DataFrame:
     """Coordinates, decoded fields and ``decode_error`` of each message.
 
-    The payload bytes stay in column ``PAYLOAD`` and any ``batch_id`` column is
-    kept.  A decoded field named like a coordinate column is not supported.
+    The payload bytes stay in column ``PAYLOAD``; any ``batch_id`` column and those named in
+    ``also`` are kept.  A decoded field named like a coordinate column is not supported.
     """
     fields = parse_spec(fields) if isinstance(fields, str) else list(fields)
     src = messages if topic is None else messages.where(F.col("topic") == topic)
-    keep = _COORD_COLS + (["batch_id"] if "batch_id" in messages.columns else [])
+    keep = _COORD_COLS + (["batch_id"] if "batch_id" in messages.columns else []) + list(also)
     src = src.select(*keep, F.col("value").alias(PAYLOAD))
     return decode_avro(src, fields, value_col=PAYLOAD, keep=keep + [PAYLOAD])
 
@@ -128,6 +129,9 @@ class TableIngest:
     topic_ends: Callable[[], DataFrame] | None = None
     # Give every batch of a bulk write files of its own, as a live run does.
     files_per_batch: bool = False
+    # Columns of each message's place (partition, offset) that rows start with.
+    coordinates: Sequence[str] = ()
+    output_mode: ClassVar[str] = "append"
     _read_to: dict[int, int] | None = field(default=None, init=False, repr=False)
     _logged: set[int] | None = field(default=None, init=False, repr=False)
     metrics: list[dict] = field(default_factory=list, init=False, repr=False)
@@ -150,7 +154,7 @@ class TableIngest:
     # -- shapes -------------------------------------------------------------
 
     def _good_rows(self, decoded: DataFrame) -> DataFrame:
-        out = decoded.select(*[f.name for f in self.fields])
+        out = decoded.select(*self.coordinates, *[f.name for f in self.fields])
         for stage in self.stages:
             out = out.transform(stage)
         return out
@@ -417,7 +421,7 @@ class TableIngest:
         """
         if batch_id is not None:
             return self._good_rows(good).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        out = good.select(*[f.name for f in self.fields], "batch_id")
+        out = good.select(*self.coordinates, *[f.name for f in self.fields], "batch_id")
         for stage in self.stages:
             out = stage(out)
             if "batch_id" not in out.columns:
@@ -525,7 +529,7 @@ class TableIngest:
         """Start the streaming ingest; the table must already exist (``create_tables``)."""
         writer = self.decode(messages_stream).writeStream.foreachBatch(self.foreach_batch).option(
             "checkpointLocation", f"{self.checkpoint.rstrip('/')}/stream"
-        )
+        ).outputMode(self.output_mode)
         if query_name:
             writer = writer.queryName(query_name)
         if available_now:
