@@ -24,14 +24,18 @@ WINDOW = 8  # a power of two
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-#: Groups with fewer documents than this borrow the sketch of their language, then of the table.
-MIN_GROUP = 200
+#: Quartiles of a language count as much in those of its sources as this many documents do, and
+#: quartiles of the whole table as much in those of a language.
+BORROWED = 50
 
-#: Measures with an adaptive fence (symbols per word, share of repeated lines, characters per
-#: word), and the room above the upper quartile that is always allowed.
-FENCED = {"symbol_rate": 0.10, "dup_line_rate": 0.50, "word_length": 5.0}
-#: Widths of the band between median and upper quartile that a measure may lie above the quartile.
-FENCE_WIDTHS = 6.0
+#: Measures with an adaptive fence: the count, what it is set against, and how many interquartile
+#: ranges a document may lie above the upper quartile of its group. Measures are logarithms of
+#: (count + 1) / (whole + 1): they spread within a group even where most counts are 0.
+FENCED = {
+    "symbol_level": ("n_symbols", "n_words", 1.5),
+    "dup_line_level": ("n_dup_lines", "n_lines", 1.3),
+    "word_length_level": ("word_chars", "n_words", 5.0),
+}
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -94,18 +98,16 @@ def text_counts(text: Column) -> Column:
 
 
 def measured(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the column ``m``: the counts of each whole text, rates made of them, and
-    whether it fails the base rules."""
-    rate = lambda c, part, whole: c[part] / F.greatest(c[whole], F.lit(1))
+    """``docs`` with the column ``m``: the counts of each whole text, the fenced measures made of
+    them, and whether it fails the base rules."""
+    level = lambda c, part, whole: F.log((c[part] + 1) / (c[whole] + 1))
     return docs.withColumn(
         "m",
         bound(
             text_counts(F.coalesce(F.col(text), F.lit(""))),
             lambda c: F.struct(
                 *[c[x].alias(x) for x in COUNTS],
-                rate(c, "n_symbols", "n_words").alias("symbol_rate"),
-                rate(c, "n_dup_lines", "n_lines").alias("dup_line_rate"),
-                rate(c, "word_chars", "n_words").alias("word_length"),
+                *[level(c, part, whole).alias(x) for x, (part, whole, _) in FENCED.items()],
                 ((c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > MAX_REPEAT_PERCENT * c["n_words"])).alias("base_failed"),
             ),
         ),
@@ -115,8 +117,11 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
 def fences(measures: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Upper fences per (lang, source), from sketches over every row with the column ``m``.
 
-    Documents that fail the base rules do not shape the thresholds. Small groups take the
-    merged sketch of their language, or of the whole table where that is small too.
+    Documents that fail the base rules do not shape the thresholds. The quartiles of a group are
+    drawn towards those of its language, and these towards the whole table's, the more so the
+    fewer documents there are: see ``BORROWED``. Without a language, a group is drawn towards the
+    table. No group counts as more uniform than the median group: masses of copies in one source
+    would else shut out its other documents.
     """
     passed = measures.where(~F.col("m.base_failed"))
     per_group = passed.groupBy(F.col(lang).alias("lang"), F.col(source).alias("source")).agg(
@@ -130,22 +135,32 @@ def fences(measures: DataFrame, lang: str = "lang", source: str = "source") -> D
         .join(per_lang.alias("l"), F.col("g.lang").eqNullSafe(F.col("l.lang")))
         .crossJoin(F.broadcast(overall).alias("o"))  # one row
     )
-    limits = []
-    for name, room in FENCED.items():
-        sketch = F.when(F.col("g.n") >= MIN_GROUP, F.col(f"g.{name}")).when(F.col("l.n") >= MIN_GROUP, F.col(f"l.{name}")).otherwise(F.col(f"o.{name}"))
-        median, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        limits.append((upper + FENCE_WIDTHS * (upper - median) + room).alias(f"max_{name}"))
-    return joined.select(F.col("g.lang").alias("f_lang"), F.col("g.source").alias("f_source"), F.struct(*limits).alias("f"))
+
+    def quartile(name: str, q: float) -> Column:
+        own = lambda level: F.kll_sketch_get_quantile_double(F.col(f"{level}.{name}"), F.lit(q))
+        drawn = lambda level, outer: (F.col(f"{level}.n") * own(level) + BORROWED * outer) / (F.col(f"{level}.n") + BORROWED)
+        return drawn("g", F.when(F.col("g.lang").isNull(), own("o")).otherwise(drawn("l", own("o"))))
+
+    ranges = [F.struct(quartile(x, 0.75).alias("upper"), (quartile(x, 0.75) - quartile(x, 0.25)).alias("range")).alias(x) for x in FENCED]
+    groups = joined.select(F.col("g.lang").alias("f_lang"), F.col("g.source").alias("f_source"), *ranges)
+    usual = groups.agg(*[F.median(F.col(x)["range"]).alias(f"usual_{x}") for x in FENCED])
+    limit = lambda x, widths: F.col(x)["upper"] + widths * F.greatest(F.col(x)["range"], F.col(f"usual_{x}"))
+    limits = F.struct(*[limit(x, widths).alias(f"max_{x}") for x, (_, _, widths) in FENCED.items()])
+    return groups.crossJoin(F.broadcast(usual)).select("f_lang", "f_source", limits.alias("f"))  # one row
 
 
 def judged(measures: DataFrame, limits: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """``measures`` with the column ``kept``: base rules passed and every rate within its fence."""
+    """``measures`` with the column ``kept``: base rules passed and every measure within its fence.
+
+    A text without a single symbol or repeated line is never above the fence for them.
+    """
     inside = F.lit(True)
-    for name in FENCED:
-        inside &= F.coalesce(F.col("m")[name] <= F.col("f")[f"max_{name}"], F.lit(True))
-    same_group = F.col(lang).eqNullSafe(F.col("f_lang")) & F.col(source).eqNullSafe(F.col("f_source"))
-    found = measures.join(limits, same_group, "left")
-    return found.select(*measures.columns, (~F.col("m.base_failed") & inside).alias("kept"))
+    for name, (count, _, _) in FENCED.items():
+        inside &= (F.col("m")[count] == 0) | F.coalesce(F.col("m")[name] <= F.col("_f")[f"max_{name}"], F.lit(True))
+    limits = limits.select(F.col("f_lang").alias("_lang"), F.col("f_source").alias("_source"), F.col("f").alias("_f"))
+    own = measures.select(F.struct(*measures.columns).alias("_row"), (~F.col("m.base_failed")).alias("_passed"), "m", F.col(lang).alias("_of_lang"), F.col(source).alias("_of_source"))
+    found = own.join(limits, F.col("_of_lang").eqNullSafe(F.col("_lang")) & F.col("_of_source").eqNullSafe(F.col("_source")), "left")
+    return found.select("_row.*", (F.col("_passed") & inside).alias("kept"))
 
 
 def apply_rules(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,11 @@
+import math
+import random
 import re
+import statistics
 from collections import Counter
 
+import pytest
+
 from sluice.llm import quality_rules
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -52,6 +57,54 @@ def test_fences_follow_the_group(spark):
     assert {r.doc_id for r in quality_rules.kept_documents(docs).collect()} == {i for i, k in kept.items() if k}
 
 
+def test_fences_are_drawn_from_quartiles(spark):
+    """Against exact quartiles: sketches of so few values are exact."""
+    rng = random.Random(5)
+    rows = []
+    for lang, source, size in [("en", "a", 90), ("en", "b", 30), ("de", "a", 61), (None, None, 3)]:
+        for _ in range(size):
+            words = [rng.choice(["#", "of", "longer", "words"]) + str(i) for i in range(rng.randint(20, 60))]
+            rows.append((len(rows), " ".join(words), lang, source))
+    measures = quality_rules.measured(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+
+    levels = {}
+    for _, text, lang, source in rows:
+        c = counted(text)
+        value = math.log((c["n_symbols"] + 1) / (c["n_words"] + 1))
+        for group in {(lang, source), (lang,), ()}:
+            levels.setdefault(group, []).append(value)
+
+    def quartile(group, q):
+        values = sorted(levels[group])
+        own = values[max(math.ceil(q * len(values)) - 1, 0)]
+        if not group:
+            return own
+        n, k = len(values), quality_rules.BORROWED
+        return (n * own + k * quartile(group[:-1] if group[0] else (), q)) / (n + k)
+
+    found = {(r.f_lang, r.f_source): r.f.max_symbol_level for r in quality_rules.fences(measures).collect()}
+    assert len(set(found.values())) == 4
+    spread = {group: quartile(group, 0.75) - quartile(group, 0.25) for group in found}
+    for group, fence in found.items():
+        room = quality_rules.FENCED["symbol_level"][2] * max(spread[group], statistics.median(spread.values()))
+        assert fence == pytest.approx(quartile(group, 0.75) + room)
+
+
+def test_copies_do_not_shut_out_other_documents(spark):
+    """Nine in ten documents of one source are copies with short words; the rest are as elsewhere."""
+    rng = random.Random(6)
+    prose = lambda: " ".join("x" * rng.randint(3, 9) + str(i) for i in range(60))
+    rows = [(prose(), "en", f"s{i % 5}") for i in range(500)] + [(PROSE.replace("w", "long"), "en", "s0")] * 900
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    assert quality_rules.apply_rules(docs).where("not kept").count() == 0
+
+
+def test_own_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(1, PROSE, "en", "s", 7, "x")], "doc_id long, text string, lang string, source string, f int, f_lang string")
+    row = quality_rules.apply_rules(docs).first()
+    assert (row.kept, row.f, row.f_lang) == (True, 7, "x")
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert quality_rules.apply_rules(docs).collect() == []
