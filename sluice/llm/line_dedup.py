@@ -117,6 +117,10 @@ def edited_lines(docs: DataFrame, hashes: DataFrame) -> DataFrame:
     variants = variants.select("x", "at", F.xxhash64("hash", "v.variant").alias("variant"), gap.alias("gap"), F.col("v.gone").alias("gone"))
     groups = checkpointed(_shared(variants, "variant"))
 
+    # Sums of word pairs are equal for some other orders of the same words, so that a group could hold
+    # lines that do not match its first one but each other. A hash of the words in order divides it.
+    before, after = F.slice("line", F.lit(1), F.col("gap")), F.slice("line", F.col("gap") + F.col("gone") + 1, F.size("line"))
+    groups = checkpointed(groups.join(text.select("at", "line"), "at").select("at", "gap", "gone", F.xxhash64("gap", before, after).alias("variant")))
     first = groups.groupBy("variant").agg(F.min("at").alias("first"))
     lead = groups.select("variant", F.col("at").alias("first"), F.col("gone").alias("first_gone")).join(first, ["variant", "first"]).dropDuplicates(["variant"])
     pairs = groups.join(lead, "variant").where("at > first").select("at", "gap", "gone", "first", "first_gone").distinct()

@@ -68,3 +68,15 @@ def test_very_long_lines_and_an_empty_table(spark):
     found = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_repeated_lines(docs).collect()}
     assert found == {1: (" ".join(words), 0), 2: ("end", 1)}
     assert line_dedup.without_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_lines_of_the_same_words_in_another_order(spark):
+    """An earlier line with equal word pairs must not hide the line that really matches."""
+    start = " ".join(f"w{i}" for i in range(8))
+    rows = [(i, f"{start} {end}") for i, end in enumerate(["a b a c a x p q", "a c a b a y p q", "a c a b a z p q"])]
+    chance = random.Random(8)
+    rows += [(10 + i, f"{start} of " + " ".join(chance.choices("ab", k=9))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert found == plain_dedup(rows)
+    assert found[1] and not found[2]
