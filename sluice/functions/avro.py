@@ -351,3 +351,28 @@ def decode_avro(
             if fld.kind == "string":
                 final_cols.append(F.when(ok, F.col(f"__avro_f{i}")).alias(f"{fld.name}__bytes"))
     return out.select(F.inline(F.array(F.struct(*final_cols))))
+
+
+def _length_bytes(n: Column) -> Column:
+    """Avro's encoding of a length of up to 31 bits: a zig-zag varint without needless bytes."""
+    raw = n.cast("long") * 2
+    parts = [F.unhex(F.lit(""))]
+    for i in range(5):
+        low = F.shiftright(raw, 7 * i).bitwiseAND(F.lit(0x7F))
+        more = F.when(raw >= (1 << 7 * (i + 1)), 0x80).otherwise(0)
+        byte = F.unhex(F.lpad(F.hex(low + more), 2, "0"))
+        parts.append(byte if i == 0 else F.when(raw >= (1 << 7 * i), byte).otherwise(parts[0]))
+    return F.concat(*parts[1:])
+
+
+def encode_avro(fields: list[Field] | str) -> Column:
+    """The bare Avro record of a row's columns named in ``fields``, which must all be strings.
+
+    Invalid UTF-8 is written as U+FFFD. A null field gives a null record, as the spec has no nulls.
+    """
+    fields = parse_spec(fields) if isinstance(fields, str) else fields
+    other = [f.name for f in fields if f.kind != "string"]
+    if other or not fields:
+        raise SpecError(f"only records of strings can be written, not the fields {other}")
+    texts = [F.make_valid_utf8(F.col(f"`{f.name}`")).cast("binary") for f in fields]
+    return F.concat(*[part for text in texts for part in (_length_bytes(F.octet_length(text)), text)])

@@ -77,7 +77,8 @@ def ddl_schema(spark: SparkSession, ddl: str) -> T.StructType:
     return spark.createDataFrame([], ddl).schema
 
 
-def _message_stream(spark: SparkSession, folder: str, name: str = inputs.MESSAGES_FILE) -> DataFrame:
+def message_stream(spark: SparkSession, folder: str, name: str = inputs.MESSAGES_FILE) -> DataFrame:
+    """The staged message files of a data folder as a stream."""
     # a pattern, so that one file and a folder of part files are both read as a stream
     path = f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}]"
     return stream_message_files(spark, path, max_bytes_per_trigger=BATCH_BYTES)
@@ -122,7 +123,7 @@ def launch(
         on_bad=on_bad, run_id=run_id, **options,
     )
     ingest.create_tables(replace=replace, if_not_exists=resume)
-    stream = _message_stream(spark, source) if isinstance(source, str) else source
+    stream = message_stream(spark, source) if isinstance(source, str) else source
     if bounded:
         ingest.run_to_end(ingest.start(stream, available_now=True))
     elif drain:
@@ -145,7 +146,7 @@ def topic_message_read(spark: SparkSession, folder: str) -> DataFrame:
     """
     run_id = new_run_id()
     table = f"{run_table(run_id)}_messages"
-    stream = _message_stream(spark, folder).where(F.col("topic") == TAGS).select(
+    stream = message_stream(spark, folder).where(F.col("topic") == TAGS).select(
         key_text("key").alias("msg_key"), "value", "partition", "offset"
     )
     create_table(spark, table, stream.schema)
@@ -197,7 +198,7 @@ def ingest_after_spec_change(spark: SparkSession, folder: str) -> DataFrame:
     to_new_spec = resolution(old, NEW_TELEMETRY_SPEC)
     change_schema(spark, first.table, spec_schema(parse_spec(NEW_TELEMETRY_SPEC)))
     launch(
-        spark, _message_stream(spark, folder, inputs.LATER_MESSAGES_FILE), TELEMETRY, old, stages=[to_new_spec],
+        spark, message_stream(spark, folder, inputs.LATER_MESSAGES_FILE), TELEMETRY, old, stages=[to_new_spec],
         run_id=first.run_id, resume=True, checkpoint=run_checkpoint(spark, first.table, fresh_incarnation()),
     )
     return _read(spark, first.table)
@@ -242,7 +243,7 @@ def ingest_fail_on_bad_message(spark: SparkSession, folder: str) -> DataFrame:
         stages=[lowercase_column], on_bad="fail", run_id=run_id,
     )
     ingest.create_tables()
-    query = ingest.start(_message_stream(spark, folder), available_now=True)
+    query = ingest.start(message_stream(spark, folder), available_now=True)
     failed, message = False, None
     try:
         ingest.run_to_end(query)
