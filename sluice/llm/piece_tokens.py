@@ -1,10 +1,14 @@
 """Encode and decode texts with the pieces of a SentencePiece model.
 
-The ids are those that SentencePiece gives. A BPE model's scores are merge ranks, which do not add
-up, so its merges are left to SentencePiece. For a unigram model, an Aho-Corasick automaton over all
-pieces reads a text once: at every position its output links name the pieces that end there, and
-each relaxes the best score of a segmentation up to that position (Viterbi). Characters that no
-piece covers fall back to byte pieces, so that decoding gives back every text exactly.
+An Aho-Corasick automaton over all pieces reads a text once. At every position its output links
+name the pieces that end there, and the best one of them is kept (Viterbi). The ids are those that
+SentencePiece gives, so what is best depends on the model:
+
+* unigram: the piece with which the segmentation up to here has the highest total score;
+* BPE: the piece that merging leaves next to the piece kept where it starts. Only one does. Scores
+  of BPE pieces are merge ranks and do not add up.
+
+Characters that no piece covers fall back to byte pieces, so that decoding gives back every text exactly.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ import math
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -22,8 +28,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPACE = "▁"
-#: Encoded units kept per task; the cache starts anew beyond that.
-CACHED = 100_000
+#: Encoded units, and pairs of pieces, that a task remembers.
+CACHED = 1 << 18
+
+#: Parts of a piece, each with the rank of the merge that takes it up.
+Ends = list[tuple[str, float]]
 
 
 class Pieces:
@@ -40,6 +49,9 @@ class Pieces:
         usual = [i for i in range(n) if not (given.is_control(i) or given.is_unknown(i) or given.is_unused(i) or given.is_byte(i))]
         scores = [given.get_score(i) for i in usual]
         self.text = {i: given.id_to_piece(i) for i in usual}
+        self.rank = {self.text[i]: -s for i, s in zip(usual, scores, strict=True)}
+        self.ends: dict[int, tuple[Ends, Ends] | None] = {}
+        self.neighbours = lru_cache(CACHED)(self.stay_apart)
         self.bytes = {int(given.id_to_piece(i)[1:-1], 16): i for i in range(n) if given.is_byte(i)}
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.automaton = ahocorasick.Automaton()
@@ -52,13 +64,13 @@ class Pieces:
         # if no piece goes on with a space after another character, words are encoded one by one
         self.apart = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.text.values())
         self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if self.apart else "(?s).+")
-        self.ids_of_unit = given.encode if spec.trainer_spec.model_type == TrainerSpec.BPE else self.best
+        self.ids_of_unit = self.merged if spec.trainer_spec.model_type == TrainerSpec.BPE else self.best
         self.known: dict[str, list[int]] = {}
 
     def best(self, unit: str) -> list[int]:
         """Ids of the segmentation of ``unit`` with the highest total score."""
         n = len(unit)
-        score, back = [0.0] + [-math.inf] * n, [(0, -1)] * (n + 1)
+        score, kept = [0.0] + [-math.inf] * n, [-1] * (n + 1)
         done = 0
 
         def relax_unknown(upto: int) -> None:
@@ -66,7 +78,7 @@ class Pieces:
             nonlocal done
             while done < upto:
                 if score[done] + self.unknown_score > score[done + 1]:
-                    score[done + 1], back[done + 1] = score[done] + self.unknown_score, (done, -1)
+                    score[done + 1], kept[done + 1] = score[done] + self.unknown_score, -1
                 done += 1
 
         for last, (length, gain, i) in self.automaton.iter(unit):
@@ -74,15 +86,71 @@ class Pieces:
             relax_unknown(end - 1)
             total = score[end - length] + gain
             if total > score[end]:
-                score[end], back[end] = total, (end - length, i)
+                score[end], kept[end] = total, i
         relax_unknown(n)
-        ids, at = [], n
+        return self.path(unit, kept)
+
+    def merged(self, unit: str) -> list[int]:
+        """Ids of the pieces that merging the characters of ``unit`` by rank ends with."""
+        kept = [-1] * (len(unit) + 1)
+        neighbours = self.neighbours
+        for last, (length, _, i) in self.automaton.iter(unit):
+            if kept[last + 1] < 0 and neighbours(kept[last + 1 - length], i):
+                kept[last + 1] = i
+        return self.path(unit, kept)
+
+    def path(self, unit: str, kept: list[int]) -> list[int]:
+        """Ids from the piece kept at each position; -1 is a character without a piece."""
+        ids, at = [], len(unit)
         while at:
-            start, i = back[at]
-            ids.extend([i] if i >= 0 else reversed(self.as_bytes(unit[start:at])))
-            at = start
+            i = kept[at]
+            ids.extend([i] if i >= 0 else reversed(self.as_bytes(unit[at - 1])))
+            at -= len(self.text[i]) if i >= 0 else 1
         return ids[::-1]
 
+    def ends_of(self, i: int) -> tuple[Ends, Ends] | None:
+        """What stands at the left and at the right end of a piece while it is merged from characters.
+
+        Each part comes with the rank of the merge that takes it up. None if merging ends otherwise.
+        """
+        if i not in self.ends:
+            parts, left, right = list(self.text[i]), [], []
+            while len(parts) > 1:
+                rank, k = min((self.rank.get(a + b, math.inf), k) for k, (a, b) in enumerate(pairwise(parts)))
+                if rank == math.inf:
+                    break
+                if k == 0:
+                    left.append((parts[0], rank))
+                if k == len(parts) - 2:
+                    right.append((parts[-1], rank))
+                parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            whole = (self.text[i], math.inf)
+            self.ends[i] = ([*left, whole], [*right, whole]) if len(parts) == 1 else None
+        return self.ends[i]
+
+    def stay_apart(self, before: int, i: int) -> bool:
+        """Whether merging leaves piece ``i`` whole behind piece ``before`` (-1: nothing to merge with).
+
+        It does unless two parts that meet between them merge before either is taken up on its own
+        side. Of equal ranks, the merge further left comes first.
+        """
+        own = self.ends_of(i)
+        if own is None or before < 0:
+            return own is not None
+        lefts, rights = self.ends_of(before)[1], own[0]
+        a = b = 0
+        while True:
+            (left, left_until), (right, right_until) = lefts[a], rights[b]
+            rank = self.rank.get(left + right, math.inf)
+            if rank < left_until and rank <= right_until and rank < math.inf:
+                return False
+            if left_until == right_until == math.inf:
+                return True
+            if left_until <= right_until:
+                a += 1
+            else:
+                b += 1
+
     def segment(self, text: str) -> list[int]:
         """Ids of the best segmentation of ``text``, unit by unit."""
         ids: list[int] = []
