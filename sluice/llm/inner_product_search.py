@@ -4,12 +4,15 @@ Vectors are rotated so that the first coordinates hold most of their energy (the
 vectors of the whole table), and sorted by descending length into blocks. For a query, the
 length of a block's longest vector bounds every score in it; for the vectors of a block, the
 sum over the first coordinates and the Cauchy-Schwarz bound on the rest do. What cannot reach
-the k-th best score known so far is skipped; what is left is scored exactly, in integers.
+the k-th best score known so far is skipped; what is left is scored exactly, in integers. Queries are
+grouped by the length that a vector needs to count for them, so that whole blocks are skipped
+before any vector is sent to a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +99,32 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray,
     return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
 
+def by_reach(queries: DataFrame, groups: int) -> DataFrame:
+    """``queries`` with ``reach``, the length below which no vector counts for them, and regrouped by it.
+
+    Queries that reach equally far are dealt over all groups that their number fills.
+    """
+    own = F.sqrt("length2")
+    reach = F.when((own > 0) & (F.col("floor") > 0), F.col("floor") / own * (1 - 1e-9)).otherwise(0.0)
+    queries = checkpointed(queries.withColumn("reach", reach))
+    shares = [i / groups for i in range(1, groups)]
+    cuts = queries.select(F.percentile_approx("reach", F.lit(shares), 10_000)).first()[0] if shares else None
+    if not cuts:
+        return queries
+    below, equal = (F.size(F.filter(F.lit(cuts), test)) for test in (lambda c: c < F.col("reach"), lambda c: c == F.col("reach")))
+    return checkpointed(queries.withColumn("group", (below + F.pmod(F.xxhash64("vec_id"), equal + 1)).cast("int")))
+
+
+def pairs_to_compare(queries: DataFrame, longest: list[float]) -> DataFrame:
+    """(group, block) for each block after the first whose longest vector is within a group's reach.
+
+    ``longest`` holds the blocks' greatest lengths in descending order.
+    """
+    reach = queries.groupBy("group").agg(F.min("reach").alias("reach"))
+    last = F.size(F.filter(F.lit(longest), lambda length: length >= F.col("reach"))) - 1
+    return reach.select("group", last.alias("last")).where("last > 0").select("group", F.explode(F.sequence(F.lit(1), "last")).alias("block"))
+
+
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` best other ``vectors`` of each of ``queries``.
 
@@ -116,10 +145,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) ->
     sized = checkpointed(vectors.withColumn("block", block))
     grouped = checkpointed(queries.withColumn("group", F.pmod(F.xxhash64("vec_id", F.lit("query")), F.lit(groups)).cast("int")))
 
-    def compare(first: int, last: int, asked: DataFrame) -> DataFrame:
-        """Every group of queries with the blocks from ``first`` to ``last``, as one task each."""
-        left = sized.where(F.col("block").between(first, last)).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        right = asked.withColumn("block", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    def compare(pairs: DataFrame, asked: DataFrame) -> DataFrame:
+        """The groups of queries with the blocks that ``pairs`` names for them, each pair as one task's work."""
+        left, right = sized.join(pairs, "block"), asked.join(pairs, "group")
         right = right.toDF(*right.columns)  # queries are often rows of the same table
         return left.groupBy("block", "group").cogroup(right.groupBy("block", "group")).applyInArrow(run, RESULT)
 
@@ -133,11 +161,16 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) ->
             found = none
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
 
-    first = checkpointed(compare(0, 0, grouped.withColumn("floor", F.lit(float("-inf")))))
+    first = checkpointed(compare(grouped.select("group").distinct().withColumn("block", F.lit(0)), grouped.withColumn("floor", F.lit(float("-inf")))))
     ranked = first.groupBy("query_id").agg(F.sort_array(F.collect_list("score"), False).alias("s"))  # k scores at most
     floor = ranked.select(F.col("query_id").alias("vec_id"), F.when(F.size("s") >= k, F.get("s", F.lit(k - 1))).cast("double").alias("floor"))
     asked = grouped.join(floor, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
-    found = first.unionByName(compare(1, blocks - 1, asked)) if blocks > 1 else first
+    found = first
+    if blocks > 1:
+        lengths = {r["block"]: r["length"] for r in sized.groupBy("block").agg(F.sqrt(F.max("length2")).alias("length")).collect()}
+        longest = list(accumulate(range(blocks), lambda before, b: lengths.get(b, before), initial=float("inf")))[1:]
+        asked = by_reach(asked, groups)
+        found = first.unionByName(compare(checkpointed(pairs_to_compare(asked, longest)), asked))
     best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("less"), F.col("vec_id").alias("vec_id")))), 1, k).alias("best"))
     rows = best.select("query_id", F.posexplode("best").alias("at", "b"))
     return rows.select("query_id", (F.col("at") + 1).alias("rank"), F.col("b.vec_id").alias("vec_id"), (-F.col("b.less")).alias("score"))

@@ -16,17 +16,39 @@ def test_matches_scoring_everything(spark, monkeypatch, block, queries):
     odd = [(3000, None, 1), (3020, [1.0] * 7 + [None], 1), (3040, [math.nan] * 8, 1), (3060, [math.inf] + [0.0] * 7, 1)]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, score int")
     vectors = search.integer_vectors(table)
+    assert_best(vectors)
+    assert {r.vec_id for r in vectors.collect()} == {r[0] for r in rows}
+
+
+def assert_best(vectors):
+    """The 20 best others of every twentieth vector are those that scoring everything finds."""
     found = {}
     for r in search.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), 20).collect():
         found.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
     whole = {r.vec_id: r.v for r in vectors.collect()}
-    assert set(whole) == {r[0] for r in rows}
     assert set(found) == {i for i in whole if i % 20 == 0}
     for q, best in found.items():
         scores = sorted((-sum(a * b for a, b in zip(whole[q], v, strict=True)), i) for i, v in whole.items() if i != q)[:20]
         assert best == {k + 1: (i, -s) for k, (s, i) in enumerate(scores)}
 
 
+def test_skips_short_vectors_before_they_are_sent(spark, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK", 50)
+    monkeypatch.setattr(search, "QUERIES", 10)
+    compared, choose = [], search.pairs_to_compare
+
+    def watched(*args):
+        compared.append(choose(*args))
+        return compared[0]
+
+    monkeypatch.setattr(search, "pairs_to_compare", watched)
+    chance = random.Random(1)
+    table = spark.createDataFrame([(i, [chance.gauss(3, 1) * 0.99**i for _ in range(6)]) for i in range(600)], "vec_id long, embedding array<double>")
+    assert_best(search.integer_vectors(table))
+    # 3 groups of queries and 11 blocks after the first
+    assert 0 < compared[0].count() < 3 * 11 / 2
+
+
 def test_few_vectors_and_none(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 0.0])], "vec_id long, embedding array<float>")
     vectors = search.integer_vectors(table)
