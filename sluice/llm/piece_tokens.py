@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPACE = "▁"
-#: Encoded units, and pairs of pieces, that a task remembers.
+#: Encoded units, and pairs of pieces, that a process remembers.
 CACHED = 1 << 18
 
 #: Parts of a piece, each with the rank of the merge that takes it up.
@@ -190,6 +190,12 @@ class Pieces:
         return "".join(out).removeprefix(" ")
 
 
+@lru_cache(1)
+def pieces_of(model: bytes) -> Pieces:
+    """The encoder of ``model``, which the tasks of one Python process share with what it remembers."""
+    return Pieces(model)
+
+
 def tokenized(docs: DataFrame, model: bytes) -> DataFrame:
     """``docs`` with ``ids`` of the whole ``text`` and ``exact``: whether they decode to it again.
 
@@ -199,7 +205,7 @@ def tokenized(docs: DataFrame, model: bytes) -> DataFrame:
     schema = T.StructType([*docs.schema.fields, *T._parse_datatype_string("ids array<int>, exact boolean").fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
+        pieces = pieces_of(model)
         for batch in batches:
             ids, exact = [], []
             for text in batch["text"]:
