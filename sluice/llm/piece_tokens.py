@@ -18,7 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -54,6 +54,7 @@ class Pieces:
         self.neighbours = lru_cache(CACHED)(self.stay_apart)
         self.bytes = {int(given.id_to_piece(i)[1:-1], 16): i for i in range(n) if given.is_byte(i)}
         self.byte_of = {i: b for b, i in self.bytes.items()}
+        self.raw = [bytes([self.byte_of[i]]) if i in self.byte_of else self.text.get(i, "").replace(SPACE, " ").encode() for i in range(n)]
         self.automaton = ahocorasick.Automaton()
         for i, s in zip(usual, scores, strict=True):
             if self.text[i]:
@@ -153,15 +154,12 @@ class Pieces:
 
     def segment(self, text: str) -> list[int]:
         """Ids of the best segmentation of ``text``, unit by unit."""
-        ids: list[int] = []
-        for unit in self.units.findall(text.replace(" ", SPACE)):
-            found = self.known.get(unit)
-            if found is None:
-                if len(self.known) >= CACHED:
-                    self.known.clear()
-                found = self.known[unit] = self.ids_of_unit(unit)
-            ids.extend(found)
-        return ids
+        units = self.units.findall(text.replace(" ", SPACE))
+        if len(self.known) > CACHED:
+            self.known.clear()
+        for unit in set(units).difference(self.known):
+            self.known[unit] = self.ids_of_unit(unit)
+        return list(chain.from_iterable(map(self.known.__getitem__, units)))
 
     def as_bytes(self, text: str) -> list[int]:
         return [self.bytes.get(b, self.unknown) for b in text.encode()]
@@ -177,17 +175,7 @@ class Pieces:
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids, without the space put in front."""
-        out, raw = [], bytearray()
-        for i in ids:
-            if i in self.byte_of:
-                raw.append(self.byte_of[i])
-                continue
-            if raw:
-                out.append(raw.decode(errors="replace"))
-                raw.clear()
-            out.append(self.text.get(i, "").replace(SPACE, " "))
-        out.append(raw.decode(errors="replace"))
-        return "".join(out).removeprefix(" ")
+        return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
 @lru_cache(1)
