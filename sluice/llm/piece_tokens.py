@@ -49,6 +49,7 @@ class Pieces:
         usual = [i for i in range(n) if not (given.is_control(i) or given.is_unknown(i) or given.is_unused(i) or given.is_byte(i))]
         scores = [given.get_score(i) for i in usual]
         self.text = {i: given.id_to_piece(i) for i in usual}
+        self.length = {i: len(text) for i, text in self.text.items()}
         self.rank = {self.text[i]: -s for i, s in zip(usual, scores, strict=True)}
         self.ends: dict[int, tuple[Ends, Ends] | None] = {}
         self.neighbours = lru_cache(CACHED)(self.stay_apart)
@@ -96,8 +97,9 @@ class Pieces:
         kept = [-1] * (len(unit) + 1)
         neighbours = self.neighbours
         for last, (length, _, i) in self.automaton.iter(unit):
-            if kept[last + 1] < 0 and neighbours(kept[last + 1 - length], i):
-                kept[last + 1] = i
+            end = last + 1
+            if kept[end] < 0 and neighbours(kept[end - length], i):
+                kept[end] = i
         return self.path(unit, kept)
 
     def path(self, unit: str, kept: list[int]) -> list[int]:
@@ -105,8 +107,12 @@ class Pieces:
         ids, at = [], len(unit)
         while at:
             i = kept[at]
-            ids.extend([i] if i >= 0 else reversed(self.as_bytes(unit[at - 1])))
-            at -= len(self.text[i]) if i >= 0 else 1
+            if i >= 0:
+                ids.append(i)
+                at -= self.length[i]
+            else:
+                ids.extend(reversed(self.as_bytes(unit[at - 1])))
+                at -= 1
         return ids[::-1]
 
     def ends_of(self, i: int) -> tuple[Ends, Ends] | None:
