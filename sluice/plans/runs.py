@@ -27,7 +27,7 @@ APPEND_RUN = "sy1762041600000"      # ran to the end of the traffic
 STOPPED_RUN = "sy1762048800000"     # stopped at 04:30, last batch never committed
 REPLAYED_RUN = "sy1762056000000"    # last batch committed twice
 
-# Batch ids that one job of a replay covers.
+# Batch ids that one job of a replay or backfill covers.
 BATCHES_PER_WRITE = 1000
 
 
@@ -237,36 +237,33 @@ def run_table_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 def backfill(ingest: TableIngest, messages: DataFrame, max_offsets: int) -> None:
     """Write ``messages`` batch by batch, each of ``max_offsets`` offsets per partition, to the end.
 
-    Each batch reads its own offset range and is logged before the next one starts, so a
-    backfill that was stopped continues after its last batch.
+    One write takes up to ``BATCHES_PER_WRITE`` consecutive batches, each with its own entries in
+    the logs, and is logged before the next one starts, so a backfill that was stopped continues
+    after its last write.
     """
     bounds = cm.partition_bounds(messages)
     parts = bounds.collect()  # one row per Kafka partition
     if not parts:
         return
     starts = ingest.spark.createDataFrame(parts, bounds.schema)
-    first, last = min(p["min_offset"] for p in parts), max(p["min_offset"] for p in parts)
     n_batches = max((p["max_offset"] - p["min_offset"]) // max_offsets for p in parts) + 1
-    for batch in range(ingest.next_batch_id(), n_batches):
-        near = messages.where(
-            (F.col("offset") >= first + batch * max_offsets) & (F.col("offset") < last + (batch + 1) * max_offsets)
-        )
-        ingest.write_batches(cm.rate_limited_batches(near, starts, max_offsets).where(F.col("batch_id") == batch))
+    batches = cm.rate_limited_batches(messages, F.broadcast(starts), max_offsets)
+    ingest.write_in_groups(batches, n_batches, BATCHES_PER_WRITE)
 
 
 def rate_limited_backfill(spark: SparkSession, folder: str, max_offsets: int = 1000) -> DataFrame:
     """Replay user-tags in batches of at most ``max_offsets`` offsets per partition.
 
     Batch ``k`` covers offsets ``s + k*max .. s + (k+1)*max - 1`` of every
-    partition (``s`` its smallest offset).  All rows land in the run table;
-    the result is the messages read and rows written per batch, from the
-    sink's log.
+    partition (``s`` its smallest offset) and is written by one task, to a
+    file of its own.  All rows land in the run table; the result is the
+    messages read and rows written per batch, from the sink's log.
     """
     run_id = new_run_id()
     table = run_table(run_id)
     ingest = TableIngest(
         spark, TAG_SPEC, table, run_checkpoint(spark, table), topic=TAGS,
-        stages=[lowercase_column], on_bad="drop", run_id=run_id,
+        stages=[lowercase_column], on_bad="drop", run_id=run_id, files_per_batch=True,
     )
     ingest.create_tables()
     backfill(ingest, inputs.topic(spark, folder, TAGS), max_offsets)

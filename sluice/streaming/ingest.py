@@ -247,6 +247,24 @@ class TableIngest:
         """
         return self.write_decoded(self.decode(messages), keep)
 
+    def write_in_groups(self, messages: DataFrame, n_batches: int, group_size: int) -> None:
+        """Write the batches below ``n_batches`` that are not in the sink log, in order, a group at a time.
+
+        Each group of ``group_size`` consecutive batch ids is written and logged before the next
+        one starts.  All messages are read and decoded once, into a folder per group.
+        """
+        first = self.next_batch_id()
+        group = F.floor(F.col("batch_id") / group_size).cast("long")
+        decoded = self.decode(messages.where(F.col("batch_id") >= first)).withColumn("batch_group", group)
+        path = f"{self.checkpoint.rstrip('/')}/decoded/{uuid.uuid4().hex}"
+        decoded.write.partitionBy("batch_group").parquet(path)
+        try:
+            kept = self.spark.read.schema(decoded.schema).parquet(path)
+            for k in range(first // group_size, -(-n_batches // group_size)):
+                self.write_decoded(kept.where(F.col("batch_group") == k).drop("batch_group"), keep="as is")
+        finally:
+            self._remove_own(path)
+
     def decode(self, messages: DataFrame) -> DataFrame:
         """Decoded rows of this ingest's topic, as ``write_decoded`` takes them.
 
@@ -259,9 +277,12 @@ class TableIngest:
         return decoded
 
     def write_decoded(self, decoded: DataFrame, keep: str = "cache") -> list[dict]:
-        """Write decoded rows carrying a ``batch_id`` column; see ``write_batches``."""
-        if keep not in ("cache", "table"):
-            raise ValueError("keep must be 'cache' or 'table'")
+        """Write decoded rows carrying a ``batch_id`` column; see ``write_batches``.
+
+        ``keep="as is"`` suits rows that lie in files already: every output reads them there.
+        """
+        if keep not in ("cache", "table", "as is"):
+            raise ValueError("keep must be 'cache', 'table' or 'as is'")
         if self._logged is None:
             self._load_sink_log()
         unlogged = self._unlogged_rows()  # before anything is cached: a refresh compares cached plans
@@ -270,7 +291,7 @@ class TableIngest:
             path = f"{self.checkpoint.rstrip('/')}/decoded/{uuid.uuid4().hex}"
             decoded.write.parquet(path)
             decoded = self.spark.read.parquet(path)
-        else:
+        elif keep == "cache":
             decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
         # Offset range and counts per batch and Kafka partition: the run's
         # commit log, and summed per batch, the batch metrics.

@@ -15,6 +15,7 @@ from sluice.sources.messages import MESSAGE_SCHEMA, stream_message_files
 from sluice.streaming.ingest import BadMessageError, TableIngest
 from sluice.streaming.runs import new_run_id, run_checkpoint, run_table
 from sluice.plans.ingests import FileCheckedIngest, SchemaMismatch
+from sluice.plans import runs
 from sluice.plans.runs import backfill
 
 SPEC = "name:string,type:string"
@@ -205,6 +206,20 @@ def test_stopped_backfill_continues(spark):
     assert spark.read.table(table).count() == 12
 
 
+def test_backfill_writes_several_batches_at_a_time(spark, monkeypatch):
+    messages = _messages(spark, [(f"N{i}", "t") for i in range(10)])
+    table = run_table(new_run_id())
+    ingest = TableIngest(spark, SPEC, table, run_checkpoint(spark, table), topic="user-tags", files_per_batch=True)
+    ingest.create_tables()
+    writes, record = [], TableIngest._record
+    monkeypatch.setattr(TableIngest, "_record", lambda self, ranges, ids, *rest: (writes.append(ids), record(self, ranges, ids, *rest)))
+    monkeypatch.setattr(runs, "BATCHES_PER_WRITE", 3)
+    backfill(ingest, messages, 2)
+    assert writes == [[0, 1, 2], [3, 4]]
+    assert [m["n_read"] for m in ingest.metrics] == [2] * 5
+    assert spark.read.table(table).select(F.input_file_name()).distinct().count() == 5  # one per batch
+
+
 def test_live_command_picks_up_files_until_stopped(spark):
     folder = tempfile.mkdtemp(prefix="msgs-")
     _stage(spark, folder, _messages(spark, [("Alice", "A")]), "f1")
