@@ -3,13 +3,14 @@
 A commit log row says that micro-batch ``batch_id`` of run ``run_id`` read
 offsets ``[start_offset, end_offset)`` of one topic partition.  Messages are
 matched to those ranges with the bucketed range join of
-``sluice.operators.ranges``; counts are taken on coordinates first, so copies
-of a message travel as a number, not as rows.
+``sluice.operators.ranges`` and summed as they are matched, so that no task
+holds the messages it counts.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -128,26 +129,20 @@ def commit_log_problems(commits: DataFrame) -> DataFrame:
     return seq.select(*keys, F.explode(F.array_compact(problem)).alias("problem"))
 
 
-def coordinate_counts(decoded: DataFrame, good_col: str = "decode_error") -> DataFrame:
-    """Per (topic, partition, offset): staged rows and good (decodable) rows."""
-    good = F.col(good_col).isNull().cast("long")
-    return decoded.groupBy("topic", "partition", "offset").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(good).alias("n_good")
-    )
+def message_counts(decoded: DataFrame, good_col: str = "decode_error") -> DataFrame:
+    """Coordinates of each staged row, with ``n_good``: 1 if it is good (decodable), else 0."""
+    return decoded.select("topic", "partition", "offset", F.col(good_col).isNull().cast("long").alias("n_good"))
 
 
-def batch_counts(counts: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Per run and batch id: rows read and good rows, from coordinate counts.
+def batch_counts(counts: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per run and batch id: rows read and good rows, from the counts of each message.
 
-    A coordinate counts once per batch however many listed ranges of that
-    batch hold it.
+    A message counts once per batch however many listed ranges of that batch
+    hold it.
     """
-    pairs = join_ranges(counts, ranges.select(*RANGE_COLS))
-    per_coord = pairs.groupBy("run_id", "batch_id", "topic", "partition", "offset").agg(
-        F.max("n_rows").alias("n_rows"), F.max("n_good").alias("n_good")
-    )
-    return per_coord.groupBy("run_id", "batch_id").agg(
-        F.sum("n_rows").alias("n_messages"), F.sum("n_good").alias("n_good")
+    ranges = covered_offsets(commits, ("run_id", "batch_id", "topic", "partition"))
+    return join_ranges(counts, ranges.hint("shuffle_hash")).groupBy("run_id", "batch_id").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.sum("n_good").alias("n_good")
     )
 
 
@@ -164,13 +159,12 @@ def rate_limited_batches(rows: DataFrame, bounds: DataFrame, max_offsets: int) -
     ).drop("__start")
 
 
-def covered_offsets(commits: DataFrame) -> DataFrame:
-    """Disjoint offset ranges that each run has committed, per partition.
+def covered_offsets(commits: DataFrame, part: Sequence[str] = ("run_id", "topic", "partition")) -> DataFrame:
+    """Disjoint offset ranges that each run has committed, per partition (or other columns ``part``).
 
     Ranges that overlap or touch become one, so that equal sets of offsets give equal ranges
     however they were split into batches.
     """
-    part = ["run_id", "topic", "partition"]
     ranges = commits.where("end_offset > start_offset").select(*part, "start_offset", "end_offset").distinct()
     order = Window.partitionBy(*part).orderBy("start_offset", "end_offset")
     reach = F.max("end_offset").over(order.rowsBetween(Window.unboundedPreceding, -1))

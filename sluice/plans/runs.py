@@ -190,17 +190,16 @@ def live_ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
     return cm.batch_lag(inputs.commits(spark, folder), inputs.topic_ends(spark, folder))
 
 
-def _coordinate_counts(spark: SparkSession, folder: str) -> DataFrame:
+def _message_counts(spark: SparkSession, folder: str) -> DataFrame:
     accepted, _ = split_specs(read_specs(inputs.schemas(spark, folder)))
     status = decode_status(inputs.messages(spark, folder), accepted)
-    return cm.coordinate_counts(status)
+    return cm.message_counts(status)
 
 
 def batch_ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and batch: messages read, good and bad rows, and the commit time."""
     commits = inputs.commits(spark, folder)
-    ranges = cm.run_ranges(commits)
-    counts = cm.batch_counts(_coordinate_counts(spark, folder), ranges)
+    counts = cm.batch_counts(_message_counts(spark, folder), commits)
     batches = commits.groupBy("run_id", "batch_id").agg(F.max("committed_at").alias("committed_at"))
     return (
         batches.join(counts, ["run_id", "batch_id"], "left")
@@ -218,13 +217,13 @@ def run_table_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows each run's table must hold given its commit log and sink format."""
     commits = inputs.commits(spark, folder)
     runs = inputs.runs(spark, folder).select("run_id", "table_name", "sink_format")
-    counts = _coordinate_counts(spark, folder)
+    counts = _message_counts(spark, folder)
     fmts = runs.select("run_id", "sink_format")
     per_range = cm.run_ranges(commits, distinct=True).join(fmts, "run_id").where(F.col("sink_format") != "rcfile")
     per_row = commits.select(*cm.RANGE_COLS).join(fmts, "run_id").where(F.col("sink_format") == "rcfile")
     ranges = per_range.select(*cm.RANGE_COLS).unionByName(per_row.select(*cm.RANGE_COLS))
     expected = (
-        join_ranges(counts, ranges)
+        join_ranges(counts, ranges.hint("shuffle_hash"))
         .groupBy("run_id")
         .agg(F.sum("n_good").alias("expected_rows"))
     )

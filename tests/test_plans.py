@@ -1,10 +1,13 @@
 """Plan shapes: decoding stays in the JVM without shuffles, filters reach the scan."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.functions.avro import decode_avro
 from sluice.operators.ranges import join_ranges
-from sluice.plans import decoding, inputs
+from sluice.plans import decoding, inputs, runs
 
 
 def _plan(df) -> str:
@@ -42,6 +45,13 @@ def test_range_join_uses_offset_buckets(spark):
     assert "__bucket" in joined._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize("query", [runs.batch_ingest_metrics, runs.run_table_reconcile])
+def test_messages_of_batches_are_counted_without_a_group_per_offset(spark, sf_small, query):
+    plan = query(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [" in plan
+    assert not re.search(r"Aggregate \[[^\]]*\boffset#", plan)
+
+
 def test_plan_grows_linearly_with_fields(spark):
     df = spark.createDataFrame([(1, b"\x00")], "id int, value binary")
 
