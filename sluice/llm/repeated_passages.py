@@ -34,6 +34,8 @@ from sluice.llm.wordarrays import SLICE_BYTES, block_hashes, mix, slices, span_h
 WINDOW = 200
 #: Different stretches whose windows are sorted by one task at a time.
 PART_STRETCHES = 20_000
+#: Windows that such a task sorts at once; only a single anchor may have more.
+SORTED_WINDOWS = 1 << 18
 
 #: Bits that hold a place within a part of the texts; parts are shorter than 8 MB.
 _PLACE = np.uint64(23)
@@ -133,6 +135,18 @@ def _with_bytes(docs: DataFrame, chosen: DataFrame, window: int) -> DataFrame:
     return held.select(*_KEY, "text", "wanted").mapInArrow(run, schema)
 
 
+def _by_anchor(table: pa.Table) -> Iterator[pa.Table]:
+    """The stretches in pieces of some ``SORTED_WINDOWS`` windows, those of an anchor together."""
+    anchor = table["anchor"].to_numpy()
+    order = np.argsort(anchor, kind="stable")
+    before = np.append(0, np.cumsum(table["windows"].to_numpy()[order], dtype=np.int64)[:-1])
+    first = np.flatnonzero(np.append(True, np.diff(anchor[order]) != 0))
+    piece = before[first] // SORTED_WINDOWS
+    edges = [*first[np.append(True, np.diff(piece) != 0)], len(order)]
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        yield table.take(pa.array(order[a:b]))
+
+
 def _sort_windows(window: int):
     """Sorts the windows of a part's stretches; tells which are repeated, and which may yet be.
 
@@ -140,7 +154,7 @@ def _sort_windows(window: int):
     are windows to compare between parts: those found once, and one of each found more often.
     """
 
-    def run(table: pa.Table) -> pa.Table:
+    def sort(table: pa.Table) -> pa.Table:
         column = {c: table[c].to_numpy() for c in (*_KEY, "start", "windows", "anchor", "copies", "parts")}
         stretch = np.repeat(np.arange(table.num_rows), column["windows"])
         begin = np.cumsum(column["windows"]) - column["windows"]
@@ -173,7 +187,7 @@ def _sort_windows(window: int):
             }
         )
 
-    return run
+    return lambda table: pa.concat_tables(sort(piece) for piece in _by_anchor(table))
 
 
 def _repeated_windows(docs: DataFrame, contents: DataFrame, window: int) -> DataFrame:

@@ -83,3 +83,21 @@ def test_equal_blocks_have_equal_hashes():
     hashes = wordarrays.block_hashes(data, 3)
     assert len(hashes) == 7 and hashes[0] == hashes[3] and hashes[3] != hashes[6]
     assert hashes[2] == wordarrays.span_hashes(data, np.array([2]), np.array([5]))[0]
+
+
+def test_windows_of_many_stretches_are_sorted_in_little_memory():
+    rng = np.random.default_rng(1)
+    n, windows = 20_000, rng.integers(1, 151, 20_000, dtype=np.int32)
+    anchor = rng.integers(0, n // 3, n)
+    ones = np.ones(n, np.int64)
+    texts = pa.array([rng.bytes(int(w) + 199) for w in windows], pa.binary())
+    columns = {"_row": np.arange(n), "_text": np.arange(n), "start": np.zeros(n, np.int32), "windows": windows}
+    table = pa.table({**columns, "anchor": anchor, "copies": ones, "parts": ones, "bytes": texts})
+    table = pa.concat_tables([table, table.slice(0, 1)])  # only the first stretch is repeated
+    tracemalloc.start()
+    try:
+        found = repeated_passages._sort_windows(200)(table)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+    assert found.select(["_row", "start", "end"]).to_pylist() == [{"_row": 0, "start": 0, "end": int(windows[0]) + 199}] * 2
