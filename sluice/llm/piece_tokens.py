@@ -9,6 +9,9 @@ SentencePiece gives, so what is best depends on the model:
   of BPE pieces are merge ranks and do not add up.
 
 Characters that no piece covers fall back to byte pieces, so that decoding gives back every text exactly.
+
+Each different word of a few MB of text is read once. For BPE, the automaton is a table over bytes and
+takes a step in many words at a time.
 """
 
 from __future__ import annotations
@@ -23,11 +26,19 @@ from itertools import chain, pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.llm.wordarrays import Spelling, joined, slices, span_hashes
+
 SPACE = "▁"
+#: Bytes of text whose different words are encoded together.
+SLICE_BYTES = 2 << 20
+#: Words that the table reads side by side, and the most bytes of such a word.
+SIDE_BY_SIDE = 1 << 14
+WORD_BYTES = 64
 #: Encoded units, and pairs of pieces, that a process remembers.
 CACHED = 1 << 18
 
@@ -35,6 +46,84 @@ CACHED = 1 << 18
 Ends = list[tuple[str, float]]
 
 
+class ByteTable:
+    """An Aho-Corasick automaton over the bytes of BPE pieces that reads many words side by side."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        children: list[dict[int, int]] = [{}]
+        piece = [-1]
+        for i, text in pieces.text.items():
+            if text and " " not in text:
+                state = 0
+                for b in text.replace(SPACE, " ").encode():
+                    state = children[state].setdefault(b, len(children))
+                    if state == len(children):
+                        children.append({})
+                        piece.append(-1)
+                piece[state] = i
+        used = sorted({b for own in children for b in own})
+        self.column = np.full(256, len(used))
+        self.column[used] = np.arange(len(used))
+        column = self.column.tolist()
+        self.next = np.zeros((len(children), len(used) + 1), np.int32)
+        back, last, queue = [0] * len(children), [0] * len(children), [0]
+        for state in queue:  # grows: states in order of their depth
+            shorter = self.next[back[state]].copy()
+            self.next[state] = shorter
+            last[state] = state if piece[state] >= 0 else last[back[state]]
+            for b, child in children[state].items():
+                back[child] = int(shorter[column[b]]) if state else 0
+                self.next[state, column[b]] = child
+                queue.append(child)
+        # the state of the longest piece that ends in a state, and of the next shorter one; 0: none
+        self.last = np.array(last, np.int32)
+        self.shorter = self.last[back]
+        self.piece = np.array(piece, np.int32)
+        self.size = np.array([len(b) for b in pieces.raw])
+        self.byte_ids = np.array([pieces.bytes.get(b, pieces.unknown) for b in range(256)])
+        self.neighbours = pieces.neighbours
+        self.pairs = np.full(1 << 21, -1)
+
+    def stay_apart(self, before: np.ndarray, i: np.ndarray) -> np.ndarray:
+        """``Pieces.stay_apart`` for many pairs; most are remembered."""
+        pair = before.astype(np.int64) + 1 << 32 | i
+        slot = (pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(43)).view(np.int64)
+        found = self.pairs[slot]
+        new = np.flatnonzero(found >> 1 != pair)
+        if len(new):
+            different, of = np.unique(pair[new], return_inverse=True)
+            apart = [self.neighbours((p >> 32) - 1, p & 0xFFFFFFFF) for p in different.tolist()]
+            found[new] = (different << 1 | np.array(apart))[of]
+            self.pairs[slot[new]] = found[new]
+        return (found & 1).astype(bool)
+
+    def encode(self, data: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, their words) of words of ``data``, the longest first; the ids of a word run from its end."""
+        kept = np.full((length[0] + 1, len(start)), -1, np.int32)
+        state = np.zeros(len(start), np.int32)
+        for at in range(length[0]):
+            n = np.searchsorted(-length, -at)
+            state = self.next[state[:n], self.column[data[start[:n] + at]]]
+            ends = self.last[state]
+            word = np.flatnonzero(ends)
+            ends = ends[word]
+            while len(word):
+                i = self.piece[ends]
+                whole = self.stay_apart(kept[at + 1 - self.size[i], word], i)
+                kept[at + 1, word[whole]] = i[whole]
+                ends = self.shorter[ends]
+                left = np.flatnonzero((ends > 0) & ~whole)
+                word, ends = word[left], ends[left]
+        ids, words, word, at = [], [], np.arange(len(start)), length
+        while len(word):
+            i = kept[at, word]
+            ids.append(np.where(i < 0, self.byte_ids[data[start[word] + at - 1]], i))
+            words.append(word)
+            at = at - np.where(i < 0, 1, self.size[i])
+            word, at = word[at > 0], at[at > 0]
+        return np.concatenate(ids), np.concatenate(words)
+
+
 class Pieces:
     """Encoder and decoder for the pieces of a serialised SentencePiece model."""
 
@@ -68,6 +157,8 @@ class Pieces:
         self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if self.apart else "(?s).+")
         self.ids_of_unit = self.merged if spec.trainer_spec.model_type == TrainerSpec.BPE else self.best
         self.known: dict[str, list[int]] = {}
+        self.spelling = Spelling(self.raw)
+        self.table = ByteTable(self) if spec.trainer_spec.model_type == TrainerSpec.BPE else None
 
     def best(self, unit: str) -> list[int]:
         """Ids of the segmentation of ``unit`` with the highest total score."""
@@ -170,20 +261,64 @@ class Pieces:
     def as_bytes(self, text: str) -> list[int]:
         return [self.bytes.get(b, self.unknown) for b in text.encode()]
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text; a space is put in front, as SentencePiece does by default."""
+    def spell(self, text: str) -> list[int]:
+        """Ids of a text or a part of it, without a space put in front."""
         ids: list[int] = []
         # the sign that stands for spaces is no space itself and is written in bytes
         for k, part in enumerate(text.split(SPACE)):
             ids.extend(self.as_bytes(SPACE) if k else ())
-            ids.extend(self.segment(part if k or not text else SPACE + part))
+            ids.extend(self.segment(part))
         return ids
 
+    def encode(self, text: str) -> list[int]:
+        """Ids of a whole text; a space is put in front, as SentencePiece does by default."""
+        return self.spell(" " + text) if text else []
+
+    def encode_words(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words of ``data``, and their bounds: word i has those from bounds i to i + 1."""
+        length = end - start
+        order = np.argsort(-length, kind="stable")
+        n_long = np.searchsorted(-length[order], -WORD_BYTES) if self.table else len(order)
+        ids, words = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for word in order[:n_long].tolist():
+            found = self.spell(data[start[word] : end[word]].tobytes().decode())
+            ids.append(np.array(found[::-1], np.int64))
+            words.append(np.full(len(found), word))
+        for at in range(n_long, len(order), SIDE_BY_SIDE):
+            chosen = order[at : at + SIDE_BY_SIDE]
+            found, of = self.table.encode(data, start[chosen], length[chosen])
+            ids.append(found)
+            words.append(chosen[of])
+        of = np.concatenate(words)[::-1]
+        bounds = np.append(0, np.cumsum(np.bincount(of, minlength=len(start))))
+        return np.concatenate(ids)[::-1][np.argsort(of, kind="stable")], bounds
+
+    def encode_texts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts that lie in ``data`` with a space in front, and the bounds of each text's ids."""
+        new = np.zeros(len(data) + 1, bool)
+        if self.apart:
+            space = data == ord(" ")
+            new[1:-1] = space[1:] & ~space[:-1]
+        new[offsets] = True
+        edges = np.flatnonzero(new)
+        start, end = edges[:-1], edges[1:]
+        _, one, word = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
+        ids, bounds = self.encode_words(data, start[one], end[one])
+        before = np.append(0, np.cumsum(np.diff(bounds)[word]))
+        return joined(ids, bounds[word], bounds[word + 1]), before[np.searchsorted(edges, offsets)]
+
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids, without the space put in front."""
         return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
+def with_space(texts: pa.Array) -> pa.Array:
+    """Every text with a space in front; null and empty texts are empty."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    none, space = (pa.scalar(t, pa.large_string()) for t in ("", " "))
+    return pc.if_else(pc.equal(texts, none), texts, pc.binary_join_element_wise(none, texts, space))
+
+
 @lru_cache(1)
 def pieces_of(model: bytes) -> Pieces:
     """The encoder of ``model``, which the tasks of one Python process share with what it remembers."""
@@ -201,13 +336,11 @@ def tokenized(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(model)
         for batch in batches:
-            ids, exact = [], []
-            for text in batch["text"]:
-                text = text.as_py() or ""
-                found = pieces.encode(text)
-                ids.append(np.array(found, np.int32))
-                exact.append(pieces.decode(found) == text)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())], schema.names)
+            for first, end, data, offsets in slices(with_space(batch["text"]), SLICE_BYTES):
+                ids, bounds = pieces.encode_texts(data, offsets)
+                exact = pieces.spelling.same(ids, bounds, data, offsets[:-1], offsets[1:])
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, end - first).columns, lists, pa.array(exact)], schema.names)
 
     return docs.mapInArrow(run, schema)
 

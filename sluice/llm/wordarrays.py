@@ -96,3 +96,27 @@ def text_hash(text: str) -> int:
     """The hash that :func:`span_hashes` gives to the bytes of ``text``."""
     data = np.frombuffer(text.encode(), np.uint8)
     return int(span_hashes(data, np.array([0]), np.array([len(data)]))[0])
+
+
+def joined(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The ranges ``start`` to ``end`` of ``values``, one after another."""
+    lengths = end - start
+    return values[np.arange(lengths.sum()) + np.repeat(end - np.cumsum(lengths), lengths)]
+
+
+class Spelling:
+    """The bytes of every id of a vocabulary."""
+
+    def __init__(self, of_id: list[bytes]) -> None:
+        self.size = np.array([len(b) for b in of_id])
+        self.ends = np.append(0, np.cumsum(self.size))
+        self.data = np.frombuffer(b"".join(of_id), np.uint8)
+
+    def same(self, ids: np.ndarray, bounds: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether ids ``bounds`` i to i + 1 have the bytes ``start`` i to ``end`` i of ``data``, for each i."""
+        same = np.diff(np.append(0, np.cumsum(self.size[ids]))[bounds]) == end - start
+        long = np.flatnonzero(same)
+        ids, start, end = joined(ids, bounds[long], bounds[long + 1]), start[long], end[long]
+        other = np.flatnonzero(joined(self.data, self.ends[ids], self.ends[ids + 1]) != joined(data, start, end))
+        same[long[np.searchsorted(np.cumsum(end - start), other, "right")]] = False
+        return same

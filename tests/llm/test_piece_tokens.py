@@ -1,12 +1,15 @@
 import io
 import os
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 
 from sluice.llm import piece_tokens
+from sluice.llm.wordarrays import text_bytes
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +43,37 @@ def test_ids_equal_those_of_sentencepiece(processor, pieces, text):
     assert pieces.encode(text) == processor.encode(text)
 
 
+short_texts = st.text(alphabet=st.one_of(st.characters(exclude_categories=["Cs"], exclude_characters="▁"), st.sampled_from("  \n\taeinrst1é世")), max_size=60)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.one_of(st.none(), short_texts), max_size=6))
+@example(["the people said that internationally", None, "", "a" + " " * 80 + "the   end  ", "é" * 90, "the people", " "])
+def test_ids_of_many_texts_equal_those_of_sentencepiece(processor, pieces, texts):
+    column = piece_tokens.with_space(pa.array(texts, pa.string()))
+    data, offsets = text_bytes(column)
+    ids, bounds = pieces.encode_texts(data, offsets)
+    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [processor.encode(t or "") for t in texts]
+    assert pieces.spelling.same(ids, bounds, data, offsets[:-1], offsets[1:]).all()
+
+
+def test_words_are_read_side_by_side(model, monkeypatch):
+    pieces = piece_tokens.Pieces(model)
+    monkeypatch.setattr(pieces, "ids_of_unit", None)  # reads one word at a time
+    data, offsets = text_bytes(pa.array([" many words ▁ in", " one text of many"]))
+    ids, bounds = pieces.encode_texts(data, offsets)
+    assert [pieces.decode(ids[a:b].tolist()) for a, b in pairwise(bounds)] == ["many words ▁ in", "one text of many"]
+
+
+def test_other_bytes_are_noticed(pieces):
+    data, offsets = text_bytes(pa.array([" many words", " of one", " text"]))
+    ids, bounds = pieces.encode_texts(data, offsets)
+    changed = data.copy()
+    changed[offsets[1] + 1] += 1
+    assert pieces.spelling.same(ids, bounds, changed, offsets[:-1], offsets[1:]).tolist() == [True, False, True]
+    assert pieces.spelling.same(ids, bounds, data, offsets[:-1], offsets[1:] - [0, 0, 1]).tolist() == [True, True, False]
+
+
 def test_ids_of_a_unigram_model():
     # Made-up sentences for the test.
     sentences = [f"the {a}er {b}ing {a}{b}s" for a in ("walk", "talk", "read", "sing") for b in ("run", "jump", "fish", "cook")] * 5
@@ -48,6 +82,8 @@ def test_ids_of_a_unigram_model():
     own, given_ids = piece_tokens.Pieces(written.getvalue()), SentencePieceProcessor(model_proto=written.getvalue()).encode
     for text in [*sentences[:16], "the singer  talks é"]:
         assert own.encode(text) == given_ids(text)
+        ids, _ = own.encode_texts(*text_bytes(pa.array([" " + text])))
+        assert ids.tolist() == given_ids(text)
 
 
 @pytest.mark.parametrize("text", ["the", "▁token", "internationally", "aé世b"])
