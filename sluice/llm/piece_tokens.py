@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.llm.wordarrays import Spelling, joined, slices, span_hashes
+from sluice.llm.wordarrays import Spelling, joined, slices, span_hashes, text_bytes
 
 SPACE = "▁"
 #: Bytes of text whose different words are encoded together.
@@ -65,7 +65,7 @@ class ByteTable:
         self.column = np.full(256, len(used))
         self.column[used] = np.arange(len(used))
         column = self.column.tolist()
-        self.next = np.zeros((len(children), len(used) + 1), np.int32)
+        self.next = np.zeros((len(children), len(used) + 1), np.min_scalar_type(len(children)))
         back, last, queue = [0] * len(children), [0] * len(children), [0]
         for state in queue:  # grows: states in order of their depth
             shorter = self.next[back[state]].copy()
@@ -336,7 +336,8 @@ def tokenized(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(model)
         for batch in batches:
-            for first, end, data, offsets in slices(with_space(batch["text"]), SLICE_BYTES):
+            for first, end, _, _ in slices(batch["text"], SLICE_BYTES):
+                data, offsets = text_bytes(with_space(batch["text"].slice(first, end - first)))
                 ids, bounds = pieces.encode_texts(data, offsets)
                 exact = pieces.spelling.same(ids, bounds, data, offsets[:-1], offsets[1:])
                 lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))

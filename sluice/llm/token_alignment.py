@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.packing import byte_alphabet, text_encoder
-from sluice.llm.piece_tokens import SPACE, Pieces
+from sluice.llm.piece_tokens import SPACE, pieces_of, with_space
 from sluice.llm.storage import written
-from sluice.llm.wordarrays import slices
+from sluice.llm.wordarrays import Spelling, joined, slices, span_hashes
 
 #: Bytes of text whose links are counted together; a longer text is a block of its own.
 BLOCK_BYTES = 2 << 20
-#: Ids of words remembered by a task; it starts anew beyond that.
-CACHED_IDS = 1_000_000
+#: White space in ASCII, and the first bytes of characters among which there is more of it.
+WHITE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+WIDE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
+SIGN = SPACE.encode()
 
 _LINKS = "block long, doc_id long, links array<int>, pairs array<struct<a:int,b:int,n:long>>"
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
@@ -57,65 +59,84 @@ def overlaps(start_a: np.ndarray, end_a: np.ndarray, start_b: np.ndarray, end_b:
     return a, np.arange(len(a)) + np.repeat(first - (np.cumsum(n) - n), n)
 
 
-def _expand(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The ``chosen`` pieces of ``values`` one after another; piece i ends where ``ends`` i + 1 says."""
-    lengths = ends[chosen + 1] - ends[chosen]
-    return values[np.arange(lengths.sum()) + np.repeat(ends[chosen + 1] - np.cumsum(lengths), lengths)]
-
-
 class TwoTokenizers:
     """Ids of texts, with a space put in front, under a byte-level vocabulary (a) and pieces (b).
 
     Neither side has a token that goes on with a space after another character, so that texts are cut
-    before single spaces, and each word is encoded only once while it is remembered.
+    before single spaces, and each different part is encoded only once.
     """
 
     def __init__(self, vocabulary: str, model: bytes) -> None:
         self.encode_a = text_encoder(vocabulary, special_ids=False)
-        self.pieces = Pieces(model)
+        self.pieces = pieces_of(model)
         alphabet, spec = byte_alphabet(), json.loads(vocabulary)
         own = {t["content"] for t in spec.get("added_tokens", [])}
         a = {i: bytes(alphabet[c] for c in token) for token, i in spec["model"]["vocab"].items() if token not in own}
-        b = {i: piece.replace(SPACE, " ").encode() for i, piece in self.pieces.text.items()}
-        b |= {i: bytes([value]) for i, value in self.pieces.byte_of.items()}
-        self.bytes_a, self.bytes_b = ([of.get(i, b"") for i in range(max(of) + 1)] for of in (a, b))
-        self.size_a, self.size_b = (np.array([len(t) for t in of]) for of in (self.bytes_a, self.bytes_b))
-        self.cut = re.compile(r"(?<=\S)(?= \S)" if self.pieces.apart else "(?!)").split
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids_a, self.ids_b, self.ends_a, self.ends_b, self.spelled = [], [], [0], [0], []
-
-    def _number(self, part: str) -> int:
-        """Encode a new part of a text; returns its number."""
-        a, b, data = self.encode_a(part), self.pieces.ids_of_unit(part.replace(" ", SPACE)), part.encode()
-        self.spelled.append(b"".join(map(self.bytes_a.__getitem__, a)) == data == b"".join(map(self.bytes_b.__getitem__, b)))
-        self.ids_a.extend(a)
-        self.ids_b.extend(b)
-        self.ends_a.append(len(self.ids_a))
-        self.ends_b.append(len(self.ids_b))
-        self.known[part] = number = len(self.known)
-        return number
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of all texts on both sides, and how many of a each text has.
-
-        A text that is null, empty or not spelled in full by both sides has none.
+        self.a, self.b = Spelling([a.get(i, b"") for i in range(max(a) + 1)]), self.pieces.spelling
+
+    def _ids_a(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, n_joined: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of parts of ``data`` and their bounds; the first ``n_joined`` can be encoded as one text."""
+        text = lambda a, b: joined(data, start[a:b], end[a:b]).tobytes().decode()
+        ids = np.array(self.encode_a(text(0, n_joined)), np.int64)
+        reach, edges = (np.append(0, np.cumsum(n)) for n in (self.a.size[ids], (end - start)[:n_joined]))
+        bounds = np.searchsorted(reach, edges)
+        if reach[-1] != edges[-1] or not np.array_equal(reach[bounds], edges):  # bytes without a token
+            ids, bounds, n_joined = ids[:0], bounds[:1], 0
+        rest = [self.encode_a(text(i, i + 1)) for i in range(n_joined, len(start))]
+        ids = np.concatenate([ids, *(np.array(r, np.int64) for r in rest)])
+        return ids, np.append(bounds, bounds[-1] + np.cumsum([len(r) for r in rest], dtype=np.int64))
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids on both sides of texts with a space in front, and how many of a each text has.
+
+        A text that is empty or not spelled in full by both sides has none.
         """
-        if len(self.ids_a) > CACHED_IDS:
-            self._forget()
-        known, numbers, counts = self.known, [], []
-        for text in texts:
-            parts = self.cut(" " + text.as_py()) if text.is_valid and len(text.as_buffer()) else []
-            numbers.extend([known[p] if p in known else self._number(p) for p in parts])
-            counts.append(len(parts))
-        part, text = np.array(numbers, np.int64), np.repeat(np.arange(len(counts)), counts)
-        spelled = np.bincount(text, ~np.array(self.spelled, bool)[part], len(counts)) == 0
-        part, text = part[spelled[text]], text[spelled[text]]
-        ends_a, ends_b = np.array(self.ends_a), np.array(self.ends_b)
-        tokens = np.bincount(text, np.diff(ends_a)[part], len(counts)).astype(np.int64)
-        return _expand(np.array(self.ids_a, np.int64), ends_a, part), _expand(np.array(self.ids_b, np.int64), ends_b, part), tokens
+        wide = np.isin(data, WIDE_SPACE)
+        white = WHITE[data] | wide
+        white[1:] |= wide[:-1]
+        white[2:] |= wide[:-2]
+        new = np.zeros(len(data) + 1, bool)
+        if self.pieces.apart:
+            new[1:-2] = (data[1:-1] == ord(" ")) & ~white[:-2] & ~white[2:]
+        new[offsets] = True
+        edges = np.flatnonzero(new)
+        start, end = edges[:-1], edges[1:]
+        _, one, part = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
+        # what follows white space at the end of a part would change how it is split
+        last = white[end[one] - 1]
+        order = np.argsort(last, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        one, part = one[order], place[part]
+        ids_a, ends_a = self._ids_a(data, start[one], end[one], np.count_nonzero(~last))
+        ids_b, ends_b = self.pieces.encode_words(data, start[one], end[one])
+        spelled = self.a.same(ids_a, ends_a, data, start[one], end[one]) & self.b.same(ids_b, ends_b, data, start[one], end[one])
+        text = np.searchsorted(offsets, start, "right") - 1
+        whole = np.bincount(text, ~spelled[part], len(offsets) - 1) == 0
+        # pieces read the sign that stands for spaces as a space
+        sign = np.flatnonzero((data[:-2] == SIGN[0]) & (data[1:-1] == SIGN[1]) & (data[2:] == SIGN[2]))
+        whole[np.searchsorted(offsets, sign, "right") - 1] = False
+        part, text = part[whole[text]], text[whole[text]]
+        tokens = np.bincount(text, np.diff(ends_a)[part], len(offsets) - 1).astype(np.int64)
+        return joined(ids_a, ends_a[part], ends_a[part + 1]), joined(ids_b, ends_b[part], ends_b[part + 1]), tokens
+
+
+@lru_cache(1)
+def tokenizers_of(vocabulary: str, model: bytes) -> TwoTokenizers:
+    """Both tokenizers, which the tasks of one Python process share."""
+    return TwoTokenizers(vocabulary, model)
+
+
+def _links(both: TwoTokenizers, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(ids of a and b in one number, 1 if first of its token of a + 2 if of b) of all links, and each text's number of links."""
+    a, b, tokens = both.encode(data, offsets)
+    end_a, end_b = np.cumsum(both.a.size[a]), np.cumsum(both.b.size[b])
+    start_a, start_b = end_a - both.a.size[a], end_b - both.b.size[b]
+    at_a, at_b = overlaps(start_a, end_a, start_b, end_b)
+    group_a, _ = coalesce(start_a, end_a, start_b, end_b)
+    new_a, new_b = (np.diff(at, prepend=-1) != 0 for at in (at_a, at_b))
+    assert np.array_equal(np.diff(group_a[at_a], prepend=-1) != 0, new_a & new_b)
+    return a[at_a] << 32 | b[at_b], new_a + 2 * new_b.astype(np.int8), np.diff(np.searchsorted(at_a, np.cumsum([0, *tokens])))
 
 
 def linked(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
@@ -126,29 +147,25 @@ def linked(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = TwoTokenizers(vocabulary, model)
+        both = tokenizers_of(vocabulary, model)
         block = TaskContext.get().partitionId() << 32
-        of_pair = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())]))
         for batch in batches:
             for first, end, _, _ in slices(batch["text"], BLOCK_BYTES):
                 n = end - first
-                a, b, tokens = both.encode(batch["text"].slice(first, n))
-                end_a, end_b = np.cumsum(both.size_a[a]), np.cumsum(both.size_b[b])
-                start_a, start_b = end_a - both.size_a[a], end_b - both.size_b[b]
-                at_a, at_b = overlaps(start_a, end_a, start_b, end_b)
-                group_a, _ = coalesce(start_a, end_a, start_b, end_b)
-                pair, number, count = np.unique(a[at_a] << 32 | b[at_b], return_inverse=True, return_counts=True)
+                parts = [_links(both, data, ends) for _, _, data, ends in slices(with_space(batch["text"].slice(first, n)))]
+                linked_ids, begins, per_text = (np.concatenate(p) for p in zip(*parts, strict=True))
+                pair, number, count = np.unique(linked_ids, return_inverse=True, return_counts=True)
                 common = np.argsort(-count, kind="stable")
                 rank = np.empty(len(pair), np.int64)
                 rank[common] = np.arange(len(pair))
-                new_a, new_b = (np.diff(at, prepend=-1) != 0 for at in (at_a, at_b))
-                assert np.array_equal(np.diff(group_a[at_a], prepend=-1) != 0, new_a & new_b)
-                links = (rank[number] * 4 + new_a + 2 * new_b).astype(np.int32)
-                offsets = np.searchsorted(at_a, np.cumsum([0, *tokens])).astype(np.int32)
-                pairs = [{"a": p >> 32, "b": p & 0xFFFFFFFF, "n": c} for p, c in zip(pair[common].tolist(), count[common].tolist(), strict=True)]
+                links = (rank[number] * 4 + begins).astype(np.int32)
+                offsets = np.append(0, np.cumsum(per_text)).astype(np.int32)
+                fields = [(pair[common] >> 32).astype(np.int32), pair[common].astype(np.int32), count[common]]
+                pairs = pa.StructArray.from_arrays([pa.array(f) for f in fields], ["a", "b", "n"])
+                held = pa.array([0] + [len(pairs)] * n, pa.int32())
                 columns = [
                     pa.array(np.full(n, block)), batch["doc_id"].slice(first, n),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(links)), pa.array([pairs] + [None] * (n - 1), of_pair),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(links)), pa.ListArray.from_arrays(held, pairs, mask=pa.array(np.arange(n) > 0)),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["block", "doc_id", "links", "pairs"])
                 block += 1

@@ -2,6 +2,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given
@@ -10,6 +11,7 @@ from tokenizers import Tokenizer
 
 from sluice.llm import token_alignment
 from sluice.llm.packing import byte_alphabet
+from sluice.llm.wordarrays import text_bytes
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -75,6 +77,18 @@ def test_empty_table(spark):
     assert token_alignment.aligned(spark.createDataFrame([], "doc_id long, text string"), files[0].decode(), files[1]).collect() == []
 
 
+def test_different_words_are_encoded_together(monkeypatch):
+    files = [open(os.path.join(FOLDER, n), "rb").read() for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    both = token_alignment.TwoTokenizers(files[0].decode(), files[1])
+    calls, encode = [], both.encode_a
+    monkeypatch.setattr(both, "encode_a", lambda text: calls.append(text) or encode(text))
+    texts = [" many words of one text", " one text of many words", " of  white\u3000 space \n", "", " of many\u2003 texts"]
+    a, b, tokens = both.encode(*text_bytes(pa.array(texts)))
+    assert len(calls) == 2  # the part that ends in white space is encoded by itself
+    assert a.tolist() == [i for t in texts for i in encode(t)] and tokens.tolist() == [len(encode(t)) for t in texts]
+    assert b.tolist() == [i for t in texts for i in both.pieces.encode(t[1:])]
+
+
 intervals = st.lists(st.tuples(st.integers(0, 3), st.integers(1, 4)), max_size=8)
 
 
