Place tagging sessions once and compare names only where sessions cross slots

Symptom: tagging_sessions shuffled 402 MB to summarise 0.07 GB of messages.
Evidence: The summary table was merged and the sessions were placed twice, and every name went through a join and two more groupings, although most sessions lie in one half-hour slot, whose names are already counted.
Fix: The placed slots are kept once, names are joined only for sessions of several slots, and totals and names are grouped together instead of joined. A summary is read as of its last written batch, so that both reads of it see the same messages.
Effect: at 1 GB of input CPU 970 -> 764 s, shuffle 4.29 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.93 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 252 -> 235 MB; at 6 GB of input CPU 3522 -> 2642 s, shuffle 25.81 -> 17.66 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 5.88 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 838 -> 976 s, shuffle 4.29 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.93 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 252 -> 235 MB.

@@ -50,17 +50,27 @@ def sessions(parts: DataFrame) -> DataFrame:
     """Sessions per key from merged ``tagging_parts``: a gap of 30 minutes or more starts a new one.
 
     A slot is shorter than such a gap, so sessions follow from one row per key and slot, and a
-    busy key is never sorted message by message.
+    busy key is never sorted message by message. Most sessions lie in one slot, whose names are
+    theirs; names are compared only for sessions of several slots.
     """
-    slots = parts.groupBy("user_key", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_messages").alias("n"))
+    checkpoint_root(parts.sparkSession)
+    parts = parts.where("user_key is not null and slot is not null")
+    measures = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_messages").alias("n_messages")]
+    slots = parts.groupBy("user_key", "slot").agg(*measures, F.count(F.lit(1)).alias("n_names"))
     order = Window.partitionBy("user_key").orderBy("slot")
-    quiet = F.col("first") - F.lag("last").over(order)
-    opened = slots.withColumn("opens", F.when(F.coalesce(quiet >= _SLOT, F.lit(True)), F.col("first")))
-    placed = opened.withColumn("start", F.last("opens", ignorenulls=True).over(order))
-    names = parts.select("user_key", "slot", "name").join(placed.select("user_key", "slot", "start"), ["user_key", "slot"])
-    n_names = names.select("user_key", "start", "name").distinct().groupBy("user_key", "start").agg(F.count(F.lit(1)).alias("n_names"))
-    spans = placed.groupBy("user_key", "start").agg(F.max("last").alias("last"), F.sum("n").alias("n_messages"))
-    return spans.join(n_names, ["user_key", "start"]).select(
+    slots = slots.withColumn("opens", F.coalesce(F.col("first") - F.lag("last").over(order) >= _SLOT, F.lit(True)))
+    start = F.last(F.when(F.col("opens"), F.col("first")), ignorenulls=True).over(order)
+    whole = F.col("opens") & F.lead("opens", 1, True).over(order)
+    placed = slots.select("user_key", "slot", start.alias("start"), "last", "n_messages", "n_names", whole.alias("whole")).checkpoint()
+
+    columns = ["user_key", "start", "last", "n_messages", "n_names"]
+    several = placed.where(~F.col("whole"))
+    names = parts.select("user_key", "slot", "name").join(several.select("user_key", "slot", "start"), ["user_key", "slot"])
+    each_name = names.select("user_key", "start", "name").distinct().selectExpr("user_key", "start", "null last", "0 n_messages", "1 n_names")
+    both = several.withColumn("n_names", F.lit(0)).select(*columns).unionByName(each_name)
+    sums = [F.sum(c).alias(c) for c in ("n_messages", "n_names")]
+    joined = both.groupBy("user_key", "start").agg(F.max("last").alias("last"), *sums)
+    return placed.where("whole").select(*columns).unionByName(joined).select(
         "user_key", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("last").alias("session_end"), "n_messages", "n_names"
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.sinks.tables import create_table, overwrite_partitions
+from sluice.sinks.tables import create_table, overwrite_partitions, quote
 from sluice.streaming.resent import ROCKSDB, STATE_STORE
 
 MERGES = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -37,8 +37,11 @@ class Summary:
         return parts.groupBy(*self.groups).agg(*[MERGES[merge](name).alias(name) for name, (merge, _) in self.measures.items()])
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The merged rows of the micro-batches written by now, also if they are read several times while others follow."""
         spark.catalog.refreshTable(table)
-        return self.merged(spark.read.table(table))
+        batches = spark.sql(f"SHOW PARTITIONS {quote(table)}").select(F.split_part("partition", F.lit("="), F.lit(2)).cast("long").alias("id"))
+        last = batches.agg(F.coalesce(F.max("id"), F.lit(-1))).first()[0]
+        return self.merged(spark.read.table(table).where(F.col("batch_id") <= last))
 
     def start(
         self, rows: DataFrame, table: str, checkpoint: str, trigger_seconds: int = 10, available_now: bool = False

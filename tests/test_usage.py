@@ -121,7 +121,7 @@ def test_related_names_of_busy_users(spark, monkeypatch):
 def test_a_late_message_joins_sessions_over_a_restart(spark):
     start = dt.datetime(2025, 11, 2, 3, 7, tzinfo=dt.timezone.utc)
     folder = tempfile.mkdtemp(prefix="sessions-")
-    table, summary, rows = run_table(new_run_id()), operators.tagging_parts(), []
+    table, summary, rows, earlier = run_table(new_run_id()), operators.tagging_parts(), [], None
     # minutes after the start; the second arrival closes one gap and leaves one of exactly 30 minutes
     for number, arrival in enumerate([[0, 45, 100], [20, 130, 130 - 1e-6 / 60], [45]]):
         new = [(number, i, "k", start + dt.timedelta(minutes=m), f"n{m % 2}") for i, m in enumerate(arrival)]
@@ -131,8 +131,36 @@ def test_a_late_message_joins_sessions_over_a_restart(spark):
         stream = spark.readStream.schema(schema).parquet(f"{folder}/in").selectExpr("*", "unix_micros(time) at")
         query = summary.start(stream.withColumn("slot", operators.time_slot("at")), table, f"{folder}/checkpoint", available_now=True)
         run_until_drained(query)
-        got = {(r.user_key, _utc(r.session_start)): (_utc(r.session_end), r.n_messages, r.n_names) for r in operators.sessions(summary.read(spark, table)).collect()}
-        assert got == plain_sessions([(k, _utc(t), n) for _, _, k, t, n in rows])
+        found = operators.sessions(summary.read(spark, table))
+        as_dict = lambda df: {(r.user_key, _utc(r.session_start)): (_utc(r.session_end), r.n_messages, r.n_names) for r in df.collect()}
+        want = plain_sessions([(k, _utc(t), n) for _, _, k, t, n in rows])
+        assert as_dict(found) == want
+        if earlier:  # later batches do not mix into sessions that were read before them
+            assert as_dict(earlier[0]) == earlier[1]
+        earlier = found, want
+
+
+def test_sessions_of_one_and_of_several_slots(spark):
+    start, minute = dt.datetime(2025, 11, 2, 3, 0), dt.timedelta(minutes=1)
+    # made-up use: names that come again within and across slots, gaps of exactly 30 minutes, one busy key
+    rows = [(f"u{u}", start + minute * (u * 7 + m * (3 + u)), f"n{m * u % 5}") for u in range(30) for m in range(12)]
+    rows += [("busy", start + minute * m, f"n{m % 9}") for m in range(600)] + [("busy", start + minute * 2000, None), ("busy", start + minute * 2031, None)]
+    times = [(k, t.replace(tzinfo=dt.timezone.utc), n) for k, t, n in [*rows, *rows[:40]]]
+    messages = spark.createDataFrame([*times, (None, times[0][1], "n")], "user_key string, time timestamp, name string").selectExpr("*", "unix_micros(time) at")
+    summary = operators.tagging_parts()
+    found = operators.sessions(summary.merged(summary.of(messages.withColumn("slot", operators.time_slot("at")))))
+    assert [t for _, t in found.dtypes] == ["string", "timestamp", "timestamp", "bigint", "bigint"]
+    want = plain_sessions([(k, t, n or "") for k, t, n in [*rows, *rows[:40]]])
+    assert {(r.user_key, _utc(r.session_start)): (_utc(r.session_end), r.n_messages, r.n_names) for r in found.collect()} == want
+
+
+def test_sessions_are_placed_once(spark):
+    rows = spark.range(100).selectExpr("concat('u', id) user_key", "id * 7200000000 at", "'n' name").withColumn("slot", operators.time_slot("at"))
+    summary = operators.tagging_parts()
+    found = operators.sessions(summary.merged(summary.of(rows)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan  # the names and the totals both read the placed slots
+    assert found.count() == 100
 
 
 def test_publishing_goes_on_after_a_restart(spark):
