Score blocks of vectors for many queries at a time

Symptom: op9_inner_product_search took 1834 CPU seconds a GB on 0.02 GB of embeddings, 1514 task seconds a GB of them in Python.
Evidence: A profile of best_in_block put nearly all of its time into one query after the other: copying the vectors within its bound and multiplying them as integers, which numpy does without its matrix library.
Fix: Bounds and scores are computed for 16 queries at once as matrix products. Scores are multiplied as floats where these hold every sum exactly, else as integers. Scores below a query's floor are no longer returned.
Effect: at 0.6 GB of input CPU 363 -> 265 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9009 -> 1752 s, shuffle 6.69 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 106 -> 17 s, peak JVM execution memory of a task 244 -> 244 MB; with hot keys, at 0.6 GB of input CPU 321 -> 254 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -25,6 +25,8 @@ TOP = 20
 #: Vectors in a block, and queries that are compared with it at once.
 BLOCK = 8192
 QUERIES = 1024
+#: Queries whose scores with a block are held in memory at once.
+AT_ONCE = 16
 #: Share of the coordinates that the partial sums use.
 HEAD = 0.25
 
@@ -74,28 +76,43 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, floor: np.ndarray,
     ``floor`` is a score that each query reaches ``k`` times elsewhere; lower ones are left out.
     The block's rows are ordered by descending length.
     """
-    lengths = np.sqrt((block.astype(float) ** 2).sum(axis=1))
-    own = np.sqrt((queries.astype(float) ** 2).sum(axis=1))
-    head = max(1, int(HEAD * block.shape[1]))
-    slack = 1e-6 * (1 + own * lengths[0])  # for rounding in the rotated sums
-    alive = np.flatnonzero(own * lengths[0] + slack >= floor)
+    x, y = block.astype(float), queries.astype(float)
+    lengths, own = (np.sqrt(np.einsum("ij,ij->i", rows, rows)) for rows in (x, y))
+    least = floor - 1e-6 * (1 + own * lengths[0])  # for rounding in the rotated sums
+    alive = np.flatnonzero(own * lengths[0] >= least)
     if not len(alive):
         return (np.zeros(0, np.int64),) * 3
-    rotated, turned = block @ turn, queries[alive] @ turn
-    rest = np.sqrt(np.maximum((rotated[:, head:] ** 2).sum(axis=1), 0))
-    own_rest = np.sqrt(np.maximum((turned[:, head:] ** 2).sum(axis=1), 0))
+    end = np.full(len(y), len(x))
+    some = alive[own[alive] > 0]
+    end[some] = np.searchsorted(-lengths, -least[some] / own[some], "right")
+    alive = alive[np.argsort(end[alive], kind="stable")]
+    turn = turn[:, : max(1, int(HEAD * x.shape[1]))]
+    first, own_first = x @ turn, y @ turn
+    rest, own_rest = (np.sqrt(np.maximum(size**2 - (part**2).sum(axis=1), 0)) for size, part in ((lengths, first), (own, own_first)))
+    if own.max() * lengths[0] < 2**52:  # then floats hold every sum exactly, and multiply far faster
+        block, queries = x, y
+    del x, y
     found = []
-    for row, q in enumerate(alive):
-        end = len(block) if own[q] == 0 else int(np.searchsorted(-lengths, -(floor[q] - slack[q]) / own[q], "right"))
-        bound = rotated[:end, :head] @ turned[row, :head] + own_rest[row] * rest[:end]
-        near = np.flatnonzero((bound + slack[q] >= floor[q]) & (ids[:end] != query_ids[q]))
-        if len(near) > k:  # the best bounds first give a higher floor for the others
-            first = near[np.argpartition(-bound[near], k - 1)[:k]]
-            least = (block[first] @ queries[q]).min()
-            near = near[bound[near] + slack[q] >= least]
-        scores = block[near] @ queries[q]
-        best = np.lexsort((ids[near], -scores))[:k]
-        found.append((np.full(len(best), query_ids[q]), ids[near][best], scores[best]))
+    for i in range(0, len(alive), AT_ONCE):
+        q = alive[i : i + AT_ONCE]
+        n = end[q[-1]]
+        near = own_first[q] @ first[:n].T + own_rest[q, None] * rest[:n] >= least[q, None]
+        near &= ids[:n] != query_ids[q, None]
+        rows = np.flatnonzero(near.any(axis=0))
+        if len(rows) > n / 2:  # then it is not worth copying them
+            rows = np.arange(n)
+        scores = queries[q] @ (block[:n] if len(rows) == n else block[rows]).T
+        near = near[:, rows] & (scores >= least[q, None])
+        many = np.flatnonzero(near.sum(axis=1) > k)
+        if len(many):
+            kth = np.partition(np.where(near[many], scores[many], scores.min()), -k, axis=1)[:, -k]
+            near[many] &= scores[many] >= kth[:, None]
+        asked, at = np.nonzero(near)
+        score, vector = scores[asked, at].astype(np.int64), ids[rows[at]]
+        order = np.lexsort((vector, -score, asked))
+        asked = asked[order]
+        best = np.arange(len(order)) - np.searchsorted(asked, asked) < k
+        found.append((query_ids[q[asked[best]]], vector[order[best]], score[order[best]]))
     return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
 

@@ -1,6 +1,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from sluice.llm import inner_product_search as search
@@ -54,3 +55,25 @@ def test_few_vectors_and_none(spark):
     vectors = search.integer_vectors(table)
     assert [tuple(r) for r in search.top_inner_products(vectors, vectors.where("vec_id = 0")).collect()] == [(0, 1, 1, 4096)]
     assert search.top_inner_products(vectors.limit(0), vectors.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("largest", [100, 1 << 29])
+def test_a_block_gives_the_best_scores_that_count(largest):
+    chance = np.random.default_rng(largest)
+    block = chance.integers(-largest, largest, (300, 6)) // (1 + np.arange(6))
+    block[40:60] = block[40]  # equal scores
+    block[60] = 0
+    block = block[np.argsort(-(block.astype(float) ** 2).sum(axis=1), kind="stable")]
+    ids = chance.permutation(300)
+    ids[:2] = ids[5]  # an id that comes again is never compared with itself
+    asked = np.append(np.arange(0, 300, 3), [5, 5])
+    queries, query_ids = block[asked], ids[asked]
+    scores = [[sum(a * b for a, b in zip(q, v, strict=True)) for v in block.tolist()] for q in queries.tolist()]
+    floor = np.array([float("-inf") if i % 4 == 0 else float(sorted(s)[-(i % 50) - 1]) for i, s in enumerate(scores)])
+    want = []
+    for q, own, least in zip(query_ids.tolist(), scores, floor, strict=True):
+        best = sorted((-x, i) for x, i in zip(own, ids.tolist(), strict=True) if i != q and x >= least - abs(least) * 1e-9)
+        want += [(q, i, -x) for x, i in best[:7]]
+    turn = np.linalg.eigh(block.T.astype(float) @ block)[1][:, ::-1]
+    found = search.best_in_block(queries, query_ids, floor, block, ids, turn, 7)
+    assert sorted(zip(*(c.tolist() for c in found), strict=True)) == sorted(want)
