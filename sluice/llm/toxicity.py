Collect the letters of words in the order in which they stand

Symptom: op3_toxicity took 3594 CPU seconds a GB on 0.10 GB of documents, nearly all of them in Python.
Evidence: Four fifths of the scoring time were one call that collects each word's letters. It got the words by length, and then also went through all the text between one word and the next one, often most of the slice.
Fix: The letters are collected in the order of the text and then put in the order by length.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 793 -> 399 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4442 -> 1306 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.17 -> 18.17 GB, longest task 96 -> 28 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 440 -> 252 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -95,6 +95,16 @@ def _padded(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarr
     return rows
 
 
+def word_letters(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The set of letters of each word, as bits."""
+    order = np.argsort(start, kind="stable")  # reduceat also adds up what lies between a word and the next one
+    ends = np.column_stack([start, start + length])[order].ravel()
+    letters = np.empty(len(start), np.int64)
+    # one more element, so that the last word can end where the data does
+    letters[order] = np.bitwise_or.reduceat(np.append(_LETTER_BITS[data], 0), ends)[::2]
+    return letters
+
+
 def matches(data: np.ndarray, start: np.ndarray, length: np.ndarray, landmarks: tuple[bytes, ...], least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(word, landmark, match) for words of ``data`` that resemble a landmark.
 
@@ -106,10 +116,8 @@ def matches(data: np.ndarray, start: np.ndarray, length: np.ndarray, landmarks:
     if not len(start):
         return none, none, values[0]
     order = np.argsort(length, kind="stable")
+    letters = word_letters(data, start, length)[order]
     start, length = start[order], length[order]
-    ends = np.column_stack([start, start + length]).ravel()
-    # one more element, so that the last word can end where the data does
-    letters = np.bitwise_or.reduceat(np.append(_LETTER_BITS[data], 0), ends)[::2]
     for k, landmark in enumerate(landmarks):
         target = np.frombuffer(landmark, np.uint8)[None, :]
         needed = np.bitwise_or.reduce(_LETTER_BITS[target[0]])

@@ -81,6 +81,14 @@ def test_an_insult_that_ends_the_data_is_found():
     assert row.tolist() == [1] and found.tolist() == [[1.0]]
 
 
+def test_letters_of_words_in_any_order():
+    data = np.frombuffer("zebra aab 7x é".encode(), np.uint8)
+    start, length = np.array([6, 13, 0, 2, 10]), np.array([3, 2, 5, 3, 2])  # two overlap, one ends the data
+    letter = lambda c: 1 << 26 if c.isdigit() else 1 << 30 if c == "é" else 1 << ord(c) - 97
+    want = [sum(letter(c) for c in set(word)) for word in ("aab", "é", "zebra", "bra", "7x")]
+    assert toxicity.word_letters(data, start, length).tolist() == want
+
+
 def test_subsequence_kernel_matches_its_definition():
     def plain(a, b):
         from itertools import combinations
