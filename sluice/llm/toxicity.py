Compare words with all insults of one length at once

Symptom: op3_toxicity took 697 CPU seconds a GB on 0.10 GB of documents.
Evidence: Half of the remaining scoring time went into thousands of small kernel calls, two for each insult in every slice of text.
Fix: The likely pairs of words and insults are collected for all insults of a length and compared some thousand at a time.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 793 -> 399 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4442 -> 1306 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 18.17 -> 18.17 GB, longest task 96 -> 28 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 440 -> 252 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -105,6 +105,14 @@ def word_letters(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.
     return letters
 
 
+def _likely_pairs(letters: np.ndarray, needed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(words, landmarks) where the word has all letters of the landmark, some thousand pairs at a time."""
+    for first in range(0, len(letters), 8192):
+        word, landmark = np.nonzero(letters[first : first + 8192, None] & needed == needed)
+        for i in range(0, len(word), 4096):
+            yield first + word[i : i + 4096], landmark[i : i + 4096]
+
+
 def matches(data: np.ndarray, start: np.ndarray, length: np.ndarray, landmarks: tuple[bytes, ...], least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(word, landmark, match) for words of ``data`` that resemble a landmark.
 
@@ -118,24 +126,23 @@ def matches(data: np.ndarray, start: np.ndarray, length: np.ndarray, landmarks:
     order = np.argsort(length, kind="stable")
     letters = word_letters(data, start, length)[order]
     start, length = start[order], length[order]
-    for k, landmark in enumerate(landmarks):
-        target = np.frombuffer(landmark, np.uint8)[None, :]
-        needed = np.bitwise_or.reduce(_LETTER_BITS[target[0]])
-        likely = np.flatnonzero(letters & needed == needed)
-        own = subsequence_kernel(target, target)[0]
-        for i in range(0, len(likely), 4096):
-            part = likely[i : i + 4096]
+    for size in sorted({len(landmark) for landmark in landmarks}):
+        alike = np.array([k for k, landmark in enumerate(landmarks) if len(landmark) == size])
+        targets = np.array([list(landmarks[k]) for k in alike], np.uint8)
+        own = subsequence_kernel(targets, targets)
+        needed = np.bitwise_or.reduce(_LETTER_BITS[targets], axis=1)
+        for part, t in _likely_pairs(letters, needed):
             letters_of = _padded(data, start[part], length[part])
-            begins = length[part] >= len(landmark)
+            begins = length[part] >= size
             if begins.any():
-                begins[begins] = (letters_of[begins, : len(landmark)] == target).all(axis=1)
+                begins[begins] = (letters_of[begins, :size] == targets[t[begins]]).all(axis=1)
             share = begins.astype(np.float32)
-            if least[k] <= UNLIKE:  # else no resemblance can count
-                alike = subsequence_kernel(letters_of[~begins], target) / own
-                share[~begins] = np.minimum(alike * np.minimum((len(landmark) + SPARE) / length[part][~begins], 1), UNLIKE)
-            near = share >= least[k]
+            other = np.flatnonzero(~begins & (least[alike[t]] <= UNLIKE))  # else no resemblance can count
+            kernel = subsequence_kernel(letters_of[other], targets[t[other]]) / own[t[other]]
+            share[other] = np.minimum(kernel * np.minimum((size + SPARE) / length[part[other]], 1), UNLIKE)
+            near = share >= least[alike[t]]
             words.append(order[part[near]])
-            marks.append(np.full(int(near.sum()), k))
+            marks.append(alike[t[near]])
             values.append(share[near])
     return np.concatenate(words), np.concatenate(marks), np.concatenate(values)
 

@@ -89,6 +89,26 @@ def test_letters_of_words_in_any_order():
     assert toxicity.word_letters(data, start, length).tolist() == want
 
 
+def test_words_are_compared_with_many_landmarks_at_once(monkeypatch):
+    chance, calls = random.Random(3), []
+    words = ["".join(chance.choices("abcde", k=chance.randint(1, 12))) for _ in range(400)]
+    landmarks = tuple(dict.fromkeys("".join(chance.choices("abcd", k=4 + i % 2)).encode() for i in range(30)))
+    least = np.array([0.3, 0.5, 0.99] * 10, np.float32)[: len(landmarks)]
+    data, length = np.frombuffer("".join(words).encode(), np.uint8), np.array([len(w) for w in words])
+    start, kernel = np.cumsum(length) - length, toxicity.subsequence_kernel
+    want = {}
+    for i, word in enumerate(words):
+        for k, mark in enumerate(landmarks):
+            a, b = (np.frombuffer(w, np.uint8)[None, :] for w in (word.encode(), mark))
+            share = min(kernel(a, b)[0] / kernel(b, b)[0] * min((len(mark) + toxicity.SPARE) / len(word), 1), toxicity.UNLIKE)
+            share = 1 if word.encode().startswith(mark) else share if set(mark) <= set(word.encode()) else 0
+            want |= {(i, k): pytest.approx(share, rel=1e-5)} if share >= least[k] else {}
+    monkeypatch.setattr(toxicity, "subsequence_kernel", lambda *a: calls.append(a) or kernel(*a))
+    found = toxicity.matches(data, start, length, landmarks, least)
+    assert {(i, k): x for i, k, x in zip(*(c.tolist() for c in found), strict=True)} == want
+    assert len(calls) < len(landmarks)
+
+
 def test_subsequence_kernel_matches_its_definition():
     def plain(a, b):
         from itertools import combinations
